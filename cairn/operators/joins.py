@@ -1,0 +1,18 @@
+"""Join helpers: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Used for dimension-like sides (projects, processes, manifests, branch
+    roots, slice offsets).  The count reads at most ``max_rows + 1`` rows; a
+    larger side is returned unmarked and the join shuffles both sides, with
+    adaptive execution free to split skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
