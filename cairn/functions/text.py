@@ -8,6 +8,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Leading or trailing white space, Unicode-aware (tabs, newlines, no-break spaces).
 _EDGE_WS = r"(?U)^\s+|\s+$"
@@ -33,7 +34,7 @@ def strip_final_slash(c: Column) -> Column:
     return F.regexp_replace(c, "/$", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _unescape_entities(s: pd.Series) -> pd.Series:
     # html.unescape knows every HTML5 named reference (including bare '&nbsp'
     # and '&apos;'); no JVM function covers that table.

@@ -15,7 +15,10 @@ from cairn.functions.encoding import is_binary, upload_payload
 from cairn.functions.paths import proper_ancestors, relative_to, under_root
 from cairn.operators.dedupe import first_by
 
-NEWEST = [F.col("changeset_id").desc(), F.col("seq").asc()]
+
+def newest_first():
+    """Change order: greatest changeset first, smallest seq on a tie."""
+    return [F.col("changeset_id").desc(), F.col("seq").asc()]
 
 
 def tombstones(changes: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def tombstones(changes: DataFrame) -> DataFrame:
 def newest_change(changes: DataFrame) -> DataFrame:
     """The newest change per (collection, path): greatest changeset, smallest seq on a tie."""
     return first_by(changes.select("collection", "path", "changeset_id", "change_type", "seq"),
-                    ["collection", "path"], NEWEST)
+                    ["collection", "path"], newest_first())
 
 
 def replay_snapshot(changes: DataFrame, deletes: str = "any") -> DataFrame:
