@@ -26,9 +26,8 @@ def clean_cell(c):
     return F.when(unq != "", unq)
 
 
-def unpivot_load_plan(manifest: DataFrame) -> DataFrame:
-    """One row per staged entity of each load-plan row, with its staged table name."""
-    rows = manifest.where(F.col("sheet") == "load_plan").select(
+def _load_plan_rows(manifest: DataFrame) -> DataFrame:
+    return manifest.where(F.col("sheet") == "load_plan").select(
         "row_id", clean_cell(F.col("server_url")).alias("server_url"),
         clean_cell(F.col("project")).alias("project"),
         clean_cell(F.col("recon_type")).alias("recon_type"),
@@ -36,20 +35,25 @@ def unpivot_load_plan(manifest: DataFrame) -> DataFrame:
         clean_cell(F.col("tag")).alias("tag"),
         F.array(*[F.struct(F.lit(i + 1).alias("position"), clean_cell(F.col(c)).alias("entity"))
                   for i, c in enumerate(SHEETS)]).alias("_sheets"))
+
+
+def _unpivot(rows: DataFrame) -> DataFrame:
     return (rows.select("row_id", "server_url", "project", "recon_type", "side", "tag",
                         F.inline("_sheets"))
             .where(F.col("entity").isNotNull())
             .withColumn("table_name", F.concat("entity", F.lit("_"), "tag")))
 
 
+def unpivot_load_plan(manifest: DataFrame) -> DataFrame:
+    """One row per staged entity of each load-plan row, with its staged table name."""
+    return _unpivot(_load_plan_rows(manifest))
+
+
 def load_plan_entities(manifest: DataFrame) -> DataFrame:
-    """Load-plan entities with identical load-plan rows counted once."""
-    plan = unpivot_load_plan(manifest)
-    row_cols = ["server_url", "project", "recon_type", "side", "tag"]
-    sig = (plan.groupBy("row_id", *row_cols)
-           .agg(F.sort_array(F.collect_list(F.struct("position", "entity"))).alias("_sig")))
-    keep = first_by(sig, [*row_cols, "_sig"], ["row_id"]).select("row_id")
-    return plan.join(keep, "row_id", "left_semi")
+    """Load-plan entities with identical load-plan rows counted once (the lowest row_id kept)."""
+    rows = _load_plan_rows(manifest)
+    same = ["server_url", "project", "recon_type", "side", "tag", "_sheets"]
+    return _unpivot(first_by(rows, same, ["row_id"]))
 
 
 def entity_counts(repos: DataFrame, refs: DataFrame, items: DataFrame,
@@ -58,30 +62,35 @@ def entity_counts(repos: DataFrame, refs: DataFrame, items: DataFrame,
 
     The first is keyed (side, server, project, kind, entity) where kind is
     'git' or '*'; the second (side, collection, project, kind, entity) for
-    TFVC entities.
+    TFVC entities.  Each landed table is read once: rows are reduced to
+    distinct keys with flags, then counted with conditional sums.
     """
+    keys = ["side", "server", "project"]
     r = first_by(repos, ["side", "repo_id"]).select(
         "side", "repo_id", "project", strip_final_slash(F.col("server_url")).alias("server"))
-    repo_n = r.groupBy("side", "server", "project").agg(F.count_distinct("repo_id").alias("n")) \
-        .withColumn("entity", F.lit("repos")).withColumn("kind", F.lit("*"))
-    rr = refs.select("side", "repo_id", "ref").join(r, ["side", "repo_id"])
-    br = (rr.where(F.col("ref").startswith("refs/heads/"))
-          .groupBy("side", "server", "project").agg(F.count_distinct("repo_id", "ref").alias("n"))
-          .withColumn("entity", F.lit("branches")).withColumn("kind", F.lit("git")))
-    tg = (rr.where(F.col("ref").startswith("refs/tags/"))
-          .groupBy("side", "server", "project").agg(F.count_distinct("repo_id", "ref").alias("n"))
-          .withColumn("entity", F.lit("tags")).withColumn("kind", F.lit("*")))
+    repo_n = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).select(
+        *keys, F.lit("*").alias("kind"), F.lit("repos").alias("entity"), "n")
+    rr = (refs.where(F.col("ref").startswith("refs/heads/") | F.col("ref").startswith("refs/tags/"))
+          .select("side", "repo_id", "ref").distinct().join(r, ["side", "repo_id"]))
+    ref_n = rr.groupBy(*keys).agg(
+        F.sum(F.col("ref").startswith("refs/heads/").cast("long")).alias("branches"),
+        F.sum(F.col("ref").startswith("refs/tags/").cast("long")).alias("tags"))
+    ref_n = ref_n.select(*keys, F.inline(F.array(
+        F.struct(F.lit("git").alias("kind"), F.lit("branches").alias("entity"), F.col("branches").alias("n")),
+        F.struct(F.lit("*").alias("kind"), F.lit("tags").alias("entity"), F.col("tags").alias("n")))))
     wi = (items.select("side", "project", "id", strip_final_slash(F.col("server_url")).alias("server"))
-          .groupBy("side", "server", "project").agg(F.count_distinct("id").alias("n"))
-          .withColumn("entity", F.lit("work_items")).withColumn("kind", F.lit("*")))
-    by_server = repo_n.unionByName(br).unionByName(tg).unionByName(wi)
-    tb = (tfvc.where(F.col("is_branch")).groupBy("side", "collection", "project")
-          .agg(F.count_distinct("path").alias("n"))
-          .withColumn("entity", F.lit("branches")).withColumn("kind", F.lit("tfvc")))
-    tf = (tfvc.where(~F.coalesce(F.col("is_folder"), F.lit(False)) & F.col("valid_to").isNull())
-          .groupBy("side", "collection", "project").agg(F.count_distinct("path").alias("n"))
-          .withColumn("entity", F.lit("files")).withColumn("kind", F.lit("*")))
-    return by_server, tb.unionByName(tf)
+          .groupBy(*keys).agg(F.count_distinct("id").alias("n"))
+          .select(*keys, F.lit("*").alias("kind"), F.lit("work_items").alias("entity"), "n"))
+    by_server = repo_n.unionByName(ref_n).unionByName(wi)
+    ckeys = ["side", "collection", "project"]
+    flags = tfvc.groupBy(*ckeys, "path").agg(
+        F.max(F.coalesce(F.col("is_branch"), F.lit(False)).cast("long")).alias("b"),
+        F.max((~F.coalesce(F.col("is_folder"), F.lit(False)) & F.col("valid_to").isNull()).cast("long")).alias("f"))
+    t_n = flags.groupBy(*ckeys).agg(F.sum("b").alias("branches"), F.sum("f").alias("files"))
+    by_coll = t_n.select(*ckeys, F.inline(F.array(
+        F.struct(F.lit("tfvc").alias("kind"), F.lit("branches").alias("entity"), F.col("branches").alias("n")),
+        F.struct(F.lit("*").alias("kind"), F.lit("files").alias("entity"), F.col("files").alias("n")))))
+    return by_server, by_coll
 
 
 def staged_row_counts(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
@@ -107,40 +116,51 @@ def _attach(plan: DataFrame, counts: DataFrame, keys: list[str], name: str) -> D
     return p.join(c, cond, "left").select("p.*", F.col(f"c.{name}"))
 
 
+def _side_by_side(counts: DataFrame) -> DataFrame:
+    """(recon_type, tag, entity, s, t, same, ns, nt, srows, trows) in one aggregation pass.
+
+    ``s``/``t`` are the counts each side staged for the entity (NULL when it
+    did not stage it); the per-tag verdict is a window over the few entities
+    of a tag, so no self-join of the counts is needed.
+    """
+    from pyspark.sql import Window
+    per_entity = counts.groupBy("recon_type", "tag", "entity").agg(
+        F.max(F.when(F.col("side") == "source", F.col("row_count"))).alias("s"),
+        F.max(F.when(F.col("side") == "target", F.col("row_count"))).alias("t"))
+    w = Window.partitionBy("recon_type", "tag")
+    equal = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))
+    return per_entity.select(
+        "*", F.bool_and(equal).over(w).alias("same"), F.count("s").over(w).alias("ns"),
+        F.count("t").over(w).alias("nt"), F.coalesce(F.sum("s").over(w), F.lit(0)).alias("srows"),
+        F.coalesce(F.sum("t").over(w), F.lit(0)).alias("trows"))
+
+
+def _status():
+    return F.when(F.col("same") & (F.col("ns") > 0) & (F.col("nt") > 0), F.lit("MATCHED")).otherwise(
+        F.lit("NOT MATCHED"))
+
+
 def reconcile_counts(counts: DataFrame) -> DataFrame:
     """Per (recon_type, tag): MATCHED when both sides staged the same entities with equal counts.
 
     A tag where nothing was staged, or only one side staged, is NOT MATCHED.
     """
-    s = counts.where(F.col("side") == "source").select(
-        "recon_type", "tag", "entity", F.col("row_count").alias("s"))
-    t = counts.where(F.col("side") == "target").select(
-        "recon_type", "tag", "entity", F.col("row_count").alias("t"))
-    both = s.join(t, ["recon_type", "tag", "entity"], "full_outer")
-    per_tag = both.groupBy("recon_type", "tag").agg(
-        F.bool_and(F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))).alias("_same"),
-        F.count(F.col("s")).alias("_ns"), F.count(F.col("t")).alias("_nt"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"))
-    tags = counts.select("recon_type", "tag").distinct()
-    status = F.when(F.col("_same") & (F.col("_ns") > 0) & (F.col("_nt") > 0), F.lit("MATCHED")).otherwise(
-        F.lit("NOT MATCHED"))
-    return (tags.join(per_tag, ["recon_type", "tag"], "left")
-            .select("recon_type", "tag", F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-                    F.coalesce("target_rows", F.lit(0)).alias("target_rows"), status.alias("status")))
+    sbs = _side_by_side(counts)
+    return sbs.select("recon_type", "tag", F.col("srows").cast("bigint").alias("source_rows"),
+                      F.col("trows").cast("bigint").alias("target_rows"),
+                      _status().alias("status")).distinct()
 
 
 def reconciliation_long(counts: DataFrame) -> DataFrame:
     """Long form of the wide report: a count per side and entity either side staged, with status."""
-    status = reconcile_counts(counts).select("recon_type", "tag", "status")
-    entities = counts.select("recon_type", "tag", "entity").distinct()
-    sides = entities.withColumn("side", F.explode(F.array(F.lit("source"), F.lit("target"))))
-    filled = (sides.join(counts, ["recon_type", "tag", "side", "entity"], "left")
-              .withColumn("count", F.coalesce("row_count", F.lit(0)).cast("bigint")))
-    return (filled.join(status, ["recon_type", "tag"])
-            .select("recon_type", "tag",
-                    F.concat("side", F.lit("_"), "entity", F.lit("_count")).alias("column_name"),
-                    "count", "status", F.lit("").alias("remarks"), F.lit("").alias("verification")))
+    sbs = _side_by_side(counts)
+    rows = sbs.select("recon_type", "tag", _status().alias("status"), F.inline(F.array(
+        F.struct(F.lit("source").alias("side"), "entity", F.col("s").alias("n")),
+        F.struct(F.lit("target").alias("side"), "entity", F.col("t").alias("n")))))
+    return rows.select("recon_type", "tag",
+                       F.concat("side", F.lit("_"), "entity", F.lit("_count")).alias("column_name"),
+                       F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), "status",
+                       F.lit("").alias("remarks"), F.lit("").alias("verification"))
 
 
 def reconciliation_wide(long: DataFrame) -> DataFrame:

@@ -30,8 +30,11 @@ class Landed:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_landed(self.spark, self.tables_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_landed(self.spark, self.tables_dir, name)
+        return self._frames[name]

@@ -20,8 +20,9 @@ def spark():
     s = build_session("local[8]", app_name="cairn-tests",
                       conf={"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cairn-test-ckpt-"))
+    sc = s.sparkContext
+    if not s.conf.get("spark.checkpoint.dir", None) and not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cairn-test-ckpt-"))
     yield s
 
 
