@@ -87,3 +87,21 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     c = Landed(spark, tables_dir).changes
     return c.groupBy("collection", "project").agg(
         F.approx_count_distinct("path", rsd).cast("bigint").alias("distinct_paths"))
+
+
+def assemble_and_write_changesets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                  collection: str = "Legacy", project: str = "Legacy ERP",
+                                  target_root: str = "$/Legacy ERP", max_items: int = 100) -> DataFrame:
+    """Write the migration's changeset documents (one JSON document per batch) and read them back.
+
+    Without ``out_dir`` the documents go to a fresh folder under the
+    cluster's shared checkpoint folder.
+    """
+    import uuid
+
+    from cairn.session import checkpoint_dir
+    from cairn.sources.changeset_docs import write_change_batches
+    out = out_dir or f"{checkpoint_dir(spark)}/changeset_documents/{uuid.uuid4().hex}"
+    batches = assemble_changesets(spark, tables_dir, collection, project, target_root, max_items)
+    write_change_batches(batches, out)
+    return spark.read.text(out).select("batch", F.col("value").alias("document"))
