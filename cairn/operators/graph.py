@@ -2,7 +2,7 @@
 
 Min-label propagation with pointer jumping: every round each vertex takes the
 smallest label among itself and its neighbours, then jumps to its label's
-label.  Rounds are plain joins and aggregations (partial aggregation keeps
+label (``jumps`` times).  Rounds are plain joins and aggregations (partial aggregation keeps
 hub vertices cheap); lineage is cut with ``checkpoint()`` into the shared
 checkpoint folder every round, and the loop stops when no label changes (a
 single count returns to the driver per round).
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cairn.session import checkpoint_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
+                         jumps: int = 1) -> DataFrame:
     """(collection, id, group_id): group_id is the smallest id of the component.
 
     ``vertices``: collection, id.  ``edges``: collection, src, dst (either
@@ -29,17 +30,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = vertices.select("collection", "id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         offer = (und.join(labels.withColumnRenamed("id", "src"), ["collection", "src"])
-                 .select("collection", F.col("dst").alias("id"), "label"))
-        best = (labels.unionByName(offer).groupBy("collection", "id")
-                .agg(F.min("label").alias("label")))
-        jumped = (best.alias("b").join(best.alias("p"), (F.col("b.collection") == F.col("p.collection"))
-                                       & (F.col("b.label") == F.col("p.id")), "left")
-                  .select("b.collection", "b.id",
-                          F.least(F.col("b.label"), F.coalesce(F.col("p.label"), F.col("b.label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), ["collection", "id"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+                 .select("collection", F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("old")))
+        own = labels.select("collection", "id", "label", F.col("label").alias("old"))
+        best = (own.unionByName(offer).groupBy("collection", "id")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        for _jump in range(jumps):
+            parent = best.select("collection", F.col("id").alias("label"), F.col("label").alias("_pl"))
+            best = (best.join(parent, ["collection", "label"], "left")
+                    .select("collection", "id", F.least("label", F.coalesce("_pl", "label")).alias("label"), "old"))
+        labels = best.checkpoint()
+        changed = labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = labels.drop("old")
         if changed == 0:
             break
     else:
