@@ -28,6 +28,18 @@ def branch_roots(items: DataFrame) -> DataFrame:
     return b.select("collection", "project", F.col("path").alias("branch_path"), "branch_name")
 
 
+def _prefix_candidates(paths: DataFrame, branches: DataFrame, boundary: bool, how: str) -> DataFrame:
+    """Each path cut to every distinct branch-path length of its project (the equi-join key)."""
+    lengths = branches.select("collection", "project",
+                              F.length("branch_path").alias("_blen")).distinct()
+    cand = paths.join(broadcast_if_small(lengths, 1_000_000), ["collection", "project"], how)
+    fits = F.col("_blen").isNotNull() & (F.length("path") >= F.col("_blen"))
+    if boundary:
+        fits = fits & ((F.length("path") == F.col("_blen"))
+                       | (F.expr("substring(path, _blen + 1, 1)") == "/"))
+    return cand.withColumn("_prefix", F.when(fits, F.expr("substring(path, 1, _blen)")))
+
+
 def contained_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
     """Pairs (row of ``paths``, branch) where the branch path is a prefix of the item path.
 
@@ -35,17 +47,27 @@ def contained_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool
     project, branch_path.  Raw text prefix by default; with ``boundary`` the
     prefix must end at a '/' or be the whole path.
     """
-    lengths = branches.select("collection", "project",
-                              F.length("branch_path").alias("_blen")).distinct()
-    cand = (paths.join(broadcast_if_small(lengths, 1_000_000), ["collection", "project"])
-            .where(F.length("path") >= F.col("_blen"))
-            .withColumn("_prefix", F.expr("substring(path, 1, _blen)")))
-    if boundary:
-        cand = cand.where((F.length("path") == F.col("_blen"))
-                          | (F.expr("substring(path, _blen + 1, 1)") == "/"))
-    b = branches.withColumnRenamed("branch_path", "_prefix")
-    return cand.join(b, ["collection", "project", "_prefix"]).withColumnRenamed(
-        "_prefix", "branch_path").drop("_blen")
+    cand = _prefix_candidates(paths, branches, boundary, "inner").where(F.col("_prefix").isNotNull())
+    b = branches.select("collection", "project", F.col("branch_path").alias("_prefix"))
+    return (cand.join(b, ["collection", "project", "_prefix"])
+            .withColumnRenamed("_prefix", "branch_path").drop("_blen"))
+
+
+def place_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
+    """Every row of ``paths`` (one per collection and path) with each containing branch.
+
+    One output row per containing branch, or a single row with a NULL
+    ``branch_path`` when no branch contains the path.  Items are read once:
+    containing branches are gathered per item (a handful at most) and
+    exploded back.
+    """
+    cols = paths.columns
+    cand = _prefix_candidates(paths, branches, boundary, "left")
+    b = branches.select("collection", "project", F.col("branch_path").alias("_prefix"),
+                        F.col("branch_path").alias("_bp"))
+    hits = cand.join(b, ["collection", "project", "_prefix"], "left")
+    return (hits.groupBy(*cols).agg(F.collect_set("_bp").alias("_bps"))
+            .select(*cols, F.explode_outer("_bps").alias("branch_path")))
 
 
 def items_by_branch(items: DataFrame) -> DataFrame:
@@ -60,8 +82,8 @@ def root_items(items: DataFrame, boundary: bool = False) -> DataFrame:
     cands = (source_items(items).where(~F.coalesce(F.col("is_branch"), F.lit(False)))
              .select("collection", "project", "path").distinct())
     b = branch_roots(items).select("collection", "project", "branch_path")
-    inside = contained_in_branches(cands, b, boundary).select("collection", "path").distinct()
-    return (cands.join(inside, ["collection", "path"], "left_anti")
+    placed = place_in_branches(cands, b, boundary)
+    return (placed.where(F.col("branch_path").isNull())
             .select("collection", "project", "path",
                     F.concat("project", F.lit(" root")).alias("label")))
 
@@ -70,22 +92,19 @@ def branch_item_counts(items: DataFrame) -> DataFrame:
     """Item count (folders included) per branch and per project root; 0 for empty branches."""
     src = source_items(items).select("collection", "project", "path").distinct()
     branches = branch_roots(items)
-    inside = contained_in_branches(src, branches.select("collection", "project", "branch_path"))
-    per_branch = inside.groupBy("collection", "branch_path").agg(
-        F.count_distinct("path").alias("item_count"))
-    b_rows = (branches.join(per_branch, ["collection", "branch_path"], "left")
+    placed = place_in_branches(src, branches.select("collection", "project", "branch_path"))
+    label = F.concat("project", F.lit(" root"))
+    counted = (placed.withColumn("branch", F.coalesce("branch_path", label))
+               .groupBy("collection", "branch").agg(F.count_distinct("path").alias("item_count")))
+    b_rows = (branches.join(counted.withColumnRenamed("branch", "branch_path"),
+                            ["collection", "branch_path"], "left")
               .select("collection", "project", F.col("branch_path").alias("branch"),
                       F.coalesce(F.when(F.col("branch_name") != "", F.col("branch_name")),
                                  F.col("branch_path")).alias("branch_name"),
                       F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count")))
-    outside = src.join(inside.select("collection", "path").distinct(), ["collection", "path"],
-                       "left_anti")
-    label = F.concat("project", F.lit(" root"))
-    root_counts = outside.groupBy("collection", "project").agg(
-        F.count_distinct("path").alias("item_count"))
-    projects = src.select("collection", "project").distinct()
-    r_rows = (projects.join(root_counts, ["collection", "project"], "left")
-              .select("collection", "project", label.alias("branch"), label.alias("branch_name"),
+    projects = src.select("collection", "project").distinct().withColumn("branch", label)
+    r_rows = (projects.join(counted, ["collection", "branch"], "left")
+              .select("collection", "project", "branch", F.col("branch").alias("branch_name"),
                       F.coalesce("item_count", F.lit(0)).cast("bigint").alias("item_count")))
     return b_rows.unionByName(r_rows)
 
@@ -164,10 +183,9 @@ def files_report(items: DataFrame, changes: DataFrame, changesets: DataFrame) ->
                             & (F.col("path") != F.concat(F.lit("$/"), F.col("project")))),
                   ["collection", "path"]).select("collection", "project", "path", "is_folder", "size")
     b = branch_roots(items).select("collection", "project", "branch_path")
-    inside = contained_in_branches(it, b).withColumnRenamed("branch_path", "branch")
-    outside = (it.join(inside.select("collection", "path").distinct(), ["collection", "path"], "left_anti")
-               .withColumn("branch", F.concat("project", F.lit(" root"))))
-    placed = inside.unionByName(outside)
+    placed = (place_in_branches(it, b)
+              .withColumn("branch", F.coalesce("branch_path", F.concat("project", F.lit(" root"))))
+              .drop("branch_path"))
     latest = changes.groupBy("collection", "path").agg(F.max("changeset_id").alias("changeset_id"))
     p = F.col("path")
     return (placed.join(latest, ["collection", "path"], "left")
