@@ -104,3 +104,8 @@ def fill_template(template: str, values: list[Column]) -> Column:
         else:
             out.append(F.coalesce(values[int(part)], F.lit("")))
     return F.concat(*out) if out else F.lit("")
+
+
+def title_from_name(c: Column) -> Column:
+    """Display title of a column name: '_' becomes a space and each word is capitalised."""
+    return F.initcap(F.translate(c, "_", " "))

@@ -101,16 +101,20 @@ def classify_upserts(live: DataFrame, target_paths: DataFrame) -> DataFrame:
             .drop("_has"))
 
 
-def plan_deletes(tombs: DataFrame, target_ranges: DataFrame) -> DataFrame:
+def plan_deletes(tombs: DataFrame, target_ranges: DataFrame, as_of_version: bool = True) -> DataFrame:
     """'delete' when the target had the path at the delete's version, else 'skipped'.
 
     ``tombs``: collection, path, version.  ``target_ranges``: path,
     valid_from, valid_to (NULL while the path exists).  The source version is
-    looked up in the target's history as is.
+    looked up in the target's history as is; with ``as_of_version=False``
+    only the target's current paths count.
     """
     r = target_ranges.select(F.col("path").alias("_rpath"), "valid_from", "valid_to")
-    cover = ((F.col("path") == F.col("_rpath")) & (F.col("valid_from") <= F.col("version"))
-             & (F.col("valid_to").isNull() | (F.col("version") < F.col("valid_to"))))
+    if as_of_version:
+        cover = ((F.col("path") == F.col("_rpath")) & (F.col("valid_from") <= F.col("version"))
+                 & (F.col("valid_to").isNull() | (F.col("version") < F.col("valid_to"))))
+    else:
+        cover = (F.col("path") == F.col("_rpath")) & F.col("valid_to").isNull()
     hit = tombs.join(r, cover, "left").groupBy("collection", "path", "version").agg(
         F.max(F.col("_rpath").isNotNull()).alias("_hit"))
     return hit.select("collection", "path", "version",
@@ -158,9 +162,12 @@ def detect_binary(changes: DataFrame) -> DataFrame:
     return first_by(v, ["collection", "changeset_id", "path"]).drop("seq")
 
 
-def encode_content(changes: DataFrame) -> DataFrame:
-    """Upload form of each downloaded version: raw UTF-8 text, or base64 for binary / invalid UTF-8."""
-    content_type, enc, payload = upload_payload(F.col("content"))
+def encode_content(changes: DataFrame, mode: str = "auto") -> DataFrame:
+    """Upload form of each downloaded version: raw UTF-8 text, or base64 for binary / invalid UTF-8.
+
+    ``mode='base64'`` sends every file as base64.
+    """
+    content_type, enc, payload = upload_payload(F.col("content"), mode)
     return downloaded_versions(changes).select(
         "collection", "changeset_id", "path", content_type.alias("content_type"),
         enc.alias("encoding"), payload.alias("payload"))
@@ -175,27 +182,46 @@ def versioned_changes(changes: DataFrame) -> DataFrame:
 
 
 def attach_content(plan: DataFrame, changes: DataFrame, collection: str) -> DataFrame:
-    """Join the bytes of each planned (path, version) once, after the plan is fixed on keys."""
+    """Join the bytes of each planned (path, version) once, after the plan is fixed on keys.
+
+    Only versions named by the plan are read past the semi-join, so bytes of
+    superseded versions never reach a shuffle.
+    """
     content_type, enc, payload = upload_payload(F.col("content"))
+    wanted = plan.select("path", "version").distinct()
     files = (changes.where((F.col("collection") == collection) & F.col("content").isNotNull())
-             .select("path", F.col("changeset_id").alias("version"), "seq", "content"))
+             .select("path", F.col("changeset_id").alias("version"), "seq", "content")
+             .join(wanted, ["path", "version"], "left_semi"))
     files = first_by(files, ["path", "version"]).select(
         "path", "version", content_type.alias("content_type"), enc.alias("encoding"),
         payload.alias("payload"))
     return plan.join(files, ["path", "version"], "left")
 
 
-def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000) -> DataFrame:
-    """Planned changes grouped into changeset documents of at most ``max_items`` changes.
+def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000,
+                        max_bytes: int | None = None) -> DataFrame:
+    """Planned changes grouped into changeset documents of bounded size.
 
     Changes are numbered by target path across the whole plan (a distributed
-    ranking, no single task sees the plan) and cut into batches; each batch
-    becomes one document ``{changes: [...], comment}`` sorted by path.
+    ranking, no single task sees the plan) and cut into batches of at most
+    ``max_items`` changes; with ``max_bytes`` a batch also closes once the
+    running payload size crosses a multiple of ``max_bytes`` (a batch then
+    holds at most ``max_bytes`` plus its last file).  Each batch becomes one
+    document ``{changes: [...], comment}`` sorted by path.
     """
     from cairn.operators.ranking import positions_within
+    weight = None
+    if max_bytes is not None and "payload" in plan.columns:
+        plan = plan.withColumn("_bytes", F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"))
+        weight = "_bytes"
     numbered = positions_within(plan.withColumn("_all", F.lit(0)), ["_all"],
-                                [F.col("target_path").asc(), F.col("change").asc()])
-    batched = numbered.withColumn("batch", F.floor((F.col("position") - 1) / max_items).cast("bigint"))
+                                [F.col("target_path").asc(), F.col("change").asc()], weight=weight)
+    batch = F.floor((F.col("position") - 1) / max_items).cast("bigint")
+    if weight is not None:
+        # Both bucket numbers only grow along the order, so their sum names each batch uniquely.
+        by_bytes = F.floor((F.col("running_weight") - F.col("_bytes")) / max_bytes).cast("bigint")
+        batch = batch + by_bytes
+    batched = numbered.withColumn("batch", batch.cast("bigint"))
     item_fields = [c for c in ("target_path", "change", "version", "content_type", "encoding", "payload")
                    if c in plan.columns]
     entry = F.struct(*[F.col(c) for c in item_fields])

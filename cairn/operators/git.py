@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import folder_level, git_folders, git_parent, last_segment
 from cairn.functions.text import blank_to_null, strip_final_slash
 from cairn.operators.dedupe import first_by, source_repos
+from cairn.operators.joins import broadcast_if_small
 
 HEADS = "refs/heads/"
 TAGS = "refs/tags/"
@@ -209,7 +210,7 @@ def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> Data
             & (m["_project"].isNull()
                | ((r["project"] == m["_project"]) & (m["_repo"].isNull() | (r["repo"] == m["_repo"])))))
     named = F.when(m["_project"].isNotNull() & m["_repo"].isNotNull(), m["_branch"])
-    wanted = (r.join(F.broadcast(m), cond)
+    wanted = (r.join(broadcast_if_small(m, 100_000), cond)
               .select("repo_id", "server_url", "project", "repo", named.alias("want")).distinct())
     narrowed = (wanted.groupBy("repo_id", "server_url", "project", "repo")
                 .agg(F.collect_set("want").alias("wants")))

@@ -20,13 +20,16 @@ from cairn.operators.joins import broadcast_if_small
 
 
 def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                     out: str = "position", num_slices: int | None = None) -> DataFrame:
+                     out: str = "position", num_slices: int | None = None,
+                     weight: str | None = None) -> DataFrame:
     """1-based position of each row in its group under a total ``order``.
 
     The order must be total within a group (break ties on a unique column).
     The range-partitioned slices are checkpointed so that every branch of the
     plan sees the same slice assignment, then offsets of earlier slices (a
-    table of at most slices + groups rows) are joined back.
+    table of at most slices + groups rows) are joined back.  With ``weight``
+    the running total of that column (this row included) is added as
+    ``running_weight`` the same way.
     """
     spark = df.sparkSession
     from cairn.session import checkpoint_dir
@@ -36,15 +39,24 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     sliced = (df.repartitionByRange(n, *groups, *order)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group_cols).orderBy(*order)))
-    sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    in_slice = Window.partitionBy("_slice", *group_cols).orderBy(*order)
+    local = sliced.withColumn("_local", F.row_number().over(in_slice))
+    w = F.lit(0) if weight is None else F.col(weight)
+    if weight is not None:
+        local = local.withColumn("_wlocal", F.sum(w).over(
+            in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"),
+                                                      F.sum(w).alias("_w"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .withColumn("_woffset", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+               .drop("_n", "_w"))
     joined = local.join(broadcast_if_small(offsets, 2_000_000), [*group_cols, "_slice"], "inner")
-    return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_local", "_offset"))
+    joined = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+    if weight is not None:
+        joined = joined.withColumn("running_weight", (F.col("_woffset") + F.col("_wlocal")).cast("bigint"))
+    return joined.drop("_slice", "_local", "_offset", "_woffset", "_wlocal")
 
 
 def top_k_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,

@@ -480,3 +480,106 @@ def migrate_fields(items: DataFrame, max_length: int = 1_000_000) -> DataFrame:
                                        scrub_ascii(e["value"], max_length).alias("value"))),
         F.array(F.struct(F.lit(REFLECTED_FIELD).alias("field"), F.col("reflected_id").alias("value"))))
     return todo.select("collection", "id", F.inline(entries))
+
+
+def flag_revisions_on_missing_nodes(revisions: DataFrame, missing: DataFrame) -> DataFrame:
+    """Revisions whose area or iteration path is missing in the target (when creation is off).
+
+    ``missing``: kind ('Area' / 'Iteration'), path.  One row per revision and
+    offending path.
+    """
+    used = dedupe_revisions(revisions).select(
+        "collection", "id", "rev", F.inline(F.array(
+            F.struct(F.lit("Area").alias("kind"), F.col("fields")["System.AreaPath"].alias("path")),
+            F.struct(F.lit("Iteration").alias("kind"),
+                     F.col("fields")["System.IterationPath"].alias("path")))))
+    return used.join(missing.select("kind", "path").distinct(), ["kind", "path"], "left_semi")
+
+
+def revision_history_json(revisions: DataFrame) -> DataFrame:
+    """Whole revision history of each item as one JSON document (rev order), for attaching.
+
+    The history of one item is gathered in one task; it is bounded by that
+    item's revision count.
+    """
+    revs = dedupe_revisions(revisions)
+    entry = F.struct("rev", "changed", "changed_by", "work_item_type", "fields")
+    return revs.groupBy("collection", "id").agg(
+        F.to_json(F.sort_array(F.collect_list(entry))).alias("history"))
+
+
+@dataclass(frozen=True)
+class SkipField:
+    """Leave a field out of the target map."""
+    name: str
+
+
+def apply_field_rules(items: DataFrame, rules: Sequence[object]) -> DataFrame:
+    """Target field map of each current source item after an ordered list of field rules.
+
+    Rules read source values and write target values; a later write to the
+    same field wins, and a rule whose condition fails writes nothing.  One
+    expression is built per target field (not one map rewrite per rule), so
+    the plan stays small however long the rule list is.  Tag rules add to
+    'System.Tags', rendered sorted and joined with '; '.
+    """
+    writes: dict[str, list[tuple[Column, Column]]] = {}
+    skipped: set[str] = set()
+    tag_adds: list[Column] = []
+
+    def write(target, cond, value):
+        writes.setdefault(target, []).append((cond, value))
+        skipped.discard(target)
+
+    for rule in rules:
+        if isinstance(rule, FieldToField):
+            write(rule.target, F.lit(True), rule.value())
+        elif isinstance(rule, FieldValues):
+            write(rule.target, has_field(rule.source), rule.value())
+        elif isinstance(rule, FieldRegex):
+            write(rule.target, rule.value().isNotNull(), rule.value())
+        elif isinstance(rule, MergeFields):
+            write(rule.target, ~rule.skip(), rule.value())
+        elif isinstance(rule, Conditional):
+            for k, v in rule.sets.items():
+                write(k, rule.condition(), F.lit(v))
+        elif isinstance(rule, FieldsMulti):
+            for s_, t in rule.mappings:
+                write(t, has_field(s_), field(s_))
+        elif isinstance(rule, SkipField):
+            writes.pop(rule.name, None)
+            skipped.add(rule.name)
+        elif isinstance(rule, FieldToTag):
+            t = rule.tag()
+            tag_adds.append(F.when(t.isNotNull(), F.array(t)))
+        elif isinstance(rule, TreeToTags):
+            tag_adds.append(rule.tags())
+        else:
+            raise TypeError(f"unsupported rule {rule!r}")
+    keys, values = [], []
+    for target, ws in writes.items():
+        expr = field(target)
+        for cond, value in ws:
+            expr = F.when(cond, value).otherwise(expr)
+        keys.append(target)
+        values.append(expr)
+    if tag_adds:
+        base = split_tags(writes_value(keys, values, "System.Tags"))
+        added = F.concat(base, *[F.coalesce(a, F.array().cast("array<string>")) for a in tag_adds])
+        tags = F.array_join(render_tags(added), "; ")
+        if "System.Tags" in keys:
+            values[keys.index("System.Tags")] = tags
+        else:
+            keys.append("System.Tags")
+            values.append(tags)
+    untouched = F.map_filter("fields", lambda k, v: ~k.isin(list(keys) + sorted(skipped)))
+    if keys:
+        written = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
+        out = F.map_concat(untouched, F.map_filter(written, lambda k, v: v.isNotNull()))
+    else:
+        out = untouched
+    return current_source_items(items).select("collection", "id", out.alias("fields"))
+
+
+def writes_value(keys: list[str], values: list[Column], name: str) -> Column:
+    return values[keys.index(name)] if name in keys else field(name)

@@ -175,3 +175,38 @@ def test_reconcile_verdicts(spark):
 def test_scrub_keeps_ascii_only(spark):
     df = spark.createDataFrame([("café (x)\tok\n",)], "v string")
     assert df.select(scrub_ascii(F.col("v"))).first()[0] == "caf (x)\tok\n"
+
+
+def test_rule_order_later_write_wins(spark):
+    from cairn.operators import rules
+    items = spark.createDataFrame(
+        [(1, "source", "u", "C", "P", 1, {"A": "a", "B": "b", "System.Tags": "x; y", "Skip": "s",
+                                          "System.State": "Done"}, None, None, 0)],
+        "id bigint, side string, server_url string, collection string, project string, rev bigint, "
+        "fields map<string,string>, relations array<struct<rel:string,url:string,name:string,size:bigint>>, "
+        "comments array<struct<id:bigint,created:timestamp,created_by:string,text:string>>, seq bigint")
+    chain = [rules.FieldToField("A", "T"), rules.FieldToField("B", "T"),
+             rules.FieldRegex("A", "U", "^z", "q"), rules.SkipField("Skip"),
+             rules.FieldValues("System.State", "System.State", {"Done": "Closed"}),
+             rules.FieldToTag("A", "tag-{0}")]
+    got = rules.apply_field_rules(items, chain).first()["fields"]
+    assert got == {"A": "a", "B": "b", "T": "b", "System.State": "Closed", "System.Tags": "tag-a; x; y"}
+
+
+def test_tfvc_path_escape(spark):
+    from cairn.functions.encoding import tfvc_path_escape
+    df = spark.createDataFrame([("$/P/a b+c%24#[1].cs",)], "p string")
+    assert df.select(tfvc_path_escape(F.col("p"))).first()[0] == "$/P/a%20b%2Bc$%23%5B1%5D.cs"
+
+
+def test_changeset_batches_are_bounded(spark):
+    plan = spark.createDataFrame(
+        [(f"$/T/f{i:03d}", "add", i, "rawText", 65001, "x" * (10 + i % 7)) for i in range(200)],
+        "target_path string, change string, version bigint, content_type string, encoding int, payload string")
+    docs = changelog.assemble_changesets(plan, "c", max_items=30, max_bytes=200).collect()
+    assert sum(r["n_changes"] for r in docs) == 200
+    assert len({r["batch"] for r in docs}) == len(docs)
+    for r in docs:
+        sizes = [len(c["payload"]) for c in r["changes"]]
+        assert len(sizes) <= 30 and sum(sizes) - sizes[-1] < 200
+        assert [c["target_path"] for c in r["changes"]] == sorted(c["target_path"] for c in r["changes"])
