@@ -211,3 +211,20 @@ def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str,
     write_report(skipped.unionByName(failed), f"{out_dir}/run_log", fmt="csv")
     write_report(values, f"{out_dir}/field_values", partition_by=["collection"])
     return spark.read.parquet(f"{out_dir}/field_values")
+
+
+def run_collection_inventory(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Collection inventory written as one dataset partitioned by collection."""
+    t = Landed(spark, tables_dir)
+    inv = tfvc.collection_inventory(t.projects, t.repos, t.git_refs, t.tfvc_items)
+    write_report(inv, f"{out_dir}/collection_inventory", partition_by=["collection"])
+    return spark.read.parquet(f"{out_dir}/collection_inventory")
+
+
+def run_manifest_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Validated manifest rows: accepted rows per sheet, rejected rows (with reason) to a reject table."""
+    checked = scope.validate_manifest(Landed(spark, tables_dir).manifest_rows)
+    write_report(checked.where(F.col("status") == "accepted").drop("status", "reason"),
+                 f"{out_dir}/accepted", partition_by=["sheet"])
+    write_report(checked.where(F.col("status") == "rejected"), f"{out_dir}/rejected", fmt="csv")
+    return checked
