@@ -1,11 +1,14 @@
 """Connected components of work-item links, for migrating linked items together.
 
-Min-label propagation with pointer jumping: every round each vertex takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label (``jumps`` times).  Rounds are plain joins and aggregations (partial aggregation keeps
-hub vertices cheap); lineage is cut with ``checkpoint()`` into the shared
-checkpoint folder every round, and the loop stops when no label changes (a
-single count returns to the driver per round).
+Large-star / small-star alternation (Kiveris et al., "Connected Components
+in MapReduce and Beyond", 2014): each round rewires edges towards the
+smallest id of a neighbourhood, and after O(log^2 n) rounds every component
+is a star around its smallest id, whatever its diameter.  Each step is a
+grouped minimum and an equi-join (partial aggregation and adaptive skew
+handling keep star centres with many neighbours cheap).  Lineage is cut
+with ``checkpoint()`` into the shared checkpoint folder every round, and the
+loop stops when a round leaves the edge set unchanged (one count returns to
+the driver per round).
 """
 
 from __future__ import annotations
@@ -15,37 +18,57 @@ from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_dir
 
+KEY = "collection"
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         jumps: int = 1) -> DataFrame:
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(KEY, "u", "v").unionByName(
+        edges.select(KEY, F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def _normalised(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (low, high) pairs without self loops or repeats."""
+    return (edges.select(KEY, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every strictly larger neighbour of u to the smallest id around u."""
+    und = _both_ways(edges)
+    m = und.groupBy(KEY, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _normalised(und.where(F.col("v") > F.col("u")).join(m, [KEY, "u"])
+                       .select(KEY, F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    und = _both_ways(edges).where(F.col("v") < F.col("u"))
+    m = und.groupBy(KEY, "u").agg(F.min("v").alias("m"))
+    moved = und.join(m, [KEY, "u"]).select(KEY, F.col("v").alias("u"), F.col("m").alias("v"))
+    own = m.select(KEY, "u", F.col("m").alias("v"))
+    return _normalised(moved.unionByName(own))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(collection, id, group_id): group_id is the smallest id of the component.
 
     ``vertices``: collection, id.  ``edges``: collection, src, dst (either
     direction; both ends must be vertices).
     """
     checkpoint_dir(vertices.sparkSession)
-    und = (edges.select("collection", "src", "dst")
-           .unionByName(edges.select("collection", F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = vertices.select("collection", "id", F.col("id").alias("label")).distinct().checkpoint()
+    current = _normalised(edges.select(KEY, F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
     for _ in range(max_rounds):
-        offer = (und.join(labels.withColumnRenamed("id", "src"), ["collection", "src"])
-                 .select("collection", F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("old")))
-        own = labels.select("collection", "id", "label", F.col("label").alias("old"))
-        best = (own.unionByName(offer).groupBy("collection", "id")
-                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        for _jump in range(jumps):
-            parent = best.select("collection", F.col("id").alias("label"), F.col("label").alias("_pl"))
-            best = (best.join(parent, ["collection", "label"], "left")
-                    .select("collection", "id", F.least("label", F.coalesce("_pl", "label")).alias("label"), "old"))
-        labels = best.checkpoint()
-        changed = labels.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = labels.drop("old")
+        nxt = _small_star(_large_star(current)).checkpoint()
+        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
+        current = nxt
         if changed == 0:
             break
     else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+        raise RuntimeError(f"edges still changing after {max_rounds} rounds")
+    centre = _both_ways(current).groupBy(KEY, "u").agg(F.least(F.min("v"), F.col("u")).alias("group_id"))
+    return (vertices.select(KEY, "id").distinct()
+            .join(centre.withColumnRenamed("u", "id"), [KEY, "id"], "left")
+            .select(KEY, "id", F.coalesce("group_id", "id").alias("group_id")))
 
 
 def linked_item_groups(items: DataFrame) -> DataFrame:

@@ -159,3 +159,18 @@ def test_percent_encoding_matches_urllib(spark, texts):
         b = p.encode("utf-8", "surrogatepass")
         assert full == urllib.parse.quote(b, safe="")
         assert keep == urllib.parse.quote(b, safe="/")
+
+
+def test_components_of_a_long_chain(spark):
+    from cairn.operators.graph import connected_components
+    n = 400
+    order = list(range(1, n + 1))
+    random.Random(3).shuffle(order)
+    edges = [("C", order[i], order[i + 1]) for i in range(n - 1)] + [("C", 1001, 1002), ("D", 1, 2)]
+    ids = [("C", i) for i in range(1, n + 1)] + [("C", 1001), ("C", 1002), ("C", 2000), ("D", 1), ("D", 2)]
+    v = spark.createDataFrame(ids, "collection string, id long")
+    e = spark.createDataFrame(edges, "collection string, src long, dst long")
+    got = {(r[0], r[1]): r[2] for r in connected_components(v, e).collect()}
+    expected = {("C", i): 1 for i in range(1, n + 1)}
+    expected.update({("C", 1001): 1001, ("C", 1002): 1001, ("C", 2000): 2000, ("D", 1): 1, ("D", 2): 1})
+    assert got == expected
