@@ -224,3 +224,24 @@ def trimmed_manifest(manifest: DataFrame, sheet: str, cols: list[str]) -> DataFr
     """Rows of one manifest sheet with every cell trimmed and blanks as NULL."""
     return manifest.where(F.col("sheet") == sheet).select(
         "row_id", *[blank_to_null(F.col(c)).alias(c) for c in cols])
+
+
+def large_files(repos: DataFrame, items: DataFrame, limit_bytes: int = 100 * 1024 * 1024) -> DataFrame:
+    """Blobs above ``limit_bytes`` per branch: files a hosted Git service rejects on push."""
+    r = source_repos(repos).select("repo_id", "repo")
+    files = first_by(items.where(F.col("git_object_type") == "blob"), ["repo_id", "branch", "path"])
+    return (files.where(F.col("size") > limit_bytes).join(r, "repo_id")
+            .select("repo_id", "repo", "branch", "path", "size"))
+
+
+def case_conflicts(items: DataFrame) -> DataFrame:
+    """Paths of a branch that differ only in letter case from another path of the same branch.
+
+    Such trees cannot be checked out on case-insensitive file systems.
+    """
+    from pyspark.sql import Window
+    paths = items.select("repo_id", "branch", "path").distinct().withColumn("folded", F.lower("path"))
+    w = Window.partitionBy("repo_id", "branch", "folded")
+    return (paths.withColumn("variants", F.count(F.lit(1)).over(w))
+            .where(F.col("variants") > 1)
+            .select("repo_id", "branch", "path", "folded", F.col("variants").cast("bigint")))

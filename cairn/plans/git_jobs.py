@@ -95,3 +95,12 @@ def encode_item_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = Landed(spark, tables_dir).git_items.select("path").distinct()
     return p.select("path", percent_encode(F.col("path")).alias("full"),
                     percent_encode(F.col("path"), keep_slash=True).alias("keep_slash"))
+
+
+def large_git_files(spark: SparkSession, tables_dir: str, limit_bytes: int = 100 * 1024 * 1024) -> DataFrame:
+    t = Landed(spark, tables_dir)
+    return git.large_files(t.repos, t.git_items, limit_bytes)
+
+
+def case_conflicting_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return git.case_conflicts(Landed(spark, tables_dir).git_items)

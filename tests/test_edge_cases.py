@@ -210,3 +210,21 @@ def test_changeset_batches_are_bounded(spark):
         sizes = [len(c["payload"]) for c in r["changes"]]
         assert len(sizes) <= 30 and sum(sizes) - sizes[-1] < 200
         assert [c["target_path"] for c in r["changes"]] == sorted(c["target_path"] for c in r["changes"])
+
+
+def test_migration_blockers(spark):
+    repos = spark.createDataFrame(
+        [("r1", "source", "u", "C", "P", "R", None, None, 0)],
+        "repo_id string, side string, server_url string, collection string, project string, repo string, "
+        "default_branch string, size bigint, seq bigint")
+    items = spark.createDataFrame(
+        [("r1", "main", "/big.iso", "o1", "blob", None, 200 * 1024 * 1024, 0),
+         ("r1", "main", "/small.txt", "o2", "blob", None, 10, 1),
+         ("r1", "main", "/Readme.md", "o3", "blob", None, 1, 2),
+         ("r1", "main", "/README.md", "o4", "blob", None, 1, 3),
+         ("r1", "dev", "/readme.md", "o5", "blob", None, 1, 4)],
+        "repo_id string, branch string, path string, object_id string, git_object_type string, "
+        "is_folder boolean, size bigint, seq bigint")
+    assert [r["path"] for r in git.large_files(repos, items).collect()] == ["/big.iso"]
+    got = sorted((r["branch"], r["path"], r["variants"]) for r in git.case_conflicts(items).collect())
+    assert got == [("main", "/README.md", 2), ("main", "/Readme.md", 2)]
