@@ -89,12 +89,11 @@ def project_migration_summary(projects: DataFrame, repos: DataFrame, refs: DataF
     projs = projects.where(F.col("side") == "source").select(*keys).distinct()
     r = repos.where(F.col("side") == "source").select(*keys, "repo_id").distinct()
     repo_n = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("repos"))
-    rr = refs.where(F.col("side") == "source").select("repo_id", "ref").join(r, "repo_id")
+    rr = (refs.where(F.col("side") == "source").select("repo_id", "ref").distinct()
+          .join(r, "repo_id").select(*keys, "repo_id", "ref").distinct())
     refs_n = rr.groupBy(*keys).agg(
-        F.count_distinct(F.when(F.col("ref").startswith("refs/heads/"), F.col("repo_id")),
-                         F.col("ref")).alias("branches"),
-        F.count_distinct(F.when(F.col("ref").startswith("refs/tags/"), F.col("repo_id")),
-                         F.col("ref")).alias("tags"))
+        F.sum(F.col("ref").startswith("refs/heads/").cast("long")).alias("branches"),
+        F.sum(F.col("ref").startswith("refs/tags/").cast("long")).alias("tags"))
     wi_n = items.where(F.col("side") == "source").groupBy(*keys).agg(
         F.count_distinct("id").alias("work_items"))
     att = attachments(items).groupBy(*keys).agg(F.sum("size").alias("attachment_bytes"))

@@ -102,11 +102,15 @@ def work_item_report(items: DataFrame) -> DataFrame:
 
 
 def type_counts(items: DataFrame) -> DataFrame:
-    """Current source items per project and type; a missing type counts as 'N/A'."""
+    """Current source items per project and type; a missing type counts as 'N/A'.
+
+    Current rows are already one per (collection, id), so a plain count is
+    the number of distinct items.
+    """
     cur = current_source_items(items)
     return (cur.groupBy("collection", "project",
                         F.coalesce(field("System.WorkItemType"), F.lit("N/A")).alias("type"))
-            .agg(F.count_distinct("id").cast("bigint").alias("count")))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("count")))
 
 
 def select_work_items(items: DataFrame, project: str, include_types: Sequence[str] = (),
