@@ -144,11 +144,17 @@ def reconcile_counts(counts: DataFrame) -> DataFrame:
     """Per (recon_type, tag): MATCHED when both sides staged the same entities with equal counts.
 
     A tag where nothing was staged, or only one side staged, is NOT MATCHED.
+    Two small aggregations: per entity (side by side), then per tag.
     """
-    sbs = _side_by_side(counts)
-    return sbs.select("recon_type", "tag", F.col("srows").cast("bigint").alias("source_rows"),
-                      F.col("trows").cast("bigint").alias("target_rows"),
-                      _status().alias("status")).distinct()
+    per_entity = counts.groupBy("recon_type", "tag", "entity").agg(
+        F.max(F.when(F.col("side") == "source", F.col("row_count"))).alias("s"),
+        F.max(F.when(F.col("side") == "target", F.col("row_count"))).alias("t"))
+    equal = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))
+    per_tag = per_entity.groupBy("recon_type", "tag").agg(
+        F.bool_and(equal).alias("same"), F.count("s").alias("ns"), F.count("t").alias("nt"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"))
+    return per_tag.select("recon_type", "tag", "source_rows", "target_rows", _status().alias("status"))
 
 
 def reconciliation_long(counts: DataFrame) -> DataFrame:
