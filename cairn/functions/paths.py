@@ -67,8 +67,8 @@ def under_root(path: Column, root: str) -> Column:
 
 
 def relative_to(path: Column, root: str) -> Column:
-    """Path after the root, without the leading '/' ('' for the root)."""
-    return F.regexp_replace(F.substring(path, len(root) + 1, 1 << 30), "^/+", "")
+    """Path after the root, without its leading '/' ('' for the root)."""
+    return F.regexp_replace(F.substring(path, len(root) + 1, 1 << 30), "^/", "")
 
 
 def _regex_quote(s: str) -> str:

@@ -19,6 +19,24 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle settings sized for a run over ``input_bytes`` of landed data.
+
+    The initial shuffle partition count gives each reducer about
+    ``partition_bytes`` of input (and at least three tasks per core);
+    adaptive execution then coalesces small partitions and splits skewed
+    ones, so the count only needs to be large enough, not exact.
+    """
+    parts = max(total_cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cairn",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults applied."""
