@@ -167,7 +167,7 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, o
     for (tag,) in long.select("tag").distinct().collect():
         write_report(reconcile.reconciliation_wide(long.where(F.col("tag") == tag)),
                      f"{out_dir}/reconciliation/tag={tag}", fmt="csv")
-    status.write.mode("overwrite").parquet(f"{out_dir}/status")
+    status.write.parquet(f"{out_dir}/status")
     result = spark.read.parquet(f"{out_dir}/status")
     if purge:
         purge_written(spark, written)
@@ -176,14 +176,18 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, o
 
 def run_tfvc_migration(spark: SparkSession, tables_dir: str, out_dir: str, collection: str,
                        project: str, target_root: str, max_items: int = 1000) -> DataFrame:
-    """Plan a project move and write its changeset documents; a rerun sends only unwritten batches."""
+    """Plan a project move and write its changeset documents; a rerun sends only unwritten batches.
+
+    The plan is deterministic, so a rerun into the same folder keeps the
+    plan and skipped-delete reports of the first attempt.
+    """
     t = Landed(spark, tables_dir)
     plan, skipped = changelog.migration_plan(t.changes, t.tfvc_items, collection, project, target_root)
-    write_report(skipped, f"{out_dir}/skipped_deletes", fmt="csv")
+    write_report(skipped, f"{out_dir}/skipped_deletes", fmt="csv", mode="ignore")
     with_content = changelog.attach_content(plan, t.changes, collection)
     batches = changelog.assemble_changesets(with_content, f"Migrated from {collection}/{project}", max_items)
     write_change_batches(batches, f"{out_dir}/changesets")
-    write_report(plan, f"{out_dir}/plan")
+    write_report(plan, f"{out_dir}/plan", mode="ignore")
     return spark.read.parquet(f"{out_dir}/plan")
 
 

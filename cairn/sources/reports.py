@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 
 
 def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                 titles: dict[str, str] | None = None) -> None:
+                 titles: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Write a report; ``partition_by`` splits it per collection, project, repository or branch.
 
     ``titles`` renames columns to display titles (CSV output for people).
+    Existing output is never replaced by default: a run writes into a new
+    folder, and ``mode='ignore'`` keeps what an earlier attempt wrote.
     """
     out = df
     if titles:
         out = out.toDF(*[titles.get(c, c) if c not in partition_by else c for c in df.columns])
-    w = out.write.mode("overwrite")
+    w = out.write.mode(mode)
     if fmt == "csv":
         w = w.option("header", True)
     if partition_by:

@@ -18,6 +18,8 @@ def stage_tables(tables: dict[str, DataFrame], staging_path: str, recon_type: st
                  tag: str, append: bool = False) -> list[str]:
     """Write each entity's rows (as JSON text, so any schema fits) under its partition.
 
+    Only the partitions of this (recon_type, side, tag, entity) are replaced
+    (dynamic partition overwrite); other tags and sides are left alone.
     Returns the partition folders written, so the same run can purge them.
     """
     written = []
