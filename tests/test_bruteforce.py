@@ -174,3 +174,45 @@ def test_components_of_a_long_chain(spark):
     expected = {("C", i): 1 for i in range(1, n + 1)}
     expected.update({("C", 1001): 1001, ("C", 1002): 1001, ("C", 2000): 2000, ("D", 1): 1, ("D", 2): 1})
     assert got == expected
+
+
+def test_description_and_comment_jobs_match_python(spark, small_dir):
+    rows = [r.asDict() for r in spark.read.parquet(f"{small_dir}/work_items.parquet").collect()]
+    cur = current_source(rows)
+    want_desc = {k: py_html_to_text(r["fields"]["System.Description"])
+                 for k, r in cur.items() if "System.Description" in (r["fields"] or {})}
+    got_desc = {(r[0], r[1]): r[2] for r in job("html_to_text")(spark, small_dir).collect()}
+    assert got_desc == want_desc
+    want_comment = {}
+    for k, r in cur.items():
+        best = None
+        for pos, cm in enumerate(r["comments"] or []):
+            if best is None or cm["created"] > best[0]:
+                best = (cm["created"], pos, cm["text"])
+        want_comment[k] = ("No comments", None) if best is None else (py_html_to_text(best[2]), best[0])
+    got_comment = {(r[0], r[1]): (r[2], r[3]) for r in job("latest_comment")(spark, small_dir).collect()}
+    assert got_comment == want_comment
+
+
+def test_changeset_documents_cover_the_plan_once(spark, small_dir):
+    plan = job("tfvc_migration")(spark, small_dir)
+    docs = job("assemble_and_write_changesets")(spark, small_dir).collect()
+    seen = []
+    for d in docs:
+        doc = json.loads(d["document"])
+        assert doc["comment"] and 0 < len(doc["changes"]) <= 100
+        seen += [(c["target_path"], c["change"], c["version"]) for c in doc["changes"]]
+    assert sorted(seen) == sorted((r["target_path"], r["change"], r["version"]) for r in plan.collect())
+
+
+def test_report_summary_layout(spark, small_dir):
+    rows = job("report_summaries")(spark, small_dir).collect()
+    by_report = {}
+    for r in rows:
+        by_report.setdefault(r["report"], []).append((r["line"], r["key"], r["value"]))
+    projects = spark.read.parquet(f"{small_dir}/projects.parquet").where("side = 'source'")
+    assert len(by_report) == projects.select("collection", "project").distinct().count()
+    for lines in by_report.values():
+        assert [k for _, k, _ in sorted(lines)] == ["Report Title", "Purpose", "Date", "Duration", "User", "Input"]
+        duration = dict((k, v) for _, k, v in lines)["Duration"]
+        assert re.fullmatch(r"\d+ hours, \d+ minutes, \d+\.\d seconds", duration)
