@@ -127,7 +127,11 @@ class FieldToTag:
 
 @dataclass(frozen=True)
 class TreeToTags:
-    """Area-path segments after the first ``to_skip`` become tags."""
+    """Area-path segments after the first ``to_skip`` become tags.
+
+    The current area path is used; tagging by the path an item had at an
+    earlier time is not supported.
+    """
     to_skip: int = 1
 
     def tags(self) -> Column:

@@ -174,9 +174,12 @@ def attachments(items: DataFrame) -> DataFrame:
     cur = current_source_items(items)
     a = cur.select("collection", "project", "id", F.explode("relations").alias("r")).where(
         F.col("r.rel") == "AttachedFile")
-    return (a.select("collection", "project", "id", F.col("r.url").alias("url"),
-                     F.col("r.name").alias("name"), F.col("r.size").alias("size"))
-            .dropDuplicates(["collection", "id", "url"]))
+    rows = a.select("collection", "project", "id", F.col("r.url").alias("url"),
+                    F.col("r.name").alias("name"), F.col("r.size").alias("size"))
+    # A deterministic pick (not dropDuplicates) so a retried task chooses the same row.
+    from cairn.operators.dedupe import first_by
+    return first_by(rows, ["collection", "id", "url"],
+                    [F.col("size").desc_nulls_last(), F.col("name").asc_nulls_last()])
 
 
 def migration_coverage(items: DataFrame) -> DataFrame:
