@@ -7,8 +7,8 @@ is a star around its smallest id, whatever its diameter.  Each step is a
 grouped minimum and an equi-join (partial aggregation and adaptive skew
 handling keep star centres with many neighbours cheap).  Lineage is cut
 with ``checkpoint()`` into the shared checkpoint folder every round, and the
-loop stops when a round leaves the edge set unchanged (one count returns to
-the driver per round).
+loop stops when a round leaves the edge set unchanged (one small fingerprint
+returns to the driver per round).
 """
 
 from __future__ import annotations
@@ -49,6 +49,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalised(moved.unionByName(own))
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Order-independent fingerprint of an edge set: count and sums of two 64-bit hashes.
+
+    One global aggregation (partial sums per task), instead of comparing the
+    two edge sets with shuffles; distinct edge sets colliding on all three
+    values is vanishingly unlikely.
+    """
+    h1 = F.xxhash64(KEY, "u", "v")
+    h2 = F.hash(KEY, "u", "v").cast("long")
+    row = edges.agg(F.count(F.lit(1)), F.sum(h1.cast("decimal(38,0)")), F.sum(h2)).first()
+    return tuple(row)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(collection, id, group_id): group_id is the smallest id of the component.
 
@@ -57,12 +70,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     checkpoint_dir(vertices.sparkSession)
     current = _normalised(edges.select(KEY, F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    signature = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
+        nxt_signature = _signature(nxt)
         current = nxt
-        if changed == 0:
+        if nxt_signature == signature:
             break
+        signature = nxt_signature
     else:
         raise RuntimeError(f"edges still changing after {max_rounds} rounds")
     centre = _both_ways(current).groupBy(KEY, "u").agg(F.least(F.min("v"), F.col("u")).alias("group_id"))
