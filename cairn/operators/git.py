@@ -245,3 +245,30 @@ def case_conflicts(items: DataFrame) -> DataFrame:
     return (paths.withColumn("variants", F.count(F.lit(1)).over(w))
             .where(F.col("variants") > 1)
             .select("repo_id", "branch", "path", "folded", F.col("variants").cast("bigint")))
+
+
+def stale_branches(commits: DataFrame, max_age_days: int = 365) -> DataFrame:
+    """Branch heads with their age relative to the newest head of the same repository.
+
+    Age is counted against the repository's own latest activity, not the
+    clock, so the report is the same whenever it runs.  Branches older than
+    ``max_age_days`` are candidates to leave behind.
+    """
+    from pyspark.sql import Window
+    heads = branch_heads(commits)
+    latest = F.max("date").over(Window.partitionBy("repo_id"))
+    age = F.floor((F.unix_seconds(F.col("repo_latest")) - F.unix_seconds(F.col("date"))) / 86400)
+    return (heads.withColumn("repo_latest", latest)
+            .select("repo_id", "branch", F.col("commit_id").alias("head_commit_id"),
+                    F.col("date").alias("head_date"), "repo_latest", age.cast("bigint").alias("age_days"))
+            .withColumn("stale", F.col("age_days") > max_age_days))
+
+
+def dangling_refs(refs: DataFrame, commits: DataFrame) -> DataFrame:
+    """Source branch and tag refs whose commit is not among the listed commits of the repository."""
+    r = first_by(refs.where((F.col("side") == "source")
+                            & (F.col("ref").startswith(HEADS) | F.col("ref").startswith(TAGS))),
+                 ["repo_id", "ref"])
+    pointed = r.select("repo_id", "ref", F.coalesce("peeled_object_id", "object_id").alias("commit_id"))
+    known = commits.select("repo_id", "commit_id").distinct()
+    return pointed.join(known, ["repo_id", "commit_id"], "left_anti").select("repo_id", "ref", "commit_id")

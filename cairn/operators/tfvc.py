@@ -212,3 +212,11 @@ def collection_inventory(projects: DataFrame, repos: DataFrame, refs: DataFrame,
     tfvc = (source_items(items).where(F.col("is_branch"))
             .select("collection", "project", F.lit("TFVC").alias("repository"), name.alias("branch")))
     return git.unionByName(roots).unionByName(tfvc).distinct()
+
+
+def changeset_activity(changesets: DataFrame) -> DataFrame:
+    """Changesets and distinct authors per project and month (UTC), to size history replay."""
+    from cairn.functions.times import utc_text
+    cs = changeset_rows(changesets)
+    return (cs.groupBy("collection", "project", utc_text(F.col("created"), "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("changesets"), F.count_distinct("author").alias("authors")))

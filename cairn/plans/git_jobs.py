@@ -104,3 +104,12 @@ def large_git_files(spark: SparkSession, tables_dir: str, limit_bytes: int = 100
 
 def case_conflicting_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return git.case_conflicts(Landed(spark, tables_dir).git_items)
+
+
+def stale_branches(spark: SparkSession, tables_dir: str, max_age_days: int = 365) -> DataFrame:
+    return git.stale_branches(Landed(spark, tables_dir).git_commits, max_age_days)
+
+
+def dangling_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Landed(spark, tables_dir)
+    return git.dangling_refs(t.git_refs, t.git_commits)

@@ -62,3 +62,7 @@ def render_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = tfvc_discovery(spark, tables_dir).select(
         "collection", "branch", "path", "size", "changeset_id", "author", "created", "comment")
     return profile.render_sentinels(report)
+
+
+def changeset_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tfvc.changeset_activity(Landed(spark, tables_dir).changesets)
