@@ -198,10 +198,11 @@ def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> Data
     blank project takes every repository on the server; a blank repository
     every repository of the project; a blank branch every branch.  When some
     row names a branch of a repository, rows leaving the branch blank add
-    nothing for that repository.  Names match exactly.
+    nothing for that repository.  Names match exactly; servers compare (and
+    are returned) without a final '/'.
     """
     r = source_repos(repos).select(
-        "repo_id", "server_url", "project", "repo",
+        "repo_id", strip_final_slash(F.col("server_url")).alias("server_url"), "project", "repo",
         strip_final_slash(F.col("server_url")).alias("_server"))
     m = rows.select(strip_final_slash(F.col("server_url")).alias("_server"),
                     F.col("project").alias("_project"), F.col("repo").alias("_repo"),

@@ -3,7 +3,7 @@ with m as (select row_id, nullif(regexp_replace(server_url, '^[\s\x0b\x85\p{Z}]+
            from manifest_rows where sheet = 'git_scope'),
 acc as (select * from m where server_url is not null),
 r as (select * from repos where side = 'source' qualify row_number() over (partition by repo_id order by seq) = 1),
-wanted as (select distinct r.repo_id, r.server_url, r.project, r.repo,
+wanted as (select distinct r.repo_id, regexp_replace(r.server_url, '/$', '') as server_url, r.project, r.repo,
                   case when acc.project is not null and acc.repo is not null then acc.branch end as want
            from r join acc on regexp_replace(r.server_url, '/$', '') = regexp_replace(acc.server_url, '/$', '')
                 and (acc.project is null or (r.project = acc.project and (acc.repo is null or r.repo = acc.repo)))),
