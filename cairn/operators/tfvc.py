@@ -22,10 +22,21 @@ def source_items(items: DataFrame) -> DataFrame:
     return items.where(F.col("side") == "source")
 
 
-def branch_roots(items: DataFrame) -> DataFrame:
-    """Branch rows (is_branch TRUE) of the source side, one per (collection, path)."""
+def branch_roots(items: DataFrame, materialize: bool = True) -> DataFrame:
+    """Branch rows (is_branch TRUE) of the source side, one per (collection, path).
+
+    Branch roots are few (a handful per project) but feed several joins of
+    one job, so by default they are materialized once with ``checkpoint()``:
+    the item table is scanned for them once, and their size checks before
+    broadcasting read the small materialized copy.
+    """
     b = first_by(source_items(items).where(F.col("is_branch")), ["collection", "path"])
-    return b.select("collection", "project", F.col("path").alias("branch_path"), "branch_name")
+    b = b.select("collection", "project", F.col("path").alias("branch_path"), "branch_name")
+    if materialize:
+        from cairn.session import checkpoint_dir
+        checkpoint_dir(items.sparkSession)
+        b = b.checkpoint()
+    return b
 
 
 def _prefix_candidates(paths: DataFrame, branches: DataFrame, boundary: bool, how: str) -> DataFrame:
@@ -48,7 +59,8 @@ def contained_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool
     prefix must end at a '/' or be the whole path.
     """
     cand = _prefix_candidates(paths, branches, boundary, "inner").where(F.col("_prefix").isNotNull())
-    b = branches.select("collection", "project", F.col("branch_path").alias("_prefix"))
+    b = broadcast_if_small(branches.select("collection", "project", F.col("branch_path").alias("_prefix")),
+                           1_000_000)
     return (cand.join(b, ["collection", "project", "_prefix"])
             .withColumnRenamed("_prefix", "branch_path").drop("_blen"))
 
@@ -63,8 +75,8 @@ def place_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = Fa
     """
     cols = paths.columns
     cand = _prefix_candidates(paths, branches, boundary, "left")
-    b = branches.select("collection", "project", F.col("branch_path").alias("_prefix"),
-                        F.col("branch_path").alias("_bp"))
+    b = broadcast_if_small(branches.select("collection", "project", F.col("branch_path").alias("_prefix"),
+                                           F.col("branch_path").alias("_bp")), 1_000_000)
     hits = cand.join(b, ["collection", "project", "_prefix"], "left")
     return (hits.groupBy(*cols).agg(F.collect_set("_bp").alias("_bps"))
             .select(*cols, F.explode_outer("_bps").alias("branch_path")))
