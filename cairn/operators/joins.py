@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_MAX_BYTES = 64 * 1024 * 1024
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000,
+                       max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
 
     Used for dimension-like sides (projects, processes, manifests, branch
-    roots, slice offsets).  The count reads at most ``max_rows + 1`` rows; a
-    larger side is returned unmarked and the join shuffles both sides, with
-    adaptive execution free to split skewed partitions.
+    roots, slice offsets).  The check reads at most ``max_rows + 1`` rows and
+    measures them as JSON text (a close upper bound of their in-memory
+    size); a larger side is returned unmarked and the join shuffles both
+    sides, with adaptive execution free to split skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    probe = df.limit(max_rows + 1)
+    n, size = probe.agg(F.count(F.lit(1)),
+                        F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))).first()
+    if n <= max_rows and (size or 0) <= max_bytes:
+        return F.broadcast(df)
+    return df
