@@ -116,28 +116,24 @@ def _attach(plan: DataFrame, counts: DataFrame, keys: list[str], name: str) -> D
     return p.join(c, cond, "left").select("p.*", F.col(f"c.{name}"))
 
 
-def _side_by_side(counts: DataFrame) -> DataFrame:
-    """(recon_type, tag, entity, s, t, same, ns, nt, srows, trows) in one aggregation pass.
+def _status():
+    return F.when(F.col("same") & (F.col("ns") > 0) & (F.col("nt") > 0), F.lit("MATCHED")).otherwise(
+        F.lit("NOT MATCHED"))
 
-    ``s``/``t`` are the counts each side staged for the entity (NULL when it
-    did not stage it); the per-tag verdict is a window over the few entities
-    of a tag, so no self-join of the counts is needed.
-    """
-    from pyspark.sql import Window
-    per_entity = counts.groupBy("recon_type", "tag", "entity").agg(
+
+def _per_entity(counts: DataFrame) -> DataFrame:
+    """Counts side by side per (recon_type, tag, entity); NULL where a side did not stage it."""
+    return counts.groupBy("recon_type", "tag", "entity").agg(
         F.max(F.when(F.col("side") == "source", F.col("row_count"))).alias("s"),
         F.max(F.when(F.col("side") == "target", F.col("row_count"))).alias("t"))
-    w = Window.partitionBy("recon_type", "tag")
-    equal = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))
-    return per_entity.select(
-        "*", F.bool_and(equal).over(w).alias("same"), F.count("s").over(w).alias("ns"),
-        F.count("t").over(w).alias("nt"), F.coalesce(F.sum("s").over(w), F.lit(0)).alias("srows"),
-        F.coalesce(F.sum("t").over(w), F.lit(0)).alias("trows"))
 
 
-def _status():
-    return F.when(F.col("same") & (F.col("ns") > 0) & (F.col("nt") > 0), F.lit("MATCHED")).otherwise(
-        F.lit("NOT MATCHED"))
+def _per_tag(per_entity: DataFrame) -> DataFrame:
+    equal = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))
+    return per_entity.groupBy("recon_type", "tag").agg(
+        F.bool_and(equal).alias("same"), F.count("s").alias("ns"), F.count("t").alias("nt"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"))
 
 
 def reconcile_counts(counts: DataFrame) -> DataFrame:
@@ -146,23 +142,18 @@ def reconcile_counts(counts: DataFrame) -> DataFrame:
     A tag where nothing was staged, or only one side staged, is NOT MATCHED.
     Two small aggregations: per entity (side by side), then per tag.
     """
-    per_entity = counts.groupBy("recon_type", "tag", "entity").agg(
-        F.max(F.when(F.col("side") == "source", F.col("row_count"))).alias("s"),
-        F.max(F.when(F.col("side") == "target", F.col("row_count"))).alias("t"))
-    equal = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") == F.col("t"))
-    per_tag = per_entity.groupBy("recon_type", "tag").agg(
-        F.bool_and(equal).alias("same"), F.count("s").alias("ns"), F.count("t").alias("nt"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"))
-    return per_tag.select("recon_type", "tag", "source_rows", "target_rows", _status().alias("status"))
+    return _per_tag(_per_entity(counts)).select(
+        "recon_type", "tag", "source_rows", "target_rows", _status().alias("status"))
 
 
 def reconciliation_long(counts: DataFrame) -> DataFrame:
     """Long form of the wide report: a count per side and entity either side staged, with status."""
-    sbs = _side_by_side(counts)
-    rows = sbs.select("recon_type", "tag", _status().alias("status"), F.inline(F.array(
-        F.struct(F.lit("source").alias("side"), "entity", F.col("s").alias("n")),
-        F.struct(F.lit("target").alias("side"), "entity", F.col("t").alias("n")))))
+    per_entity = _per_entity(counts)
+    status = _per_tag(per_entity).select("recon_type", "tag", _status().alias("status"))
+    rows = per_entity.join(status, ["recon_type", "tag"]).select(
+        "recon_type", "tag", "status", F.inline(F.array(
+            F.struct(F.lit("source").alias("side"), "entity", F.col("s").alias("n")),
+            F.struct(F.lit("target").alias("side"), "entity", F.col("t").alias("n")))))
     return rows.select("recon_type", "tag",
                        F.concat("side", F.lit("_"), "entity", F.lit("_count")).alias("column_name"),
                        F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), "status",
