@@ -273,3 +273,52 @@ def dangling_refs(refs: DataFrame, commits: DataFrame) -> DataFrame:
     pointed = r.select("repo_id", "ref", F.coalesce("peeled_object_id", "object_id").alias("commit_id"))
     known = commits.select("repo_id", "commit_id").distinct()
     return pointed.join(known, ["repo_id", "commit_id"], "left_anti").select("repo_id", "ref", "commit_id")
+
+
+def branch_sync_status(repos: DataFrame, refs: DataFrame, commits: DataFrame) -> DataFrame:
+    """After a mirror push: per paired repository and branch, is the target head in step?
+
+    in_sync: the target branch points at the source head.  behind: it points
+    at an older commit of the source branch (``commits_behind`` newer
+    commits are listed before it).  unknown_commit: it points at a commit the
+    source branch does not list.  missing_in_target / extra_in_target: the
+    branch exists on one side only.  Counting works on the listing order
+    (``seq``); no branch history is gathered in one task.
+    """
+    def side_repos(side):
+        return first_by(repos.where(F.col("side") == side), ["repo_id"]).select("repo_id", "project", "repo")
+
+    s, t = side_repos("source").alias("s"), side_repos("target").alias("t")
+    pairs = s.join(t, (F.col("s.project") == F.col("t.project")) & (F.col("s.repo") == F.col("t.repo"))
+                   ).select(F.col("s.repo_id").alias("source_repo_id"), F.col("t.repo_id").alias("target_repo_id"))
+
+    def heads(side, key, oid):
+        h = first_by(refs.where((F.col("side") == side) & F.col("ref").startswith(HEADS)), ["repo_id", "ref"])
+        return h.select(F.col("repo_id").alias(key), strip_prefix(F.col("ref"), HEADS).alias("branch"),
+                        F.col("object_id").alias(oid))
+
+    src = pairs.join(heads("source", "source_repo_id", "source_head"), "source_repo_id")
+    tgt = pairs.join(heads("target", "target_repo_id", "target_head"), "target_repo_id")
+    both = src.join(tgt, ["source_repo_id", "target_repo_id", "branch"], "full_outer")
+    listed = first_by(commits, ["repo_id", "branch", "commit_id"]).select(
+        F.col("repo_id").alias("source_repo_id"), "branch", "commit_id", "seq")
+    at = (both.where(F.col("source_head").isNotNull() & F.col("target_head").isNotNull())
+          .select("source_repo_id", "target_repo_id", "branch", "target_head")
+          .join(listed.withColumnRenamed("commit_id", "target_head").withColumnRenamed("seq", "_tseq"),
+                ["source_repo_id", "branch", "target_head"]))
+    newer = (at.join(listed.select("source_repo_id", "branch", F.col("seq").alias("_seq"), "commit_id"),
+                     ["source_repo_id", "branch"])
+             .where(F.col("_seq") < F.col("_tseq"))
+             .groupBy("source_repo_id", "target_repo_id", "branch")
+             .agg(F.count_distinct("commit_id").alias("_newer")))
+    found = at.select("source_repo_id", "target_repo_id", "branch", F.lit(True).alias("_found")).distinct()
+    j = (both.join(found, ["source_repo_id", "target_repo_id", "branch"], "left")
+         .join(newer, ["source_repo_id", "target_repo_id", "branch"], "left"))
+    status = (F.when(F.col("target_head").isNull(), F.lit("missing_in_target"))
+              .when(F.col("source_head").isNull(), F.lit("extra_in_target"))
+              .when(F.col("source_head") == F.col("target_head"), F.lit("in_sync"))
+              .when(F.col("_found"), F.lit("behind"))
+              .otherwise(F.lit("unknown_commit")))
+    behind = F.when(status == "in_sync", F.lit(0)).when(status == "behind", F.coalesce("_newer", F.lit(0)))
+    return j.select("source_repo_id", "target_repo_id", "branch", "source_head", "target_head",
+                    status.alias("status"), behind.cast("bigint").alias("commits_behind"))

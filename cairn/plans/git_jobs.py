@@ -113,3 +113,8 @@ def stale_branches(spark: SparkSession, tables_dir: str, max_age_days: int = 365
 def dangling_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Landed(spark, tables_dir)
     return git.dangling_refs(t.git_refs, t.git_commits)
+
+
+def branch_sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Landed(spark, tables_dir)
+    return git.branch_sync_status(t.repos, t.git_refs, t.git_commits)

@@ -238,3 +238,26 @@ def test_broadcast_only_behind_size_checks(spark):
     assert "broadcast" in plan(broadcast_if_small(small, 100)).lower()
     assert "broadcast" not in plan(broadcast_if_small(small, 5)).lower()
     assert "broadcast" not in plan(broadcast_if_small(wide, 100, max_bytes=10_000)).lower()
+
+
+def test_branch_sync_status(spark):
+    repos = spark.createDataFrame(
+        [("s1", "source", "u", "C", "P", "R", None, None, 0), ("t1", "target", "v", "O", "P", "R", None, None, 1)],
+        "repo_id string, side string, server_url string, collection string, project string, repo string, "
+        "default_branch string, size bigint, seq bigint")
+    refs = spark.createDataFrame([("s1", "source", "refs/heads/main", "c3", None, None, None, 0),
+                                  ("s1", "source", "refs/heads/dev", "d1", None, None, None, 1),
+                                  ("s1", "source", "refs/heads/only-src", "e1", None, None, None, 2),
+                                  ("t1", "target", "refs/heads/main", "c1", None, None, None, 0),
+                                  ("t1", "target", "refs/heads/dev", "d1", None, None, None, 1),
+                                  ("t1", "target", "refs/heads/x", "zz", None, None, None, 2)], REFS)
+    author = ("a", "e", dt.datetime(2020, 1, 1))
+    commits = spark.createDataFrame(
+        [("s1", "main", c, "m", author, [], i) for i, c in enumerate(["c3", "c2", "c1", "c0"])]
+        + [("s1", "dev", "d1", "m", author, [], 9)],
+        "repo_id string, branch string, commit_id string, comment string, "
+        "author struct<name:string,email:string,date:timestamp>, paths array<string>, seq bigint")
+    got = {r["branch"]: (r["status"], r["commits_behind"])
+           for r in git.branch_sync_status(repos, refs, commits).collect()}
+    assert got == {"main": ("behind", 2), "dev": ("in_sync", 0), "only-src": ("missing_in_target", None),
+                   "x": ("extra_in_target", None)}
