@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.text import blank_to_null, strip_final_slash, trim_ws
+from cairn.functions.text import strip_final_slash, trim_ws
 from cairn.functions.urls import last_url_segment
 from cairn.operators.dedupe import first_by
 

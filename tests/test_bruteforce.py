@@ -6,7 +6,6 @@ import random
 import re
 import urllib.parse
 
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
