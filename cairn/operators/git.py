@@ -119,15 +119,21 @@ def source_code_report(repos: DataFrame, items: DataFrame, commits: DataFrame) -
     count of a path ignores the branch (it counts every commit of the
     repository that touched the path).
     """
+    from cairn.session import checkpoint_dir
+    checkpoint_dir(items.sparkSession)
     r = source_repos(repos).select("repo_id", "repo")
+    # One row per branch: materialized once so the size check is cheap and the
+    # item side is never shuffled on (repo_id, branch), where one branch may
+    # hold a large share of all items.
     heads = branch_heads(commits).select(
         "repo_id", "branch", F.col("commit_id").alias("head_commit_id"),
         F.col("comment").alias("head_comment"), F.col("author").alias("head_author"),
-        F.col("date").alias("head_date"))
+        F.col("date").alias("head_date")).checkpoint()
     it = first_by(items, ["repo_id", "branch", "path"])
     counts = file_commit_counts(commits)
     p = F.col("path")
-    return (it.join(r, "repo_id").join(heads, ["repo_id", "branch"])
+    return (it.join(broadcast_if_small(r, 1_000_000), "repo_id")
+            .join(broadcast_if_small(heads, 1_000_000), ["repo_id", "branch"])
             .join(counts, ["repo_id", "path"], "left")
             .select("repo_id", "repo", "branch", "path", last_segment(p).alias("file_name"),
                     classify_git_item(F.col("is_folder"), F.col("git_object_type")).alias("file_type"),
