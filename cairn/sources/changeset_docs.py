@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 
 def written_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Batch numbers already committed under ``path``, from the folder names alone.
+
+    Only directory entries are listed (no document is read); their number is
+    the number of batches, which is small next to the documents themselves.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return None
-    return spark.read.text(path).select("batch").distinct()
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and name[6:].lstrip("-").isdigit():
+            done.append((int(name[6:]),))
+    return spark.createDataFrame(done, "batch bigint")
 
 
 def write_change_batches(batches: DataFrame, path: str) -> DataFrame:
