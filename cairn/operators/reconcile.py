@@ -166,3 +166,54 @@ def reconciliation_wide(long: DataFrame) -> DataFrame:
     return (long.groupBy("recon_type", "tag", "status", "remarks", "verification")
             .pivot("column_name", names).agg(F.first("count"))
             .select("recon_type", "tag", *names, "status", "remarks", "verification"))
+
+
+def staged_records(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
+                   tfvc: DataFrame) -> DataFrame:
+    """The landed records each load-plan entity stands for: (recon_type, side, tag, entity, record).
+
+    Records of each entity type are keyed by side and project with their
+    server or collection, then joined to the load plan (small) on those keys;
+    ``record`` is the entity's identifying columns as JSON.  Identical
+    load-plan rows count once; entities named twice for one project stage
+    the project's records twice, as their counts add up.
+    """
+    plan = (load_plan_entities(manifest)
+            .withColumn("server", strip_final_slash(F.col("server_url")))
+            .withColumn("collection", last_url_segment(F.col("server_url")))
+            .select("row_id", "position", "recon_type", "side", "tag", "entity", "server", "collection",
+                    "project"))
+    r = first_by(repos, ["side", "repo_id"]).select(
+        "side", "repo_id", "project", strip_final_slash(F.col("server_url")).alias("server"))
+    rr = refs.select("side", "repo_id", "ref").distinct().join(r, ["side", "repo_id"])
+    by_server = (
+        r.select("side", "server", "project", F.lit("*").alias("kind"), F.lit("repos").alias("entity"),
+                 F.to_json(F.struct("repo_id")).alias("record"))
+        .unionByName(rr.where(F.col("ref").startswith("refs/heads/")).select(
+            "side", "server", "project", F.lit("git").alias("kind"), F.lit("branches").alias("entity"),
+            F.to_json(F.struct("repo_id", "ref")).alias("record")))
+        .unionByName(rr.where(F.col("ref").startswith("refs/tags/")).select(
+            "side", "server", "project", F.lit("*").alias("kind"), F.lit("tags").alias("entity"),
+            F.to_json(F.struct("repo_id", "ref")).alias("record")))
+        .unionByName(items.select("side", strip_final_slash(F.col("server_url")).alias("server"), "project", "id")
+                     .distinct().select("side", "server", "project", F.lit("*").alias("kind"),
+                                        F.lit("work_items").alias("entity"),
+                                        F.to_json(F.struct("id")).alias("record"))))
+    flags = tfvc.groupBy("side", "collection", "project", "path").agg(
+        F.max(F.coalesce(F.col("is_branch"), F.lit(False))).alias("b"),
+        F.max(~F.coalesce(F.col("is_folder"), F.lit(False)) & F.col("valid_to").isNull()).alias("f"))
+    by_coll = (flags.where("b").select("side", "collection", "project", F.lit("tfvc").alias("kind"),
+                                       F.lit("branches").alias("entity"),
+                                       F.to_json(F.struct("path")).alias("record"))
+               .unionByName(flags.where("f").select("side", "collection", "project", F.lit("*").alias("kind"),
+                                                    F.lit("files").alias("entity"),
+                                                    F.to_json(F.struct("path")).alias("record"))))
+    out = []
+    for recs, keys in ((by_server, ["side", "server", "project", "entity"]),
+                       (by_coll, ["side", "collection", "project", "entity"])):
+        p, c = plan.alias("p"), recs.alias("c")
+        cond = (F.col("c.kind") == "*") | (F.col("c.kind") == F.col("p.recon_type"))
+        for k in keys:
+            cond = cond & (F.col(f"p.{k}") == F.col(f"c.{k}"))
+        out.append(p.join(c, cond).select("p.recon_type", "p.side", "p.tag", "p.entity", "c.record"))
+    return out[0].unionByName(out[1])

@@ -19,7 +19,7 @@ from cairn.plans.git_jobs import git_scope_rows
 from cairn.sources.changeset_docs import write_change_batches
 from cairn.sources.landed import Landed
 from cairn.sources.reports import write_report
-from cairn.sources.staging import purge_written, stage_tables, staged_counts
+from cairn.sources.staging import purge_written, stage_records, staged_counts
 
 
 def _summary(spark: SparkSession, out_dir: str, report: str, title: str, purpose: str,
@@ -98,65 +98,17 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
     return report
 
 
-def _entity_rows(t: Landed, recon_type: str, entity: str, side: str, server: str,
-                 project: str) -> DataFrame | None:
-    """The landed records a load-plan entity stands for, for one side, server and project."""
-    from cairn.functions.text import strip_final_slash
-    from cairn.functions.urls import last_url_segment
-    from cairn.operators.dedupe import first_by
-    srv = strip_final_slash(F.lit(server))
-    repos = first_by(t.repos, ["side", "repo_id"]).where(
-        (F.col("side") == side) & (F.col("project") == project)
-        & (strip_final_slash(F.col("server_url")) == srv))
-    tf = t.tfvc_items.where((F.col("side") == side) & (F.col("project") == project)
-                            & (F.col("collection") == last_url_segment(F.lit(server))))
-    refs = t.git_refs.where(F.col("side") == side).join(repos.select("repo_id"), "repo_id")
-    if entity == "repos":
-        return repos.select("repo_id")
-    if entity == "branches" and recon_type == "git":
-        return refs.where(F.col("ref").startswith("refs/heads/")).select("repo_id", "ref").distinct()
-    if entity == "branches" and recon_type == "tfvc":
-        return tf.where(F.col("is_branch")).select("path").distinct()
-    if entity == "tags":
-        return refs.where(F.col("ref").startswith("refs/tags/")).select("repo_id", "ref").distinct()
-    if entity == "work_items":
-        return t.work_items.where((F.col("side") == side) & (F.col("project") == project)
-                                  & (strip_final_slash(F.col("server_url")) == srv)).select("id").distinct()
-    if entity == "files":
-        return tf.where(~F.coalesce(F.col("is_folder"), F.lit(False)) & F.col("valid_to").isNull()).select(
-            "path").distinct()
-    return None
-
-
 def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, out_dir: str,
                        purge: bool = True) -> DataFrame:
     """Stage each load-plan entity, compare staged counts, write the wide report, purge the stage.
 
-    Staging replaces an earlier load of the same (recon_type, side, tag);
-    the purge removes exactly the partitions this run staged.  The load plan
-    is a small manifest, so its rows are read on the driver to name the
-    staging writes; the staged data itself never passes through the driver.
+    Staging is one distributed job (landed records joined to the load plan)
+    and replaces an earlier load of the same (recon_type, side, tag, entity);
+    the purge removes exactly the partitions this run staged.
     """
     t = Landed(spark, tables_dir)
-    plan = reconcile.load_plan_entities(t.manifest_rows)
-    groups: dict[tuple, dict[str, list]] = {}
-    for r in plan.collect():
-        key = (r["recon_type"], r["side"], r["tag"])
-        groups.setdefault(key, {}).setdefault(r["entity"], []).append((r["server_url"], r["project"]))
-    written: list[str] = []
-    empty = spark.createDataFrame([], "record string")
-    for (recon_type, side, tag), entities in groups.items():
-        if not (recon_type and side and tag):
-            continue
-        tables = {}
-        for entity, targets in entities.items():
-            parts = [_entity_rows(t, recon_type, entity, side, srv, proj) for srv, proj in targets]
-            parts = [p.select(F.to_json(F.struct(*p.columns)).alias("record")) for p in parts if p is not None]
-            df = empty
-            for p in parts:
-                df = df.unionByName(p)
-            tables[entity] = df
-        written += stage_tables(tables, staging_dir, recon_type, side, tag)
+    records = reconcile.staged_records(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
+    written = stage_records(records, staging_dir)
     counts = staged_counts(spark, staging_dir)
     named = reconcile.staged_row_counts(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
     counts = (named.select("recon_type", "side", "tag", "entity")
