@@ -64,11 +64,17 @@ def purge_written(spark: SparkSession, folders: list[str]) -> None:
 def stage_records(records: DataFrame, staging_path: str) -> list[str]:
     """Write (recon_type, side, tag, entity, record) rows in one job, replacing those partitions.
 
-    Returns the partition folders written (a short list read back from the
-    distinct partition values), so the same run can purge them.
+    The records are persisted for the write and for listing the partitions
+    written (a short list), so the staging join runs once.  Returns those
+    partition folders, so the same run can purge them.
     """
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(staging_path))
-    parts = records.select(*PARTITIONS).distinct().collect()
+    from pyspark import StorageLevel
+    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS).parquet(staging_path))
+        parts = kept.select(*PARTITIONS).distinct().collect()
+    finally:
+        kept.unpersist()
     base = staging_path.rstrip("/")
     return [f"{base}/recon_type={r[0]}/side={r[1]}/tag={r[2]}/entity={r[3]}" for r in parts]
