@@ -74,3 +74,23 @@ def test_changeset_documents_resume(spark):
     assert write_change_batches(batches, out).count() == 0
     docs = spark.read.text(out)
     assert docs.count() == 2 and docs.select("batch").distinct().count() == 2
+
+
+def test_parquet_manifest_and_titled_csv_report(spark):
+    from cairn.functions.text import title_from_name
+    from cairn.sources.reports import write_report
+    from pyspark.sql import functions as F
+    d = tempfile.mkdtemp(prefix="manifest-pq-")
+    src = spark.createDataFrame([(" http://h/tfs/C/ ", "P", "R")], "`Server URL` string, `Project Name` string, `Repository Name` string")
+    src.write.parquet(os.path.join(d, "m.parquet"))
+    m = scan_manifest(spark, os.path.join(d, "m.parquet"), sheet="repo_pairs", fmt="parquet",
+                      renames={"project_name": "project", "repository_name": "repo"})
+    assert m.select("server_url", "project", "repo", "sheet").first().asDict() == {
+        "server_url": "http://h/tfs/C/", "project": "P", "repo": "R", "sheet": "repo_pairs"}
+    titles = {c: spark.range(1).select(title_from_name(F.lit(c))).first()[0] for c in ("server_url", "repo")}
+    out = os.path.join(d, "report")
+    write_report(m.select("server_url", "repo"), out, fmt="csv", titles=titles)
+    header = spark.read.option("header", True).csv(out).columns
+    assert header == ["Server Url", "Repo"]
+    with pytest.raises(Exception):
+        write_report(m.select("server_url", "repo"), out, fmt="csv")
