@@ -181,25 +181,29 @@ def versioned_changes(changes: DataFrame) -> DataFrame:
     return first_by(v, ["collection", "changeset_id", "path"]).drop("seq")
 
 
-def attach_content(plan: DataFrame, changes: DataFrame, collection: str) -> DataFrame:
-    """Join the bytes of each planned (path, version) once, after the plan is fixed on keys.
+def encoded_versions(changes: DataFrame, collection: str, wanted: DataFrame) -> DataFrame:
+    """Upload form of the (path, version) pairs in ``wanted``, one row each, with its byte size.
 
-    Only versions named by the plan are read past the semi-join, so bytes of
-    superseded versions never reach a shuffle.
+    Only versions named by ``wanted`` are read past the semi-join, so bytes
+    of superseded versions never reach a shuffle; ``_bytes`` is computed
+    before the de-duplicating shuffle.
     """
     content_type, enc, payload = upload_payload(F.col("content"))
-    wanted = plan.select("path", "version").distinct()
     files = (changes.where((F.col("collection") == collection) & F.col("content").isNotNull())
              .select("path", F.col("changeset_id").alias("version"), "seq", "content")
-             .join(wanted, ["path", "version"], "left_semi"))
-    files = first_by(files, ["path", "version"]).select(
+             .join(wanted.select("path", "version").distinct(), ["path", "version"], "left_semi"))
+    return first_by(files, ["path", "version"]).select(
         "path", "version", content_type.alias("content_type"), enc.alias("encoding"),
-        payload.alias("payload"))
-    return plan.join(files, ["path", "version"], "left")
+        payload.alias("payload"), F.length(payload).cast("bigint").alias("_bytes"))
+
+
+def attach_content(plan: DataFrame, changes: DataFrame, collection: str) -> DataFrame:
+    """Join the bytes of each planned (path, version) once, after the plan is fixed on keys."""
+    return plan.join(encoded_versions(changes, collection, plan).drop("_bytes"), ["path", "version"], "left")
 
 
 def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000,
-                        max_bytes: int | None = None) -> DataFrame:
+                        max_bytes: int | None = None, content: DataFrame | None = None) -> DataFrame:
     """Planned changes grouped into changeset documents of bounded size.
 
     Changes are numbered by target path across the whole plan (a distributed
@@ -208,13 +212,26 @@ def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000,
     running payload size crosses a multiple of ``max_bytes`` (a batch then
     holds at most ``max_bytes`` plus its last file).  Each batch becomes one
     document ``{changes: [...], comment}`` sorted by path.
+
+    With ``content`` (from ``encoded_versions``) the numbering runs on the
+    narrow plan plus payload sizes, and the bytes are joined once, at the
+    end; otherwise payload columns already on ``plan`` are carried along.
     """
     from cairn.operators.ranking import positions_within
+    keys = ["target_path", "change"] + [c for c in ("path", "version") if c in plan.columns]
     weight = None
-    if max_bytes is not None and "payload" in plan.columns:
-        plan = plan.withColumn("_bytes", F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"))
-        weight = "_bytes"
-    numbered = positions_within(plan.withColumn("_all", F.lit(0)), ["_all"],
+    if content is not None:
+        narrow = plan.select(*keys)
+        if max_bytes is not None:
+            narrow = (narrow.join(content.select("path", "version", "_bytes"), ["path", "version"], "left")
+                      .withColumn("_bytes", F.coalesce("_bytes", F.lit(0))))
+            weight = "_bytes"
+    else:
+        narrow = plan
+        if max_bytes is not None and "payload" in plan.columns:
+            narrow = plan.withColumn("_bytes", F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"))
+            weight = "_bytes"
+    numbered = positions_within(narrow.withColumn("_all", F.lit(0)), ["_all"],
                                 [F.col("target_path").asc(), F.col("change").asc()], weight=weight)
     batch = F.floor((F.col("position") - 1) / max_items).cast("bigint")
     if weight is not None:
@@ -222,8 +239,10 @@ def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000,
         by_bytes = F.floor((F.col("running_weight") - F.col("_bytes")) / max_bytes).cast("bigint")
         batch = batch + by_bytes
     batched = numbered.withColumn("batch", batch.cast("bigint"))
+    if content is not None:
+        batched = batched.join(content.drop("_bytes"), ["path", "version"], "left")
     item_fields = [c for c in ("target_path", "change", "version", "content_type", "encoding", "payload")
-                   if c in plan.columns]
+                   if c in batched.columns]
     entry = F.struct(*[F.col(c) for c in item_fields])
     return (batched.groupBy("batch")
             .agg(F.sort_array(F.collect_list(entry)).alias("changes"))

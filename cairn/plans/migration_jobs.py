@@ -76,11 +76,15 @@ def assemble_changesets(spark: SparkSession, tables_dir: str, collection: str =
                         project: str = "Legacy ERP", target_root: str = "$/Legacy ERP",
                         max_items: int = 100) -> DataFrame:
     """Changeset documents of the migration plan, content attached and base64/text encoded."""
+    from cairn.session import checkpoint_dir
+    checkpoint_dir(spark)
     t = Landed(spark, tables_dir)
     plan, _ = changelog.migration_plan(t.changes, t.tfvc_items, collection, project, target_root)
-    with_content = changelog.attach_content(plan, t.changes, collection)
-    return changelog.assemble_changesets(
-        with_content, f"Migrated from {collection}/{project}", max_items)
+    # The plan holds keys only; materialized once, it feeds the numbering and the byte join.
+    plan = plan.checkpoint()
+    content = changelog.encoded_versions(t.changes, collection, plan)
+    return changelog.assemble_changesets(plan, f"Migrated from {collection}/{project}", max_items,
+                                         content=content)
 
 
 def approx_distinct_paths(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -136,11 +136,13 @@ def run_tfvc_migration(spark: SparkSession, tables_dir: str, out_dir: str, colle
     t = Landed(spark, tables_dir)
     plan, skipped = changelog.migration_plan(t.changes, t.tfvc_items, collection, project, target_root)
     write_report(skipped, f"{out_dir}/skipped_deletes", fmt="csv", mode="ignore")
-    with_content = changelog.attach_content(plan, t.changes, collection)
-    batches = changelog.assemble_changesets(with_content, f"Migrated from {collection}/{project}", max_items)
-    write_change_batches(batches, f"{out_dir}/changesets")
     write_report(plan, f"{out_dir}/plan", mode="ignore")
-    return spark.read.parquet(f"{out_dir}/plan")
+    plan = spark.read.parquet(f"{out_dir}/plan")
+    content = changelog.encoded_versions(t.changes, collection, plan)
+    batches = changelog.assemble_changesets(plan, f"Migrated from {collection}/{project}", max_items,
+                                            content=content)
+    write_change_batches(batches, f"{out_dir}/changesets")
+    return plan
 
 
 def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str,
