@@ -10,18 +10,22 @@ from cairn.sources.landed import Landed
 
 
 def tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths deleted at least once, with the version of their oldest delete."""
     return changelog.tombstones(Landed(spark, tables_dir).changes)
 
 
 def replay_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live TFVC file set where any delete removes a path for good."""
     return changelog.replay_snapshot(Landed(spark, tables_dir).changes, "any")
 
 
 def replay_snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live TFVC file set where the newest change decides."""
     return changelog.replay_snapshot(Landed(spark, tables_dir).changes, "latest")
 
 
 def live_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live paths without folder entries that hold another live path."""
     return changelog.live_paths(Landed(spark, tables_dir).changes)
 
 
@@ -38,14 +42,17 @@ def rebase_paths(spark: SparkSession, tables_dir: str, collection: str = "Legacy
 
 
 def versioned_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and MD5 digest of each downloaded non-delete file version."""
     return changelog.versioned_changes(Landed(spark, tables_dir).changes)
 
 
 def detect_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary or text verdict for each downloaded file version."""
     return changelog.detect_binary(Landed(spark, tables_dir).changes)
 
 
 def encode_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload form (raw text or base64) of each downloaded file version."""
     return changelog.encode_content(Landed(spark, tables_dir).changes)
 
 
@@ -59,6 +66,7 @@ def classify_upserts(spark: SparkSession, tables_dir: str, collection: str = "Le
 
 
 def plan_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete or skip for each tombstoned path, by the target's history."""
     t = Landed(spark, tables_dir)
     tombs = changelog.tombstones(t.changes).withColumnRenamed("delete_version", "version")
     ranges = t.tfvc_items.where(F.col("side") == "target").select("path", "valid_from", "valid_to")
@@ -88,6 +96,7 @@ def assemble_changesets(spark: SparkSession, tables_dir: str, collection: str =
 
 
 def approx_distinct_paths(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate number of distinct changed paths per TFVC project."""
     c = Landed(spark, tables_dir).changes
     return c.groupBy("collection", "project").agg(
         F.approx_count_distinct("path", rsd).cast("bigint").alias("distinct_paths"))

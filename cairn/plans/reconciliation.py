@@ -9,13 +9,16 @@ from cairn.sources.landed import Landed
 
 
 def staged_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per recon type, side, tag and entity named by the load plan."""
     t = Landed(spark, tables_dir)
     return reconcile.staged_row_counts(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recon type and tag, whether both sides staged the same counts."""
     return reconcile.reconcile_counts(staged_row_counts(spark, tables_dir))
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide reconciliation report in long form."""
     return reconcile.reconciliation_long(staged_row_counts(spark, tables_dir))

@@ -9,6 +9,7 @@ from cairn.sources.landed import Landed
 
 
 def collection_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Git branches, TFVC project roots and TFVC branches of every source collection."""
     t = Landed(spark, tables_dir)
     return tfvc.collection_inventory(t.projects, t.repos, t.git_refs, t.tfvc_items)
 
@@ -19,36 +20,44 @@ def tfvc_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfvc_items_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source TFVC item under every branch whose path contains it."""
     return tfvc.items_by_branch(Landed(spark, tables_dir).tfvc_items)
 
 
 def tfvc_root_items(spark: SparkSession, tables_dir: str, boundary: bool = False) -> DataFrame:
+    """Source TFVC items in no branch, labelled as their project root."""
     return tfvc.root_items(Landed(spark, tables_dir).tfvc_items, boundary)
 
 
 def tfvc_branch_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item count per TFVC branch and per project root."""
     return tfvc.branch_item_counts(Landed(spark, tables_dir).tfvc_items)
 
 
 def latest_changeset_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest changeset of each TFVC path with its author, time and comment."""
     t = Landed(spark, tables_dir)
     return tfvc.latest_changeset_per_item(t.changes, t.changesets)
 
 
 def changeset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changesets per project with author, time and comment."""
     return tfvc.changeset_report(Landed(spark, tables_dir).changesets)
 
 
 def recent_changesets(spark: SparkSession, tables_dir: str, k: int = 10_000) -> DataFrame:
+    """The newest k changesets of each project."""
     return tfvc.recent_changesets(Landed(spark, tables_dir).changesets, k)
 
 
 def shelveset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shelvesets of each collection listed under each of its source projects."""
     t = Landed(spark, tables_dir)
     return tfvc.shelveset_report(t.changesets, t.projects)
 
 
 def tfvc_path_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File name, project folder and file-or-folder type of every source TFVC item."""
     return tfvc.path_features(Landed(spark, tables_dir).tfvc_items)
 
 
@@ -65,4 +74,5 @@ def render_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changeset_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changesets and authors per project and month."""
     return tfvc.changeset_activity(Landed(spark, tables_dir).changesets)
