@@ -1,4 +1,4 @@
-"""Connected components of work-item links, for migrating linked items together.
+"""Connected components, and groups of linked work items that should migrate together.
 
 Large-star / small-star alternation (Kiveris et al., "Connected Components
 in MapReduce and Beyond", 2014): each round rewires edges towards the
@@ -13,77 +13,80 @@ returns to the driver per round).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_dir
 
-KEY = "collection"
-
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(KEY, "u", "v").unionByName(
-        edges.select(KEY, F.col("v").alias("u"), F.col("u").alias("v")))
+def _both_ways(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return edges.select(*keys, "u", "v").unionByName(
+        edges.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _normalised(edges: DataFrame) -> DataFrame:
+def _normalised(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undirected edges as (low, high) pairs without self loops or repeats."""
-    return (edges.select(KEY, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    return (edges.select(*keys, F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest id around u."""
-    und = _both_ways(edges)
-    m = und.groupBy(KEY, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _normalised(und.where(F.col("v") > F.col("u")).join(m, [KEY, "u"])
-                       .select(KEY, F.col("v").alias("u"), F.col("m").alias("v")))
+    und = _both_ways(edges, keys)
+    m = und.groupBy(*keys, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _normalised(und.where(F.col("v") > F.col("u")).join(m, [*keys, "u"])
+                       .select(*keys, F.col("v").alias("u"), F.col("m").alias("v")), keys)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    und = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = und.groupBy(KEY, "u").agg(F.min("v").alias("m"))
-    moved = und.join(m, [KEY, "u"]).select(KEY, F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select(KEY, "u", F.col("m").alias("v"))
-    return _normalised(moved.unionByName(own))
+    und = _both_ways(edges, keys).where(F.col("v") < F.col("u"))
+    m = und.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+    moved = und.join(m, [*keys, "u"]).select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+    own = m.select(*keys, "u", F.col("m").alias("v"))
+    return _normalised(moved.unionByName(own), keys)
 
 
-def _signature(edges: DataFrame) -> tuple:
+def _signature(edges: DataFrame, keys: Sequence[str]) -> tuple:
     """Order-independent fingerprint of an edge set: count and sums of two 64-bit hashes.
 
     One global aggregation (partial sums per task), instead of comparing the
     two edge sets with shuffles; distinct edge sets colliding on all three
     values is vanishingly unlikely.
     """
-    h1 = F.xxhash64(KEY, "u", "v")
-    h2 = F.hash(KEY, "u", "v").cast("long")
+    h1 = F.xxhash64(*keys, "u", "v")
+    h2 = F.hash(*keys, "u", "v").cast("long")
     row = edges.agg(F.count(F.lit(1)), F.sum(h1.cast("decimal(38,0)")), F.sum(h2)).first()
     return tuple(row)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(collection, id, group_id): group_id is the smallest id of the component.
+def component_labels(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, id, group_id) of every id that an edge touches; group_id is the component's smallest id.
 
-    ``vertices``: collection, id.  ``edges``: collection, src, dst (either
-    direction; both ends must be vertices).
+    ``edges``: keys, src, dst, in either direction.  Ids of different
+    ``keys`` values never meet.
     """
-    checkpoint_dir(vertices.sparkSession)
-    current = _normalised(edges.select(KEY, F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    signature = _signature(current)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_signature = _signature(nxt)
-        current = nxt
-        if nxt_signature == signature:
+    checkpoint_dir(edges.sparkSession)
+    current = _normalised(edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("v")),
+                          keys).checkpoint()
+    signature = _signature(current, keys)
+    while signature[0]:
+        current = _small_star(_large_star(current, keys), keys).checkpoint()
+        before, signature = signature, _signature(current, keys)
+        if signature == before:
             break
-        signature = nxt_signature
-    else:
-        raise RuntimeError(f"edges still changing after {max_rounds} rounds")
-    centre = _both_ways(current).groupBy(KEY, "u").agg(F.least(F.min("v"), F.col("u")).alias("group_id"))
-    return (vertices.select(KEY, "id").distinct()
-            .join(centre.withColumnRenamed("u", "id"), [KEY, "id"], "left")
-            .select(KEY, "id", F.coalesce("group_id", "id").alias("group_id")))
+    return (_both_ways(current, keys).groupBy(*keys, F.col("u").alias("id"))
+            .agg(F.least(F.min("v"), F.first("u")).alias("group_id")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame,
+                         keys: Sequence[str] = ("collection",)) -> DataFrame:
+    """(keys, id, group_id) of every vertex, lone ones included (``vertices``: keys, id)."""
+    return (vertices.select(*keys, "id").distinct()
+            .join(component_labels(edges, keys), [*keys, "id"], "left")
+            .select(*keys, "id", F.coalesce("group_id", "id").alias("group_id")))
 
 
 def linked_item_groups(items: DataFrame) -> DataFrame:
