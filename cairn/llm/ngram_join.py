@@ -36,6 +36,8 @@ from cairn.session import checkpoint_dir
 
 #: Longest extra prefix, in shingles, that the second round may choose.
 MAX_MATCHES = 16
+#: Bits of the filter that picks the screen's survivors from the texts (2 MB, whatever the corpus).
+FILTER_BITS = 1 << 24
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                     0x2545F4914F6CDD1D, 0x94D049BB133111EB, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -149,8 +151,10 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
     shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1).select("token")
     kept = (held.join(shared, "token").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("matches"))
             .join(sizes, "key").where(F.col("matches") >= F.col("need")).select("key").checkpoint())
-    sets = (docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), text.alias("text")).join(kept, "key")
-            .dropDuplicates(["key"]).mapInArrow(lambda b: _full_sets(b, words), "key long, set array<long>").checkpoint())
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(kept))
+    sets = (docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), text.alias("text"))
+            .mapInArrow(lambda b: _full_sets(b, words, marks.value), "key long, set array<long>")
+            .join(kept, "key").groupBy("key").agg(F.first("set").alias("set")).checkpoint())
 
     # Round 2: rarest shingles first, and as many matches as pay off.
     tokens = sets.select("key", F.explode("set").alias("token"))
@@ -189,10 +193,30 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
         F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _marked(kept: DataFrame) -> np.ndarray:
+    """One bit for each remainder of the kept keys: a filter of fixed size that spares shuffling texts."""
+    place = F.pmod(F.col("key"), F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1, 32,768 bits each
+    parts = (kept.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part in parts:
+        bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return bits
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch], words: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(key, set) of each different text of the partition that the filter lets through."""
+    seen: set[int] = set()
     for batch in batches:
-        sets = [shingles(t.as_py(), words) for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["key"], pa.array(sets, pa.list_(pa.int64()))], ["key", "set"])
+        place = batch["key"].to_numpy() % FILTER_BITS
+        chosen = np.flatnonzero(marks.ravel()[place // 8] >> (place % 8).astype(np.uint8) & 1)
+        keys, sets = [], []
+        for i, key in zip(chosen.tolist(), batch["key"].to_numpy()[chosen].tolist()):
+            if key not in seen:
+                seen.add(key)
+                keys.append(key)
+                sets.append(shingles(batch["text"][i].as_py(), words))
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["key", "set"])
 
 
 def _remaining_pairs(placed: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
