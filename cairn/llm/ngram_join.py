@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from cairn.operators.graph import component_labels
 from cairn.session import checkpoint_dir
 
-#: Longest extra prefix, in shingles, that the second round may choose.
-MAX_MATCHES = 16
+#: Most matches that the second round may ask for, and the shingles a document needs for each beyond the first.
+MAX_MATCHES, MATCH_SHINGLES = 16, 64
 #: Bits of the filter that picks the screen's survivors from the texts (2 MB, whatever the corpus).
 FILTER_BITS = 1 << 24
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
@@ -82,9 +82,8 @@ def _screened(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -
                                           pa.array(prefix, pa.list_(pa.int64()))], ["key", "n", "need", "prefix"])
 
 
-def _can_reach(threshold: float, n_a: Column, alone_a: Column, n_b: Column, alone_b: Column) -> Column:
-    """Whether two sets of these sizes can be similar enough, given the shingles that each holds alone."""
-    most = F.least(n_a - alone_a, n_b - alone_b)
+def _can_reach(threshold: float, n_a: Column, n_b: Column, most: Column) -> Column:
+    """Whether two sets of these sizes that share at most ``most`` shingles can be similar enough."""
     return most >= F.lit(threshold) * (n_a + n_b - most) - 1e-9
 
 
@@ -101,7 +100,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _adaptive(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """(token, key, n, alone, matches) for the prefix shingles of each document that others hold too.
+    """(token, key, n, alone, matches, position) for the prefix shingles of each document that others hold too.
 
     ``common`` lists (documents, shingle) of the shared shingles, rarest
     first.  With m matches the prefix grows by m - 1, and at most the sum of
@@ -117,17 +116,18 @@ def _adaptive(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[p
         out = []
         for key, n, a, b in zip(batch["key"].to_pylist(), batch["n"].to_pylist(), edges, edges[1:]):
             alone = n - (b - a)
-            options = np.arange(1, min(MAX_MATCHES, int(np.ceil(threshold * n - 1e-9))) + 1)
+            options = np.arange(1, min(MAX_MATCHES, 1 + n // MATCH_SHINGLES) + 1)
             lengths = np.clip(_prefix(n, threshold, options) - alone, 0, b - a)
             if lengths[0] == 0 or b - a < threshold * n - 1e-9:
                 continue  # too much of its own for any partner
             others = np.cumsum(df[a:a + lengths[-1]] - 1)[lengths - 1]
             best = int(np.argmin(others + others / options * n))
             prefix = token[a:a + lengths[best]]
-            out.append(np.column_stack([prefix, np.full((len(prefix), 4), (key, n, alone, options[best]))]))
-        columns = np.concatenate(out).T if out else np.zeros((5, 0), np.int64)
+            out.append(np.column_stack([prefix, np.full((len(prefix), 4), (key, n, alone, options[best])),
+                                        alone + np.arange(len(prefix))]))
+        columns = np.concatenate(out).T if out else np.zeros((6, 0), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
-                                         ["token", "key", "n", "alone", "matches"])
+                                         ["token", "key", "n", "alone", "matches", "position"])
 
 
 def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, id_col: str = "doc_id",
@@ -163,13 +163,14 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
               .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("common"))
               .join(sets.select("key", F.size("set").cast("long").alias("n")), "key"))
     postings = common.select("key", "n", "common").mapInArrow(
-        lambda b: _adaptive(b, threshold), "token long, key long, n long, alone long, matches long").checkpoint()
+        lambda b: _adaptive(b, threshold), "token long, key long, n long, alone long, matches long, position long").checkpoint()
 
     # Compare each list with its least edited document, then join what remains apart.
     least = postings.groupBy("token").agg(
         F.min(F.struct((F.col("alone") / F.col("n")).alias("edited"), "key", "n", "alone")).alias("m"))
     star = (postings.join(least, "token").where(F.col("key") != F.col("m.key"))
-            .where(_can_reach(threshold, F.col("n"), F.col("alone"), F.col("m.n"), F.col("m.alone")))
+            .where(_can_reach(threshold, F.col("n"), F.col("m.n"),
+                              F.least(F.col("n") - F.col("alone"), F.col("m.n") - F.col("m.alone"))))
             .select(F.col("key").alias("a"), F.col("m.key").alias("b")).distinct())
     links = _verified(star, sets, threshold).checkpoint()
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
@@ -223,18 +224,22 @@ def _remaining_pairs(placed: DataFrame, centres: DataFrame, threshold: float) ->
     """Candidate pairs (a, b) of different components that share enough prefix shingles.
 
     Within a shingle's list, documents outside the component of its centre
-    meet all others, so a list that is one component makes no pairs.
+    meet all others, so a list that is one component makes no pairs.  What
+    stands before a pair's first match is not shared; so only shingles early
+    enough in both documents can be among the first matches of a similar pair.
     """
     group_of_centre = (centres.join(placed.select("token", F.col("key").alias("centre"), F.col("group").alias("main")),
                                     ["token", "centre"]))
     listed = placed.join(group_of_centre, "token")
-    a = listed.where(F.col("group") != F.col("main")).select(
-        "token", *[F.col(c).alias(f"{c}_a") for c in ("key", "n", "alone", "matches", "group")])
-    b = listed.select("token", "main", "centre", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "alone", "matches", "group")])
+    own = ("key", "n", "position", "matches", "group")
+    a = listed.where(F.col("group") != F.col("main")).select("token", *[F.col(c).alias(f"{c}_a") for c in own])
+    b = listed.select("token", "main", "centre", *[F.col(c).alias(f"{c}_b") for c in own])
+    most = (F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
+            + F.least("matches_a", "matches_b") - 1)
     pairs = a.join(b, "token").where(
         (F.col("group_a") != F.col("group_b")) & (F.col("key_b") != F.col("centre"))
         & ((F.col("group_b") == F.col("main")) | (F.col("key_a") < F.col("key_b")))
-        & _can_reach(threshold, F.col("n_a"), F.col("alone_a"), F.col("n_b"), F.col("alone_b")))
+        & _can_reach(threshold, F.col("n_a"), F.col("n_b"), most))
     low, high = F.least("key_a", "key_b"), F.greatest("key_a", "key_b")
     return (pairs.groupBy(low.alias("a"), high.alias("b"))
             .agg(F.countDistinct("token").alias("shared"), F.first(F.least("matches_a", "matches_b")).alias("matches"))
