@@ -104,12 +104,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
     indexed = rows.mapInArrow(index, "id long, query boolean, annulus int, distance double, norm2 double, vector binary"
                               ).checkpoint()
     # At most pivots * rings rows.
-    annuli = indexed.groupBy("annulus").agg(F.min("distance"), F.max("distance"), F.max("norm2")).toPandas().to_numpy()
+    stats = indexed.groupBy("annulus").agg(F.min("distance"), F.max("distance"), F.max("norm2"),
+                                           F.count(F.lit(1)).alias("rows")).checkpoint()
+    annuli = stats.drop("rows").toPandas().to_numpy()
+    parts = stats.select("annulus", F.ceil(F.col("rows") / (8 * BLOCK_ROWS)).alias("parts"))
 
     def pack(df: DataFrame) -> DataFrame:
-        salt = F.pmod(F.xxhash64("id"), F.lit(64))  # spreads an annulus that holds much of the table
-        return (df.select("annulus", "id", "vector").repartition("annulus", salt)
-                .sortWithinPartitions("annulus", "distance").mapInArrow(_blocks, BLOCK))
+        # An annulus that holds much of the table is spread over several tasks.
+        return (df.join(F.broadcast(parts), "annulus").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+                .repartition("annulus", "part").sortWithinPartitions("annulus", "distance")
+                .select("annulus", "id", "vector").mapInArrow(_blocks, BLOCK))
 
     blocks = pack(indexed).checkpoint()
     queries = pack(indexed.where("query")).withColumnsRenamed(
