@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How the rank files' vocabularies split a text before merging bytes.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = (r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # One printable character per byte, clear of sentencepiece's own space mark.
 BYTE_CHARS = str.maketrans({i: chr(0x4E00 + i) for i in range(256)})
 #: Pre-tokens remembered per task, and the longest worth remembering.
