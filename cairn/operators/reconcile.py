@@ -136,14 +136,28 @@ def _per_tag(per_entity: DataFrame) -> DataFrame:
         F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("target_rows"))
 
 
-def reconcile_counts(counts: DataFrame) -> DataFrame:
+def load_plan_tags(manifest: DataFrame) -> DataFrame:
+    """Every (recon_type, tag) of the load plan, also where no sheet names an entity."""
+    return _load_plan_rows(manifest).select("recon_type", "tag").distinct()
+
+
+def reconcile_counts(counts: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     """Per (recon_type, tag): MATCHED when both sides staged the same entities with equal counts.
 
     A tag where nothing was staged, or only one side staged, is NOT MATCHED.
+    ``tags`` (recon_type, tag) lists those to report; by default every one that ``counts`` holds.
     Two small aggregations: per entity (side by side), then per tag.
     """
-    return _per_tag(_per_entity(counts)).select(
+    found = _per_tag(_per_entity(counts)).select(
         "recon_type", "tag", "source_rows", "target_rows", _status().alias("status"))
+    if tags is None:
+        return found
+    t, f = tags.alias("t"), found.alias("f")
+    same = F.col("t.recon_type").eqNullSafe(F.col("f.recon_type")) & F.col("t.tag").eqNullSafe(F.col("f.tag"))
+    return t.join(f, same, "left").select(
+        "t.recon_type", "t.tag", F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
+        F.coalesce("status", F.lit("NOT MATCHED")).alias("status"))
 
 
 def reconciliation_long(counts: DataFrame) -> DataFrame:

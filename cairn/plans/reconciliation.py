@@ -16,7 +16,8 @@ def staged_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recon type and tag, whether both sides staged the same counts."""
-    return reconcile.reconcile_counts(staged_row_counts(spark, tables_dir))
+    tags = reconcile.load_plan_tags(Landed(spark, tables_dir).manifest_rows)
+    return reconcile.reconcile_counts(staged_row_counts(spark, tables_dir), tags)
 
 
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, o
     counts = (named.select("recon_type", "side", "tag", "entity")
               .join(counts, ["recon_type", "side", "tag", "entity"], "left")
               .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint")))
-    status = reconcile.reconcile_counts(counts)
+    status = reconcile.reconcile_counts(counts, reconcile.load_plan_tags(t.manifest_rows))
     long = reconcile.reconciliation_long(counts)
     for (tag,) in long.select("tag").distinct().collect():
         write_report(reconcile.reconciliation_wide(long.where(F.col("tag") == tag)),

@@ -31,7 +31,7 @@ t as (select * from counts where side = 'target'),
 b as (select coalesce(s.recon_type, t.recon_type) as recon_type, coalesce(s.tag, t.tag) as tag,
              s.row_count as sc, t.row_count as tc
       from s full outer join t on s.recon_type = t.recon_type and s.tag = t.tag and s.entity = t.entity),
-tags as (select distinct recon_type, tag from counts),
+tags as (select distinct recon_type, tag from lp),
 st as (select tags.recon_type, tags.tag, cast(coalesce(sum(sc), 0) as bigint) as source_rows,
               cast(coalesce(sum(tc), 0) as bigint) as target_rows,
               case when count(sc) > 0 and count(tc) > 0 and bool_and(sc is not null and tc is not null and sc = tc)

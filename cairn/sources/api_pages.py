@@ -19,7 +19,8 @@ _PAGE = StructType([StructField("value", ArrayType(StringType()))])
 def parse_api_pages(pages: DataFrame, item_schema: StructType, page_size: int) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) from ``pages`` (page BIGINT, text STRING).
 
-    rows: the item fields typed by ``item_schema`` plus ``seq``.
+    rows: the item fields typed by ``item_schema`` plus ``seq``: the item's own
+    where it has one, else counted from ``page_size``, the most items of a page.
     rejects: page, position (NULL for a whole page), reason, raw text.
     """
     parsed = pages.select("page", "text", F.from_json("text", _PAGE).alias("_p"))
@@ -37,8 +38,10 @@ def parse_api_pages(pages: DataFrame, item_schema: StructType, page_size: int) -
         "page", "position", F.lit("item is not a JSON object").alias("reason"), "raw")
     unreadable = typed.where(F.col("_item").isNull()).select(
         "page", "position", F.lit("item does not match the schema").alias("reason"), "raw")
-    rows = typed.where(F.col("_item").isNotNull()).select(
-        "_item.*", (F.col("page") * page_size + F.col("position")).alias("seq"))
+    listed = F.col("page") * page_size + F.col("position")
+    own = [F.col(f"_item.`{c}`") for c in item_schema.names if c != "seq"]
+    seq = F.coalesce("_item.seq", listed) if "seq" in item_schema.names else listed
+    rows = typed.where(F.col("_item").isNotNull()).select(*own, seq.alias("seq"))
     return rows, bad_pages.unionByName(not_objects).unionByName(unreadable)
 
 

@@ -12,12 +12,12 @@ _SQL_TYPES = {LongType: "BIGINT", IntegerType: "INTEGER", DoubleType: "DOUBLE PR
 
 
 def column_types(df: DataFrame) -> str:
-    """``createTableColumnTypes`` text: integers, floats, booleans and times typed, the rest text."""
-    parts = []
-    for f in df.schema.fields:
-        sql = next((v for k, v in _SQL_TYPES.items() if isinstance(f.dataType, k)), "VARCHAR(4000)")
-        parts.append(f"{f.name} {sql}")
-    return ", ".join(parts)
+    """``createTableColumnTypes`` text for integers, floats, booleans and times.
+
+    Text columns are left to the database dialect, whose default has no length cap.
+    """
+    return ", ".join(f"{f.name} {sql}" for f in df.schema.fields
+                     for kind, sql in _SQL_TYPES.items() if isinstance(f.dataType, kind))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITIONS = ("recon_type", "side", "tag", "entity")
+# Read with a fixed schema: tags are text, also those that look like numbers.
+_STAGED = "record string, " + ", ".join(f"{c} string" for c in PARTITIONS)
+
+
+def _folder(spark: SparkSession, staging_path: str, values: tuple) -> str:
+    """Partition folder of (recon_type, side, tag, entity), named as Spark's writer names it."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join([staging_path.rstrip("/"), *(escape(c, v) for c, v in zip(PARTITIONS, values))])
 
 
 def stage_tables(tables: dict[str, DataFrame], staging_path: str, recon_type: str, side: str,
@@ -20,23 +28,28 @@ def stage_tables(tables: dict[str, DataFrame], staging_path: str, recon_type: st
 
     Only the partitions of this (recon_type, side, tag, entity) are replaced
     (dynamic partition overwrite); other tags and sides are left alone.
-    Returns the partition folders written, so the same run can purge them.
+    A load also writes one row without a record, so that an entity that has
+    become empty replaces its old rows.  Returns the partition folders
+    written, so the same run can purge them.
     """
     written = []
     for entity, df in tables.items():
-        rows = df.select(F.to_json(F.struct(*df.columns)).alias("record")).select(
+        records = df.select(F.to_json(F.struct(*df.columns)).alias("record"))
+        if not append:
+            records = records.unionByName(df.sparkSession.range(1).select(F.lit(None).cast("string").alias("record")))
+        rows = records.select(
             "record", F.lit(recon_type).alias("recon_type"), F.lit(side).alias("side"),
             F.lit(tag).alias("tag"), F.lit(entity).alias("entity"))
         (rows.write.mode("append" if append else "overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(staging_path))
-        written.append(f"{staging_path.rstrip('/')}/recon_type={recon_type}/side={side}/tag={tag}/entity={entity}")
+        written.append(_folder(df.sparkSession, staging_path, (recon_type, side, tag, entity)))
     return written
 
 
 def scan_staged(spark: SparkSession, staging_path: str, side: str | None = None,
                 tag: str | None = None) -> DataFrame:
     """Staged rows, filtered on partition columns (the filters prune folders)."""
-    df = spark.read.parquet(staging_path)
+    df = spark.read.schema(_STAGED).parquet(staging_path).where(F.col("record").isNotNull())
     if side is not None:
         df = df.where(F.col("side") == side)
     if tag is not None:
@@ -45,9 +58,9 @@ def scan_staged(spark: SparkSession, staging_path: str, side: str | None = None,
 
 
 def staged_counts(spark: SparkSession, staging_path: str) -> DataFrame:
-    """Rows per (recon_type, side, tag, entity) as staged."""
-    return (spark.read.parquet(staging_path).groupBy(*PARTITIONS)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("row_count")))
+    """Rows per (recon_type, side, tag, entity) as staged, 0 for an entity staged empty."""
+    return (spark.read.schema(_STAGED).parquet(staging_path).groupBy(*PARTITIONS)
+            .agg(F.count("record").cast("bigint").alias("row_count")))
 
 
 def purge_written(spark: SparkSession, folders: list[str]) -> None:
@@ -76,5 +89,4 @@ def stage_records(records: DataFrame, staging_path: str) -> list[str]:
         parts = kept.select(*PARTITIONS).distinct().collect()
     finally:
         kept.unpersist()
-    base = staging_path.rstrip("/")
-    return [f"{base}/recon_type={r[0]}/side={r[1]}/tag={r[2]}/entity={r[3]}" for r in parts]
+    return [_folder(records.sparkSession, staging_path, tuple(r)) for r in parts]

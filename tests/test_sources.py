@@ -94,3 +94,23 @@ def test_parquet_manifest_and_titled_csv_report(spark):
     assert header == ["Server Url", "Repo"]
     with pytest.raises(Exception):
         write_report(m.select("server_url", "repo"), out, fmt="csv")
+
+
+def test_staged_tags_stay_text_and_empty_entities_replace_old_rows(spark, tmp_path):
+    rows, stage = spark.range(3), str(tmp_path / "stage")
+    written = stage_tables({"repos": rows}, stage, "git", "source", "wave: 1")
+    stage_tables({"repos": rows}, stage, "git", "source", "01")
+    stage_tables({"repos": rows.limit(0)}, stage, "git", "source", "01")
+    assert {r["tag"]: r["row_count"] for r in staged_counts(spark, stage).collect()} == {"wave: 1": 3, "01": 0}
+    assert scan_staged(spark, stage, tag="01").count() == 0
+    purge_written(spark, written)
+    assert {r["tag"] for r in staged_counts(spark, stage).collect()} == {"01"}
+
+
+def test_a_tag_without_entities_is_not_matched(spark):
+    from cairn.operators.reconcile import load_plan_tags, reconcile_counts
+    names = ["row_id", "sheet", "server_url", "project", "recon_type", "node_point", "tag", *[f"sheet_{i}" for i in range(1, 5)]]
+    plan = spark.createDataFrame([(1, "load_plan", "u", "p", "git", "Source", "t9", None, " ", None, None)],
+                                 ", ".join(f"{n} {'long' if n == 'row_id' else 'string'}" for n in names))
+    counts = spark.createDataFrame([], "recon_type string, side string, tag string, entity string, row_count long")
+    assert [tuple(r) for r in reconcile_counts(counts, load_plan_tags(plan)).collect()] == [("git", "t9", 0, 0, "NOT MATCHED")]
