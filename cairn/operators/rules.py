@@ -20,8 +20,8 @@ from cairn.functions.paths import self_and_ancestors
 from cairn.functions.text import (fill_template, identity_short_name, render_tags, scrub_ascii,
                                   split_tags)
 from cairn.operators.dedupe import first_by
-from cairn.operators.workitems import (current_source_items, field, has_field, reflected_id,
-                                       target_reflected_ids)
+from cairn.operators.workitems import (current_source_items, current_source_values, field, has_field,
+                                       reflected_id, target_reflected_ids)
 
 
 def _java_replacement(text: str) -> str:
@@ -144,15 +144,13 @@ class TreeToTags:
 
 def items_with_tags(items: DataFrame, extra: Column) -> DataFrame:
     """(collection, id, tags): existing tags plus ``extra`` (array or NULL), distinct and sorted."""
-    cur = current_source_items(items)
     existing = split_tags(field("System.Tags"))
     add = F.coalesce(extra, F.array().cast("array<string>"))
-    return cur.select("collection", "id", render_tags(F.concat(existing, add)).alias("tags"))
+    return current_source_values(items, render_tags(F.concat(existing, add)).alias("tags")).drop("project")
 
 
 def field_rows(items: DataFrame, value: Column, name: str = "value") -> DataFrame:
-    cur = current_source_items(items)
-    return cur.select("collection", "id", value.alias(name))
+    return current_source_values(items, value.alias(name)).drop("project")
 
 
 def map_field_to_field(items: DataFrame, rule: FieldToField) -> DataFrame:
@@ -160,19 +158,18 @@ def map_field_to_field(items: DataFrame, rule: FieldToField) -> DataFrame:
 
 
 def map_fields_multi(items: DataFrame, rule: FieldsMulti) -> DataFrame:
-    cur = current_source_items(items)
-    return cur.select("collection", "id", F.explode(rule.rows()).alias("e")).select(
+    return current_source_values(items, rule.rows().alias("rows")).select(
+        "collection", "id", F.explode("rows").alias("e")).select(
         "collection", "id", "e.target_field", "e.value")
 
 
 def map_field_values(items: DataFrame, rule: FieldValues) -> DataFrame:
-    cur = current_source_items(items)
-    return cur.select("collection", "id", field(rule.source).alias("source_value"),
-                      rule.value().alias("value"))
+    return current_source_values(items, field(rule.source).alias("source_value"),
+                                 rule.value().alias("value")).drop("project")
 
 
 def map_conditional(items: DataFrame, rule: Conditional) -> DataFrame:
-    cur = current_source_items(items).where(rule.condition())
+    cur = current_source_values(items, rule.condition().alias("holds")).where("holds")
     sets = F.create_map(*[F.lit(x) for kv in rule.sets.items() for x in kv])
     return cur.select("collection", "id", F.explode(sets).alias("field", "value"))
 
@@ -184,8 +181,8 @@ def skip_field(items: DataFrame, name: str) -> DataFrame:
 
 
 def merge_fields(items: DataFrame, rule: MergeFields) -> DataFrame:
-    cur = current_source_items(items).where(~rule.skip())
-    return cur.select("collection", "id", rule.value().alias("value"))
+    cur = current_source_values(items, rule.skip().alias("skip"), rule.value().alias("value"))
+    return cur.where(~F.col("skip")).select("collection", "id", "value")
 
 
 def map_field_regex(items: DataFrame, rule: FieldRegex) -> DataFrame:
@@ -287,10 +284,11 @@ def missing_nodes(projects: DataFrame, items: DataFrame) -> DataFrame:
     src = first_by(projects.where(F.col("side") == "source"), ["collection", "project"]).select("project")
     tgt = first_by(projects.where(F.col("side") == "target"), ["collection", "project"])
     paired = src.join(tgt.select("project"), "project", "left_semi").distinct()
-    cur = current_source_items(items).join(paired, "project", "left_semi")
+    cur = current_source_values(items, field("System.AreaPath").alias("area"),
+                                field("System.IterationPath").alias("iteration")).join(paired, "project", "left_semi")
     used = cur.select("project", "collection", "id", F.inline(F.array(
-        F.struct(F.lit("Area").alias("kind"), field("System.AreaPath").alias("path")),
-        F.struct(F.lit("Iteration").alias("kind"), field("System.IterationPath").alias("path")))))
+        F.struct(F.lit("Area").alias("kind"), F.col("area").alias("path")),
+        F.struct(F.lit("Iteration").alias("kind"), F.col("iteration").alias("path")))))
     used = used.where(F.col("path").isNotNull())
     needed = used.select("project", "kind", "collection", "id",
                          F.explode(F.array_distinct(self_and_ancestors(F.col("path"), "\\"))).alias("path"))
@@ -319,10 +317,9 @@ def validate_target_types(items: DataFrame, projects: DataFrame, processes: Data
     tgt = first_by(projects.where(F.col("side") == "target"), ["collection", "project"]).select(
         F.col("project").alias("target_project"), F.col("collection").alias("t_collection"),
         "process_type_id")
-    cur = current_source_items(items).join(src.select("collection", "project"),
-                                           ["collection", "project"], "left_semi")
-    types = cur.select("project", field("System.WorkItemType").alias("type")).where(
-        F.col("type").isNotNull()).distinct()
+    cur = current_source_values(items, field("System.WorkItemType").alias("type")).join(
+        src.select("collection", "project"), ["collection", "project"], "left_semi")
+    types = cur.select("project", "type").where(F.col("type").isNotNull()).distinct()
     scoped = types.join(tgt, types["project"] == tgt["target_project"]).drop("project")
     procs = first_by(processes.where(F.col("side") == "target"), ["collection", "type_id"]).select(
         F.col("collection").alias("t_collection"), F.col("type_id").alias("process_type_id"),
@@ -410,10 +407,9 @@ CHANGESET_LINK = "vstfs:///VersionControl/Changeset/"
 def remap_code_refs(items: DataFrame, changeset_offset: int = 0,
                     repo_map: dict[str, str] | None = None) -> DataFrame:
     """Artifact links with changeset numbers moved by an offset and repositories renamed by a map."""
-    cur = current_source_items(items)
-    links = (cur.select("collection", "id", F.explode("relations").alias("r"))
-             .where(F.col("r.rel") == "ArtifactLink")
-             .select("collection", "id", F.col("r.url").alias("url")).distinct())
+    artifacts = F.transform(F.filter("relations", lambda r: r["rel"] == "ArtifactLink"), lambda r: r["url"])
+    links = current_source_values(items, artifacts.alias("urls")).select(
+        "collection", "id", F.explode("urls").alias("url")).distinct()
     url = F.col("url")
     n = F.substring(url, len(CHANGESET_LINK) + 1, 1 << 30)
     cs = F.when(url.startswith(CHANGESET_LINK) & n.rlike(r"^\d+$"),

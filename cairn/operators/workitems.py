@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import html_to_text, identity_name
 from cairn.functions.times import parse_iso_instant
-from cairn.operators.dedupe import current_rows
+from cairn.operators.dedupe import current_rows, first_by
 
 
 def field(name: str) -> Column:
@@ -26,6 +26,18 @@ def current_source_items(items: DataFrame) -> DataFrame:
     return current_rows(items, side="source")
 
 
+def current_source_values(items: DataFrame, *values: Column) -> DataFrame:
+    """(collection, project, id, values) of the current source work items.
+
+    The values are computed before the current row is picked, so that the
+    shuffle carries them and not whole field maps, comments or relations.
+    """
+    narrow = items.where(F.col("side") == "source").select(
+        "side", "collection", "project", "id", F.col("rev").alias("_rev"), F.col("seq").alias("_seq"), *values)
+    return first_by(narrow, ["side", "collection", "id"], [F.col("_rev").desc(), F.col("_seq").asc()]).drop(
+        "side", "_rev", "_seq")
+
+
 def reflected_id(server_url: Column, project: Column, item_id: Column) -> Column:
     """ID a migrated copy carries back to its source: '{server}/{project}/_workitems/edit/{id}'."""
     return F.concat(server_url, F.lit("/"), project, F.lit("/_workitems/edit/"), item_id.cast("string"))
@@ -74,8 +86,7 @@ def latest_comment_struct(comments: Column) -> Column:
 
 def latest_comment(items: DataFrame) -> DataFrame:
     """Newest comment of each current source item, cleaned of HTML, or 'No comments'."""
-    cur = current_source_items(items).select(
-        "collection", "id", latest_comment_struct(F.col("comments")).alias("_c"))
+    cur = current_source_values(items, latest_comment_struct(F.col("comments")).alias("_c"))
     return cur.select("collection", "id",
                       F.when(F.col("_c").isNull(), F.lit("No comments"))
                       .otherwise(html_to_text(F.col("_c.text"))).alias("comment"),
@@ -107,9 +118,8 @@ def type_counts(items: DataFrame) -> DataFrame:
     Current rows are already one per (collection, id), so a plain count is
     the number of distinct items.
     """
-    cur = current_source_items(items)
-    return (cur.groupBy("collection", "project",
-                        F.coalesce(field("System.WorkItemType"), F.lit("N/A")).alias("type"))
+    cur = current_source_values(items, F.coalesce(field("System.WorkItemType"), F.lit("N/A")).alias("type"))
+    return (cur.groupBy("collection", "project", "type")
             .agg(F.count(F.lit(1)).cast("bigint").alias("count")))
 
 
@@ -136,8 +146,7 @@ def select_work_items(items: DataFrame, project: str, include_types: Sequence[st
 def work_item_queue(items: DataFrame, batch: int = 200) -> DataFrame:
     """Each project's items newest changed first (unparsable last, then by id) cut into batches."""
     from cairn.operators.ranking import positions_within
-    cur = current_source_items(items).select(
-        "collection", "project", "id", parse_iso_instant(field("System.ChangedDate")).alias("changed"))
+    cur = current_source_values(items, parse_iso_instant(field("System.ChangedDate")).alias("changed"))
     ranked = positions_within(cur, ["collection", "project"],
                               [F.col("changed").desc_nulls_last(), F.col("id").asc()])
     return ranked.select("collection", "project", "id", "changed", "position",
@@ -161,9 +170,9 @@ def normalize_timestamps(items: DataFrame, fields: Sequence[str] = DATE_FIELDS)
 
 def link_edges(items: DataFrame) -> DataFrame:
     """Work-item links of current source items: (collection, source_id, rel, other_id)."""
-    cur = current_source_items(items)
-    rel = cur.select("collection", "id", F.explode("relations").alias("r")).where(
-        F.col("r.rel").startswith("System.LinkTypes."))
+    links = F.filter("relations", lambda r: r["rel"].startswith("System.LinkTypes."))
+    rel = current_source_values(items, F.transform(links, lambda r: F.struct(r["rel"], r["url"])).alias("links")).select(
+        "collection", "id", F.explode("links").alias("r"))
     other = F.substring_index(F.col("r.url"), "/workItems/", -1).try_cast("bigint")
     return rel.select("collection", F.col("id").alias("source_id"), F.col("r.rel").alias("rel"),
                       other.alias("other_id"))
@@ -171,9 +180,8 @@ def link_edges(items: DataFrame) -> DataFrame:
 
 def attachments(items: DataFrame) -> DataFrame:
     """Attachment relations of current source items, one per (collection, id, url)."""
-    cur = current_source_items(items)
-    a = cur.select("collection", "project", "id", F.explode("relations").alias("r")).where(
-        F.col("r.rel") == "AttachedFile")
+    attached = F.filter("relations", lambda r: r["rel"] == "AttachedFile").alias("attached")
+    a = current_source_values(items, attached).select("collection", "project", "id", F.explode("attached").alias("r"))
     rows = a.select("collection", "project", "id", F.col("r.url").alias("url"),
                     F.col("r.name").alias("name"), F.col("r.size").alias("size"))
     # A deterministic pick (not dropDuplicates) so a retried task chooses the same row.
