@@ -14,9 +14,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.ranking import top_k_within
+
 WORD = re.compile(r"[^\W\d_]+")
 TABLE = 1 << 18  # hashed feature weights
 UNKNOWN = "und"
@@ -190,9 +192,9 @@ def train(texts: list[str], labels: list[str], steps: int = 300, sequences: int
 def fit(docs: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "lang") -> LanguageModel:
     """Train on at most ``per_language`` labelled rows of each language, those with the smallest id hashes."""
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, label_col)
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select(id_col))
+    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, label_col)
+    chosen = top_k_within(labelled, [label_col], [F.xxhash64(id_col), F.col(id_col)], per_language,
+                          salt_cols=[id_col]).select(id_col)
     rows = (docs.select(id_col, text_col, label_col).join(F.broadcast(chosen.distinct()), id_col)
             .where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).orderBy(id_col).collect())
     return train([r[text_col] for r in rows], [r[label_col] for r in rows])
