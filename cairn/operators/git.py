@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cairn.functions.paths import folder_level, git_folders, git_parent, last_segment
 from cairn.functions.text import blank_to_null, strip_final_slash
 from cairn.operators.dedupe import first_by, source_repos
-from cairn.operators.joins import broadcast_if_small
 
 HEADS = "refs/heads/"
 TAGS = "refs/tags/"
@@ -132,8 +131,8 @@ def source_code_report(repos: DataFrame, items: DataFrame, commits: DataFrame) -
     it = first_by(items, ["repo_id", "branch", "path"])
     counts = file_commit_counts(commits)
     p = F.col("path")
-    return (it.join(broadcast_if_small(r, 1_000_000), "repo_id")
-            .join(broadcast_if_small(heads, 1_000_000), ["repo_id", "branch"])
+    return (it.join(r, "repo_id")
+            .join(heads, ["repo_id", "branch"])
             .join(counts, ["repo_id", "path"], "left")
             .select("repo_id", "repo", "branch", "path", last_segment(p).alias("file_name"),
                     classify_git_item(F.col("is_folder"), F.col("git_object_type")).alias("file_type"),
@@ -182,19 +181,58 @@ def mirror_ref_plan(repos: DataFrame, refs: DataFrame) -> DataFrame:
                    ).select(F.col("s.repo_id").alias("source_repo_id"),
                             F.col("t.repo_id").alias("target_repo_id"))
 
-    def side_refs(side, key, oid):
-        r = first_by(refs.where(F.col("side") == side), ["repo_id", "ref"])
-        return r.select(F.col("repo_id").alias(key), "ref", F.col("object_id").alias(oid))
+    return ref_actions(pairs, refs).select(
+        "source_repo_id", "target_repo_id", "ref", "source_object_id", "target_object_id", "action")
 
-    src = pairs.join(side_refs("source", "source_repo_id", "source_object_id"), "source_repo_id")
-    tgt = pairs.join(side_refs("target", "target_repo_id", "target_object_id"), "target_repo_id")
-    both = src.join(tgt, ["source_repo_id", "target_repo_id", "ref"], "full_outer")
+
+def ref_actions(pairs: DataFrame, refs: DataFrame) -> DataFrame:
+    """``pairs`` (source_repo_id, target_repo_id and others) with a row per ref of either repository.
+
+    A push creates refs that only the source has, deletes those that only
+    the target has and updates those that point elsewhere.
+    """
+    listed = first_by(refs, ["side", "repo_id", "ref"]).select("side", "repo_id", "ref", "object_id")
+    ends = pairs.select("*", F.inline(F.array(
+        F.struct(F.lit("source").alias("side"), F.col("source_repo_id").alias("repo_id")),
+        F.struct(F.lit("target").alias("side"), F.col("target_repo_id").alias("repo_id")))))
+    source, target = (F.max(F.when(F.col("side") == side, F.col("object_id"))) for side in ("source", "target"))
+    both = ends.join(listed, ["side", "repo_id"]).groupBy(*pairs.columns, "ref").agg(
+        source.alias("source_object_id"), target.alias("target_object_id"))
     action = (F.when(F.col("target_object_id").isNull(), F.lit("create"))
               .when(F.col("source_object_id").isNull(), F.lit("delete"))
               .when(F.col("source_object_id") != F.col("target_object_id"), F.lit("update"))
               .otherwise(F.lit("unchanged")))
-    return both.select("source_repo_id", "target_repo_id", "ref", "source_object_id",
-                       "target_object_id", action.alias("action"))
+    return both.withColumn("action", action)
+
+
+PAIR_CELLS = ("server_url", "project", "repo", "target_url", "target_project", "target_repo")
+
+
+def manifest_repo_pairs(manifest: DataFrame, repos: DataFrame) -> DataFrame:
+    """Each repo_pairs row with both repositories' ids, or the ``reason`` why it has no mirror plan."""
+    cells = manifest.where(F.col("sheet") == "repo_pairs").select(
+        "row_id", *[blank_to_null(F.col(c)).alias(c) for c in PAIR_CELLS])
+    pairs = cells
+    for side, (url, project, repo) in (("source", PAIR_CELLS[:3]), ("target", PAIR_CELLS[3:])):
+        server = strip_final_slash(F.col("server_url"))
+        known = first_by(repos.where(F.col("side") == side), [server, "project", "repo"]).select(
+            server.alias("_server"), F.col("project").alias("_project"), F.col("repo").alias("_repo"),
+            F.col("repo_id").alias(f"{side}_repo_id"))
+        pairs = pairs.join(known, (strip_final_slash(F.col(url)) == F.col("_server")) & (F.col(project) == F.col("_project"))
+                           & (F.col(repo) == F.col("_repo")), "left").drop("_server", "_project", "_repo")
+    reason = F.lit(None).cast("string")
+    for side in ("target", "source"):
+        reason = F.when(F.col(f"{side}_repo_id").isNull(), F.lit(f"{side} repository not listed")).otherwise(reason)
+    for cell in reversed(PAIR_CELLS):
+        reason = F.when(F.col(cell).isNull(), F.lit(f"missing {cell}")).otherwise(reason)
+    return pairs.withColumn("reason", reason)
+
+
+def manifest_mirror_plan(manifest: DataFrame, repos: DataFrame, refs: DataFrame) -> DataFrame:
+    """Mirror plan of every complete repository pair of the manifest, whatever the target's name."""
+    pairs = manifest_repo_pairs(manifest, repos).where(F.col("reason").isNull())
+    return ref_actions(pairs.select("row_id", "source_repo_id", "target_repo_id"), refs).select(
+        "row_id", "ref", "source_repo_id", "target_repo_id", "source_object_id", "target_object_id", "action")
 
 
 def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> DataFrame:
@@ -217,7 +255,7 @@ def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> Data
             & (m["_project"].isNull()
                | ((r["project"] == m["_project"]) & (m["_repo"].isNull() | (r["repo"] == m["_repo"])))))
     named = F.when(m["_project"].isNotNull() & m["_repo"].isNotNull(), m["_branch"])
-    wanted = (r.join(broadcast_if_small(m, 100_000), cond)
+    wanted = (r.join(m, cond)
               .select("repo_id", "server_url", "project", "repo", named.alias("want")).distinct())
     narrowed = (wanted.groupBy("repo_id", "server_url", "project", "repo")
                 .agg(F.collect_set("want").alias("wants")))
@@ -227,12 +265,6 @@ def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> Data
             .select("server_url", "project", "repo_id", "repo", "branch").distinct())
 
 
-def trimmed_manifest(manifest: DataFrame, sheet: str, cols: list[str]) -> DataFrame:
-    """Rows of one manifest sheet with every cell trimmed and blanks as NULL."""
-    return manifest.where(F.col("sheet") == sheet).select(
-        "row_id", *[blank_to_null(F.col(c)).alias(c) for c in cols])
-
-
 def large_files(repos: DataFrame, items: DataFrame, limit_bytes: int = 100 * 1024 * 1024) -> DataFrame:
     """Blobs above ``limit_bytes`` per branch: files a hosted Git service rejects on push."""
     r = source_repos(repos).select("repo_id", "repo")

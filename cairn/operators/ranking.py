@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.operators.joins import broadcast_if_small
-
 
 def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                      out: str = "position", num_slices: int | None = None,
@@ -52,7 +50,7 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .withColumn("_woffset", F.coalesce(F.sum("_w").over(before), F.lit(0)))
                .drop("_n", "_w"))
-    joined = local.join(broadcast_if_small(offsets, 2_000_000), [*group_cols, "_slice"], "inner")
+    joined = local.join(offsets, [*group_cols, "_slice"], "inner")
     joined = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
     if weight is not None:
         joined = joined.withColumn("running_weight", (F.col("_woffset") + F.col("_wlocal")).cast("bigint"))

@@ -9,10 +9,10 @@ form; the wide report is a pivot with an explicit, sorted column list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.text import strip_final_slash, trim_ws
+from cairn.functions.text import blank_to_null, strip_final_slash, trim_ws
 from cairn.functions.urls import last_url_segment
 from cairn.operators.dedupe import first_by
 
@@ -56,6 +56,21 @@ def load_plan_entities(manifest: DataFrame) -> DataFrame:
     return _unpivot(first_by(rows, same, ["row_id"]))
 
 
+def _named_by(plan: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
+              tfvc: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The landed rows of projects that ``plan`` names, so that others are neither counted nor shuffled."""
+    servers = plan.select("side", "server", "project").distinct()
+    collections = plan.select("side", "collection", "project").distinct()
+
+    def on_server(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("server", strip_final_slash(F.col("server_url"))).join(
+            servers, ["side", "server", "project"], "left_semi")
+
+    repos = on_server(first_by(repos, ["side", "repo_id"]))
+    return (repos, refs.join(repos.select("side", "repo_id"), ["side", "repo_id"], "left_semi"), on_server(items),
+            tfvc.join(collections, ["side", "collection", "project"], "left_semi"))
+
+
 def entity_counts(repos: DataFrame, refs: DataFrame, items: DataFrame,
                   tfvc: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-project entity counts: (by server URL, by collection) long tables.
@@ -99,7 +114,7 @@ def staged_row_counts(manifest: DataFrame, repos: DataFrame, refs: DataFrame, it
     plan = (load_plan_entities(manifest)
             .withColumn("server", strip_final_slash(F.col("server_url")))
             .withColumn("collection", last_url_segment(F.col("server_url"))))
-    by_server, by_coll = entity_counts(repos, refs, items, tfvc)
+    by_server, by_coll = entity_counts(*_named_by(plan, repos, refs, items, tfvc))
     with_server = _attach(plan, by_server, ["side", "server", "project", "entity"], "n1")
     per_row = _attach(with_server, by_coll, ["side", "collection", "project", "entity"], "n2")
     per_row = per_row.withColumn("n", F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0)))
@@ -197,8 +212,8 @@ def staged_records(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items
             .withColumn("collection", last_url_segment(F.col("server_url")))
             .select("row_id", "position", "recon_type", "side", "tag", "entity", "server", "collection",
                     "project"))
-    r = first_by(repos, ["side", "repo_id"]).select(
-        "side", "repo_id", "project", strip_final_slash(F.col("server_url")).alias("server"))
+    repos, refs, items, tfvc = _named_by(plan, repos, refs, items, tfvc)
+    r = repos.select("side", "repo_id", "project", "server")
     rr = refs.select("side", "repo_id", "ref").distinct().join(r, ["side", "repo_id"])
     by_server = (
         r.select("side", "server", "project", F.lit("*").alias("kind"), F.lit("repos").alias("entity"),
@@ -231,3 +246,48 @@ def staged_records(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items
             cond = cond & (F.col(f"p.{k}") == F.col(f"c.{k}"))
         out.append(p.join(c, cond).select("p.recon_type", "p.side", "p.tag", "p.entity", "c.record"))
     return out[0].unionByName(out[1])
+
+
+def project_reconciliation(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
+                           tfvc: DataFrame) -> DataFrame:
+    """Both sides' names and counts per planned entity of each project, with the project's status, for sign-off.
+
+    A side that does not plan an entity has no count; a project matches when
+    all of its entities have equal counts on both sides.
+    """
+    cells = ("server_url", "project", "recon_type", "node_point", "tag")
+    rows = manifest.where(F.col("sheet") == "load_plan").select(
+        *[blank_to_null(F.col(c)).alias(c) for c in cells],
+        F.array_compact(F.array(*[blank_to_null(F.col(c)) for c in SHEETS])).alias("entities")).dropna(subset=list(cells))
+    plan = rows.select("recon_type", "tag", "project", F.lower("node_point").alias("side"),
+                       strip_final_slash(F.col("server_url")).alias("server"),
+                       last_url_segment(F.col("server_url")).alias("collection"), "entities")
+    plan = plan.where(F.col("side").isin("source", "target"))
+    own = ["recon_type", "tag", "project"]
+    source, target = F.col("side") == "source", F.col("side") == "target"
+    names = plan.groupBy(*own).agg(F.min(F.when(source, F.col("collection"))).alias("source_collection"),
+                                   F.min(F.when(target, F.col("collection"))).alias("target_organization"))
+    planned = plan.withColumn("entity", F.explode("entities")).drop("entities")
+    by_server, by_coll = entity_counts(*_named_by(plan, repos, refs, items, tfvc))
+    keys = [*own, "side", "entity"]
+    counted = _attach(planned.select(*keys, "server").distinct(), by_server, ["side", "server", "project", "entity"], "n")
+    counted = counted.select(*keys, "n").unionByName(_attach(
+        planned.select(*keys, "collection").distinct(), by_coll, ["side", "collection", "project", "entity"], "n"
+    ).select(*keys, "n")).withColumn("n", F.coalesce("n", F.lit(0)))
+    entities = counted.groupBy(*own, "entity").agg(F.sum(F.when(source, F.col("n"))).alias("source_count"),
+                                                   F.sum(F.when(target, F.col("n"))).alias("target_count"))
+    same = F.coalesce(F.col("source_count") == F.col("target_count"), F.lit(False))
+    matched = F.bool_and(same).over(Window.partitionBy(*own))
+    status = F.when(matched, F.lit("MATCHED")).otherwise(F.lit("NOT MATCHED"))
+    return entities.withColumn("status", status).join(names, own).select(
+        *own, "entity", "source_collection", "source_count", "target_organization", "target_count", "status",
+        F.lit("").alias("remarks"), F.lit("").alias("verification"))
+
+
+def project_reconciliation_wide(rows: DataFrame) -> DataFrame:
+    """One row per project of :func:`project_reconciliation`, with a count column per entity and side."""
+    entities = sorted(r["entity"] for r in rows.select("entity").distinct().collect())
+    counts = [F.max(F.when(F.col("entity") == e, F.col(f"{side}_count"))).alias(f"{side}_{e}_count")
+              for e in entities for side in ("source", "target")]
+    return rows.groupBy("recon_type", "tag", "project", "source_collection", "target_organization", "status",
+                        "remarks", "verification").agg(*counts)

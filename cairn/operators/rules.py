@@ -514,24 +514,44 @@ class SkipField:
     name: str
 
 
-def apply_field_rules(items: DataFrame, rules: Sequence[object]) -> DataFrame:
-    """Target field map of each current source item after an ordered list of field rules.
+@dataclass(frozen=True)
+class ForTypes:
+    """A rule limited to the named work-item types ('*': every item, even without a type).
+
+    An absent or empty source field writes nothing.
+    """
+    types: tuple[str, ...]
+    rule: object
+
+    def applies(self) -> Column:
+        cond = F.lit(True) if "*" in self.types else F.coalesce(
+            field("System.WorkItemType").isin(list(self.types)), F.lit(False))
+        source = getattr(self.rule, "source", None)
+        return cond & F.coalesce(field(source) != "", F.lit(False)) if source else cond
+
+
+def target_fields(rules: Sequence[object]) -> Column:
+    """The ``fields`` map after an ordered list of field rules.
 
     Rules read source values and write target values; a later write to the
     same field wins, and a rule whose condition fails writes nothing.  One
     expression is built per target field (not one map rewrite per rule), so
     the plan stays small however long the rule list is.  Tag rules add to
-    'System.Tags', rendered sorted and joined with '; '.
+    'System.Tags', rendered sorted and joined with '; '; without any tag the
+    field is left out.
     """
     writes: dict[str, list[tuple[Column, Column]]] = {}
-    skipped: set[str] = set()
     tag_adds: list[Column] = []
-
-    def write(target, cond, value):
-        writes.setdefault(target, []).append((cond, value))
-        skipped.discard(target)
+    none = F.lit(None).cast("string")
 
     for rule in rules:
+        limit = F.lit(True)
+        if isinstance(rule, ForTypes):
+            limit, rule = rule.applies(), rule.rule
+
+        def write(target, cond, value):
+            writes.setdefault(target, []).append((limit & cond, value))
+
         if isinstance(rule, FieldToField):
             write(rule.target, F.lit(True), rule.value())
         elif isinstance(rule, FieldValues):
@@ -541,45 +561,37 @@ def apply_field_rules(items: DataFrame, rules: Sequence[object]) -> DataFrame:
         elif isinstance(rule, MergeFields):
             write(rule.target, ~rule.skip(), rule.value())
         elif isinstance(rule, Conditional):
-            for k, v in rule.sets.items():
-                write(k, rule.condition(), F.lit(v))
+            for name, value in rule.sets.items():
+                write(name, rule.condition(), F.lit(value))
         elif isinstance(rule, FieldsMulti):
-            for s_, t in rule.mappings:
-                write(t, has_field(s_), field(s_))
+            for source, target in rule.mappings:
+                write(target, has_field(source), field(source))
         elif isinstance(rule, SkipField):
-            writes.pop(rule.name, None)
-            skipped.add(rule.name)
+            write(rule.name, F.lit(True), none)
         elif isinstance(rule, FieldToTag):
-            t = rule.tag()
-            tag_adds.append(F.when(t.isNotNull(), F.array(t)))
+            tag = rule.tag()
+            tag_adds.append(F.when(limit & tag.isNotNull(), F.array(tag)))
         elif isinstance(rule, TreeToTags):
-            tag_adds.append(rule.tags())
+            tag_adds.append(F.when(limit, rule.tags()))
         else:
             raise TypeError(f"unsupported rule {rule!r}")
-    keys, values = [], []
+    values: dict[str, Column] = {}
     for target, ws in writes.items():
-        expr = field(target)
+        values[target] = field(target)
         for cond, value in ws:
-            expr = F.when(cond, value).otherwise(expr)
-        keys.append(target)
-        values.append(expr)
+            values[target] = F.when(cond, value).otherwise(values[target])
     if tag_adds:
-        base = split_tags(writes_value(keys, values, "System.Tags"))
+        base = F.array(F.coalesce(values.get("System.Tags", field("System.Tags")), F.lit("")))
         added = F.concat(base, *[F.coalesce(a, F.array().cast("array<string>")) for a in tag_adds])
-        tags = F.array_join(render_tags(added), "; ")
-        if "System.Tags" in keys:
-            values[keys.index("System.Tags")] = tags
-        else:
-            keys.append("System.Tags")
-            values.append(tags)
-    untouched = F.map_filter("fields", lambda k, v: ~k.isin(list(keys) + sorted(skipped)))
-    if keys:
-        written = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))
-        out = F.map_concat(untouched, F.map_filter(written, lambda k, v: v.isNotNull()))
-    else:
-        out = untouched
-    return current_source_items(items).select("collection", "id", out.alias("fields"))
+        tags = F.array_join(render_tags(split_tags(F.array_join(added, ";"))), "; ")
+        values["System.Tags"] = F.when(tags != "", tags)
+    if not values:
+        return F.col("fields")
+    untouched = F.map_filter("fields", lambda k, v: ~k.isin(list(values)))
+    written = F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*values.values()))
+    return F.map_concat(untouched, F.map_filter(written, lambda k, v: v.isNotNull()))
 
 
-def writes_value(keys: list[str], values: list[Column], name: str) -> Column:
-    return values[keys.index(name)] if name in keys else field(name)
+def apply_field_rules(items: DataFrame, rules: Sequence[object]) -> DataFrame:
+    """(collection, id, fields): target fields of each current source item, see :func:`target_fields`."""
+    return current_source_items(items).select("collection", "id", target_fields(rules).alias("fields"))

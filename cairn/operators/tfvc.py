@@ -1,20 +1,18 @@
 """TFVC inventory operators: branch containment, root items, counts, changesets, shelvesets.
 
 Branch containment is a raw text prefix test ('$/P/Main' contains
-'$/P/Main2/x'), which a plain join can only plan as a nested loop.  Here it
-becomes an equi-join: every item is paired with the distinct branch-path
-lengths of its project (a table bounded by projects x path length), cut to
-that length, and joined to the branches on (collection, project, prefix).
+'$/P/Main2/x'), which a plain join can only plan as a nested loop.  Here the
+branch paths of a project are gathered into one array, joined to its items by
+project, and tested inside each item's row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.paths import last_segment, tfvc_project_folder
 from cairn.operators.dedupe import first_by
-from cairn.operators.joins import broadcast_if_small
 from cairn.operators.ranking import top_k_within
 
 
@@ -26,9 +24,8 @@ def branch_roots(items: DataFrame, materialize: bool = True) -> DataFrame:
     """Branch rows (is_branch TRUE) of the source side, one per (collection, path).
 
     Branch roots are few (a handful per project) but feed several joins of
-    one job, so by default they are materialized once with ``checkpoint()``:
-    the item table is scanned for them once, and their size checks before
-    broadcasting read the small materialized copy.
+    one job, so by default they are materialized once with ``checkpoint()``
+    and the item table is scanned for them once.
     """
     b = first_by(source_items(items).where(F.col("is_branch")), ["collection", "path"])
     b = b.select("collection", "project", F.col("path").alias("branch_path"), "branch_name")
@@ -39,54 +36,37 @@ def branch_roots(items: DataFrame, materialize: bool = True) -> DataFrame:
     return b
 
 
-def _prefix_candidates(paths: DataFrame, branches: DataFrame, boundary: bool, how: str) -> DataFrame:
-    """Each path cut to every distinct branch-path length of its project (the equi-join key)."""
-    lengths = branches.select("collection", "project",
-                              F.length("branch_path").alias("_blen")).distinct()
-    cand = paths.join(broadcast_if_small(lengths, 1_000_000), ["collection", "project"], how)
-    fits = F.col("_blen").isNotNull() & (F.length("path") >= F.col("_blen"))
-    if boundary:
-        fits = fits & ((F.length("path") == F.col("_blen"))
-                       | (F.expr("substring(path, _blen + 1, 1)") == "/"))
-    return cand.withColumn("_prefix", F.when(fits, F.expr("substring(path, 1, _blen)")))
+def containing_branches(branches: Column, path: Column, boundary: bool = False) -> Column:
+    """Those of an array of branch paths that are a raw text prefix of ``path``.
 
-
-def contained_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
-    """Pairs (row of ``paths``, branch) where the branch path is a prefix of the item path.
-
-    ``paths`` needs collection, project, path; ``branches`` collection,
-    project, branch_path.  Raw text prefix by default; with ``boundary`` the
-    prefix must end at a '/' or be the whole path.
+    With ``boundary`` the prefix must end at a '/' or be the whole path.
     """
-    cand = _prefix_candidates(paths, branches, boundary, "inner").where(F.col("_prefix").isNotNull())
-    b = broadcast_if_small(branches.select("collection", "project", F.col("branch_path").alias("_prefix")),
-                           1_000_000)
-    return (cand.join(b, ["collection", "project", "_prefix"])
-            .withColumnRenamed("_prefix", "branch_path").drop("_blen"))
+    def contains(branch: Column) -> Column:
+        if boundary:
+            return (path == branch) | path.startswith(F.concat(branch, F.lit("/")))
+        return path.startswith(branch)
+    return F.filter(branches, contains)
 
 
 def place_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
-    """Every row of ``paths`` (one per collection and path) with each containing branch.
+    """Every row of ``paths`` with each containing branch; ``branch_path`` is NULL where there is none.
 
-    One output row per containing branch, or a single row with a NULL
-    ``branch_path`` when no branch contains the path.  Items are read once:
-    containing branches are gathered per item (a handful at most) and
-    exploded back.
+    ``paths`` needs collection, project, path; ``branches`` collection,
+    project, branch_path.  A project's branch paths travel as one array, so
+    each item is placed inside its own row.
     """
-    cols = paths.columns
-    cand = _prefix_candidates(paths, branches, boundary, "left")
-    b = broadcast_if_small(branches.select("collection", "project", F.col("branch_path").alias("_prefix"),
-                                           F.col("branch_path").alias("_bp")), 1_000_000)
-    hits = cand.join(b, ["collection", "project", "_prefix"], "left")
-    return (hits.groupBy(*cols).agg(F.collect_set("_bp").alias("_bps"))
-            .select(*cols, F.explode_outer("_bps").alias("branch_path")))
+    per_project = branches.groupBy("collection", "project").agg(F.collect_set("branch_path").alias("_branches"))
+    joined = paths.join(per_project, ["collection", "project"], "left")
+    return joined.select(*paths.columns, F.explode_outer(
+        containing_branches(F.col("_branches"), F.col("path"), boundary)).alias("branch_path"))
 
 
 def items_by_branch(items: DataFrame) -> DataFrame:
     """Each source item (branch roots included) under every branch whose path contains it."""
     src = source_items(items).select("collection", "project", "path").distinct()
     b = branch_roots(items).select("collection", "project", "branch_path")
-    return contained_in_branches(src, b).select("collection", "project", "branch_path", "path").distinct()
+    return (place_in_branches(src, b).where(F.col("branch_path").isNotNull())
+            .select("collection", "project", "branch_path", "path"))
 
 
 def root_items(items: DataFrame, boundary: bool = False) -> DataFrame:
@@ -121,6 +101,33 @@ def branch_item_counts(items: DataFrame) -> DataFrame:
     return b_rows.unionByName(r_rows)
 
 
+def report_sizes(scope: DataFrame, items: DataFrame, changesets: DataFrame) -> DataFrame:
+    """Rows that each TFVC report holds for every (collection, project) of ``scope``, 0 for an empty one.
+
+    'branches' counts the project root too, 'files' an item once per
+    containing branch or once at the root, 'shelvesets' those of the whole
+    collection.
+    """
+    own = ["collection", "project"]
+    src = source_items(items).join(scope, own, "left_semi").groupBy(*own, "path").agg(
+        F.max(F.coalesce("is_branch", F.lit(False)).cast("long")).alias("branch"))
+    roots = (source_items(items).where("is_branch").join(scope, own, "left_semi")
+             .groupBy(*own).agg(F.collect_set("path").alias("roots")))
+    places = F.greatest(F.size(containing_branches(F.coalesce("roots", F.array().cast("array<string>")), F.col("path"))),
+                        F.lit(1))
+    is_file = F.col("path") != F.concat(F.lit("$/"), F.col("project"))
+    listed = src.join(roots, own, "left").groupBy(*own).agg(
+        (F.sum("branch") + 1).alias("branches"), F.sum(F.when(is_file, places)).alias("files"))
+    sets = (changesets.where(F.col("kind") == "changeset").groupBy(*own)
+            .agg(F.count_distinct("changeset_id").alias("changesets")))
+    shelves = (changesets.where(F.col("kind") == "shelveset").groupBy("collection")
+               .agg(F.count_distinct("shelveset_id").alias("shelvesets")))
+    reports = F.array(*[F.struct(F.lit(r).alias("report"), F.coalesce(r, F.lit(0)).cast("long").alias("report_rows"))
+                        for r in ("branches", "files", "changesets", "shelvesets")])
+    return (scope.join(listed, own, "left").join(sets, own, "left").join(shelves, "collection", "left")
+            .select(*own, F.inline(reports)))
+
+
 def classify_tfvc_item(is_folder, size):
     """'Folder' when flagged, or unflagged with size 0; otherwise 'File'."""
     return F.when(is_folder | (is_folder.isNull() & (size == 0)), F.lit("Folder")).otherwise(F.lit("File"))
@@ -179,7 +186,7 @@ def shelveset_report(changesets: DataFrame, projects: DataFrame) -> DataFrame:
     sid = F.col("shelveset_id")
     owner = F.when(F.instr(sid, ";") > 0, F.expr("substr(shelveset_id, instr(shelveset_id, ';') + 1)")
                    ).otherwise(F.lit(""))
-    return (shelves.join(broadcast_if_small(projs, 1_000_000), "collection")
+    return (shelves.join(projs, "collection")
             .select("collection", "project", "shelveset_id",
                     F.substring_index(sid, ";", 1).alias("name"), owner.alias("owner_id"),
                     "author", "created", F.coalesce("comment", F.lit("No comment")).alias("comment")))

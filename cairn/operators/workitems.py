@@ -27,12 +27,17 @@ def current_source_items(items: DataFrame) -> DataFrame:
 
 
 def current_source_values(items: DataFrame, *values: Column) -> DataFrame:
-    """(collection, project, id, values) of the current source work items.
+    """:func:`current_values` of the source side."""
+    return current_values(items, "source", *values)
+
+
+def current_values(items: DataFrame, side: str, *values: Column) -> DataFrame:
+    """(collection, project, id, values) of the current work items of a side.
 
     The values are computed before the current row is picked, so that the
     shuffle carries them and not whole field maps, comments or relations.
     """
-    narrow = items.where(F.col("side") == "source").select(
+    narrow = items.where(F.col("side") == side).select(
         "side", "collection", "project", "id", F.col("rev").alias("_rev"), F.col("seq").alias("_seq"), *values)
     return first_by(narrow, ["side", "collection", "id"], [F.col("_rev").desc(), F.col("_seq").asc()]).drop(
         "side", "_rev", "_seq")

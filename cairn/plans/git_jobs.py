@@ -137,3 +137,9 @@ def branch_sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mirrored repository and branch, whether the target head is in step."""
     t = Landed(spark, tables_dir)
     return git.branch_sync_status(t.repos, t.git_refs, t.git_commits)
+
+
+def manifest_mirror_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a mirror push does to each ref of the manifest's repository pairs, renamed repositories included."""
+    t = Landed(spark, tables_dir)
+    return git.manifest_mirror_plan(t.manifest_rows, t.repos, t.git_refs)

@@ -23,3 +23,9 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide reconciliation report in long form."""
     return reconcile.reconciliation_long(staged_row_counts(spark, tables_dir))
+
+
+def project_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of both sides per project and entity of the load plan, with a status for sign-off."""
+    t = Landed(spark, tables_dir)
+    return reconcile.project_reconciliation(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)

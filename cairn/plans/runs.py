@@ -10,15 +10,16 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import changelog, git, profile, reconcile, rules, scope, tfvc, workitems
+from cairn.operators import changelog, git, pairs, profile, reconcile, rules, scope, tfvc, workitems
 from cairn.plans.git_jobs import git_scope_rows
 from cairn.sources.changeset_docs import write_change_batches
 from cairn.sources.landed import Landed
-from cairn.sources.reports import write_report
+from cairn.sources.reports import write_once, write_report
 from cairn.sources.staging import purge_written, stage_records, staged_counts
 
 
@@ -47,15 +48,17 @@ def run_git_discovery(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     has_scope = rows.limit(1).count() > 0
     items = t.git_items
     commits = t.git_commits
+    refs = t.git_refs
     if has_scope:
         keys = scope_rows.select("repo_id", "branch").distinct()
         items = items.join(keys, ["repo_id", "branch"], "left_semi")
         commits = commits.join(keys, ["repo_id", "branch"], "left_semi")
+        refs = refs.join(keys.select("repo_id").distinct(), "repo_id", "left_semi")
     source_code = git.source_code_report(t.repos, items, t.git_commits)
     write_report(source_code, f"{out_dir}/source_code", partition_by=["repo_id", "branch"])
     write_report(git.commit_report(t.repos, commits), f"{out_dir}/commits", partition_by=["repo_id"])
-    write_report(git.tag_report(t.git_refs, t.git_commits), f"{out_dir}/tags", partition_by=["repo_id"])
-    write_report(git.commit_tags(t.git_commits, t.git_refs), f"{out_dir}/all_commits",
+    write_report(git.tag_report(refs, commits), f"{out_dir}/tags", partition_by=["repo_id"])
+    write_report(git.commit_tags(commits, refs), f"{out_dir}/all_commits",
                  partition_by=["repo_id"])
     _summary(spark, out_dir, "git_discovery", "Git source code report",
              "Inventory of branches, files, commits and tags before migration", started, tables_dir)
@@ -63,19 +66,28 @@ def run_git_discovery(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def run_tfvc_discovery(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Files per branch (one dataset per project), branch counts, changesets and shelvesets.
+    """Files per branch, branch counts, changesets and shelvesets of the project_scope manifest (or everything).
 
-    All projects are processed in one job; a project whose listings are
-    missing simply has no rows and never stops the others.
+    Each report is one dataset per project.  All projects are processed in
+    one job; a project whose listings are missing simply has no rows and
+    never stops the others.  Scope rows that name no project are reported.
     """
     started = time.time()
     t = Landed(spark, tables_dir)
-    files = tfvc.files_report(t.tfvc_items, t.changes, t.changesets)
-    write_report(files, f"{out_dir}/files", partition_by=["collection", "project"])
-    write_report(tfvc.branch_item_counts(t.tfvc_items), f"{out_dir}/branches", partition_by=["collection"])
-    write_report(tfvc.changeset_report(t.changesets), f"{out_dir}/changesets", partition_by=["collection"])
-    write_report(tfvc.shelveset_report(t.changesets, t.projects), f"{out_dir}/shelvesets",
-                 partition_by=["collection"])
+    named, missed = scope.projects_in_scope(t.manifest_rows, t.projects)
+    write_report(missed, f"{out_dir}/rejected_manifest_rows", fmt="csv")
+    own = ["collection", "project"]
+    items, changesets, projects = t.tfvc_items, t.changesets, t.projects
+    if t.manifest_rows.where(F.col("sheet") == "project_scope").limit(1).count():
+        items = items.join(named, own, "left_semi")
+        projects = projects.join(named, own, "left_semi")
+    changeset_rows = tfvc.changeset_report(changesets).join(
+        projects.select(*own).distinct(), own, "left_semi")
+    files = tfvc.files_report(items, t.changes, changesets)
+    write_report(files, f"{out_dir}/files", partition_by=own)
+    write_report(tfvc.branch_item_counts(items), f"{out_dir}/branches", partition_by=own)
+    write_report(changeset_rows, f"{out_dir}/changesets", partition_by=own)
+    write_report(tfvc.shelveset_report(changesets, projects), f"{out_dir}/shelvesets", partition_by=own)
     _summary(spark, out_dir, "tfvc_discovery", "TFVC files report",
              "Items per branch with their latest changeset", started, tables_dir)
     return files
@@ -100,7 +112,7 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, out_dir: str,
                        purge: bool = True) -> DataFrame:
-    """Stage each load-plan entity, compare staged counts, write the wide report, purge the stage.
+    """Stage each load-plan entity, compare staged counts, write the report per project, purge the stage.
 
     Staging is one distributed job (landed records joined to the load plan)
     and replaces an earlier load of the same (recon_type, side, tag, entity);
@@ -110,15 +122,14 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, o
     records = reconcile.staged_records(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
     written = stage_records(records, staging_dir)
     counts = staged_counts(spark, staging_dir)
-    named = reconcile.staged_row_counts(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
-    counts = (named.select("recon_type", "side", "tag", "entity")
+    named = reconcile.load_plan_entities(t.manifest_rows)
+    counts = (named.select("recon_type", "side", "tag", "entity").distinct()
               .join(counts, ["recon_type", "side", "tag", "entity"], "left")
               .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint")))
     status = reconcile.reconcile_counts(counts, reconcile.load_plan_tags(t.manifest_rows))
-    long = reconcile.reconciliation_long(counts)
-    for (tag,) in long.select("tag").distinct().collect():
-        write_report(reconcile.reconciliation_wide(long.where(F.col("tag") == tag)),
-                     f"{out_dir}/reconciliation/tag={tag}", fmt="csv")
+    per_project = reconcile.project_reconciliation(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
+    write_report(reconcile.project_reconciliation_wide(per_project.checkpoint()), f"{out_dir}/reconciliation", fmt="csv",
+                 partition_by=["tag"])
     status.write.parquet(f"{out_dir}/status")
     result = spark.read.parquet(f"{out_dir}/status")
     if purge:
@@ -130,14 +141,13 @@ def run_tfvc_migration(spark: SparkSession, tables_dir: str, out_dir: str, colle
                        project: str, target_root: str, max_items: int = 1000) -> DataFrame:
     """Plan a project move and write its changeset documents; a rerun sends only unwritten batches.
 
-    The plan is deterministic, so a rerun into the same folder keeps the
-    plan and skipped-delete reports of the first attempt.
+    A plan that an earlier attempt finished is kept; one that it left
+    half-written is ignored and written anew.
     """
     t = Landed(spark, tables_dir)
     plan, skipped = changelog.migration_plan(t.changes, t.tfvc_items, collection, project, target_root)
-    write_report(skipped, f"{out_dir}/skipped_deletes", fmt="csv", mode="ignore")
-    write_report(plan, f"{out_dir}/plan", mode="ignore")
-    plan = spark.read.parquet(f"{out_dir}/plan")
+    write_once(skipped, f"{out_dir}/skipped_deletes", fmt="csv")
+    plan = spark.read.parquet(write_once(plan, f"{out_dir}/plan"))
     content = changelog.encoded_versions(t.changes, collection, plan)
     batches = changelog.assemble_changesets(plan, f"Migrated from {collection}/{project}", max_items,
                                             content=content)
@@ -145,29 +155,44 @@ def run_tfvc_migration(spark: SparkSession, tables_dir: str, out_dir: str, colle
     return plan
 
 
-def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str,
-                            replay: bool = False, max_revisions: int = 0) -> DataFrame:
-    """Checks, node creation list, field values to write and a run log of skipped and failed items."""
+def run_mirror_plan(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Mirror plan of the manifest's repository pairs, and the pairs that have none with the reason."""
     t = Landed(spark, tables_dir)
-    invalid = rules.validate_target_types(t.work_items, t.projects, t.processes)
-    write_report(invalid, f"{out_dir}/invalid_target_types", fmt="csv")
-    write_report(rules.missing_nodes(t.projects, t.work_items), f"{out_dir}/nodes_to_create", fmt="csv")
+    pairs_found = git.manifest_repo_pairs(t.manifest_rows, t.repos)
+    write_report(pairs_found.where(F.col("reason").isNotNull()), f"{out_dir}/rejected_pairs", fmt="csv")
+    write_report(git.manifest_mirror_plan(t.manifest_rows, t.repos, t.git_refs), f"{out_dir}/refs")
+    return spark.read.parquet(f"{out_dir}/refs")
+
+
+def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str, field_rules: Sequence[object] = (),
+                            user_map: DataFrame | None = None, replay: bool = False,
+                            max_revisions: int = 0) -> DataFrame:
+    """Work-item migration of every manifest pair: nodes to create, field values to write and a run log.
+
+    ``field_rules`` is an ordered rule list, each rule limited to item types
+    where it should be; ``user_map`` (source, target) renames people.  Every
+    item of a pair has one outcome: 'skipped' if the target project has its
+    copy, 'failed' if the target process lacks its type or the field that
+    refers back to the source, else 'migrated'.  Only migrated items have
+    field values.
+    """
+    t = Landed(spark, tables_dir)
+    fields = rules.target_fields(field_rules)
+    defined = pairs.target_definitions(t.manifest_rows, t.projects, t.processes)
+    found = (pairs.pair_items(t.manifest_rows, t.work_items)
+             .withColumn("type", F.try_element_at(fields, F.lit("System.WorkItemType")))
+             .join(defined, ["row_id", "type"], "left"))
+    reason = (F.when(F.col("copied"), F.lit("already migrated")).when(F.col("defined").isNull(), F.lit("type missing"))
+              .when(~F.array_contains("defined", rules.REFLECTED_FIELD), F.lit("field missing")))
+    outcome = F.when(F.col("copied"), F.lit("skipped")).when(reason.isNotNull(), F.lit("failed")).otherwise(F.lit("migrated"))
+    found = found.withColumns({"outcome": outcome, "reason": reason}).drop("defined")
+    write_report(found.select("row_id", "collection", "id", "outcome", "reason"), f"{out_dir}/run_log", fmt="csv")
+    todo = found.where(F.col("outcome") == "migrated")
+    write_report(pairs.pair_nodes_to_create(todo, t.projects), f"{out_dir}/nodes_to_create", fmt="csv")
     if replay:
-        write_report(rules.replay_revisions(t.revisions, max_revisions), f"{out_dir}/revisions",
-                     partition_by=["collection"])
-    values = rules.migrate_fields(t.work_items)
-    cur = workitems.current_source_items(t.work_items)
-    skipped = (cur.select("collection", "id", workitems.reflected_id(
-        F.col("server_url"), F.col("project"), F.col("id")).alias("reflected_id"))
-        .join(workitems.target_reflected_ids(t.work_items), "reflected_id", "left_semi")
-        .select("collection", "id", F.lit("skipped").alias("outcome"),
-                F.lit("already migrated").alias("reason")))
-    failed = (cur.select("collection", "id", "project",
-                         workitems.field("System.WorkItemType").alias("type"))
-              .join(invalid.withColumnRenamed("target_project", "project"), ["project", "type"])
-              .select("collection", "id", F.lit("failed").alias("outcome"), "reason"))
-    write_report(skipped.unionByName(failed), f"{out_dir}/run_log", fmt="csv")
-    write_report(values, f"{out_dir}/field_values", partition_by=["collection"])
+        history = t.revisions.join(todo.select("collection", "id").distinct(), ["collection", "id"], "left_semi")
+        write_report(rules.replay_revisions(history, max_revisions), f"{out_dir}/revisions", partition_by=["collection"])
+    write_report(pairs.migrated_fields(todo, field_rules, user_map), f"{out_dir}/field_values", partition_by=["row_id"])
     return spark.read.parquet(f"{out_dir}/field_values")
 
 

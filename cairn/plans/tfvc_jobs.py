@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.operators import profile, tfvc
+from cairn.operators import profile, renames, scope, tfvc
 from cairn.sources.landed import Landed
 
 
@@ -76,3 +76,16 @@ def render_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changeset_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changesets and authors per project and month."""
     return tfvc.changeset_activity(Landed(spark, tables_dir).changesets)
+
+
+def tfvc_scope_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of each TFVC discovery report for the projects that the manifest names."""
+    t = Landed(spark, tables_dir)
+    named, _ = scope.projects_in_scope(t.manifest_rows, t.projects)
+    return tfvc.report_sizes(named, t.tfvc_items, t.changesets)
+
+
+def tfvc_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes under the current path of their file, so that a moved file keeps one history."""
+    t = Landed(spark, tables_dir)
+    return renames.rename_histories(t.changes, t.tfvc_renames)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = (
     "projects", "processes", "manifest_rows", "repos", "git_refs", "git_items",
-    "git_commits", "tfvc_items", "changesets", "changes", "work_items", "revisions",
+    "git_commits", "tfvc_items", "changesets", "changes", "tfvc_renames", "work_items", "revisions",
 )
 
 

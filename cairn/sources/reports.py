@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,3 +25,21 @@ def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.format(fmt).save(path)
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a report unless an earlier attempt finished it; returns the folder that holds it.
+
+    Every attempt writes into a folder of its own under ``path``.  Spark
+    leaves a ``_SUCCESS`` file in a finished one; others are never read.
+    """
+    spark = df.sparkSession
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    store = path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(path_of(path)):
+        for attempt in store.listStatus(path_of(path)):
+            if store.exists(path_of(attempt.getPath(), "_SUCCESS")):
+                return attempt.getPath().toString()
+    target = f"{path}/attempt-{uuid.uuid4().hex}"
+    write_report(df, target, fmt=fmt)
+    return target

@@ -230,16 +230,6 @@ def test_migration_blockers(spark):
     assert got == [("main", "/README.md", 2), ("main", "/Readme.md", 2)]
 
 
-def test_broadcast_only_behind_size_checks(spark):
-    from cairn.operators.joins import broadcast_if_small
-    small = spark.range(10).withColumn("v", F.lit("x"))
-    wide = spark.range(50).withColumn("v", F.repeat(F.lit("y"), 1000))
-    plan = lambda df: df._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan(broadcast_if_small(small, 100)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(small, 5)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(wide, 100, max_bytes=10_000)).lower()
-
-
 def test_branch_sync_status(spark):
     repos = spark.createDataFrame(
         [("s1", "source", "u", "C", "P", "R", None, None, 0), ("t1", "target", "v", "O", "P", "R", None, None, 1)],

@@ -29,6 +29,30 @@ def test_migration_run_resumes(spark, small_dir):
     assert docs.count() == docs.select("batch").distinct().count()
 
 
+def test_migration_run_replaces_a_half_written_plan(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="mig-stop-")
+    os.makedirs(os.path.join(out, "plan", "attempt-stopped", "_temporary"))
+    plan = runs.run_tfvc_migration(spark, small_dir, out, "Legacy", "Legacy ERP", "$/Legacy ERP", 20)
+    assert plan.count() > 0 and os.listdir(os.path.join(out, "changesets"))
+
+
+def test_work_item_run_logs_one_outcome_per_item(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="wi-run-")
+    values = runs.run_work_item_migration(spark, small_dir, out)
+    log = spark.read.option("header", True).csv(os.path.join(out, "run_log")).where("row_id is not null")
+    items = {(int(r["row_id"]), r["collection"], int(r["id"])): r["outcome"] for r in log.collect()}
+    assert log.count() == len(items) and set(items.values()) <= {"migrated", "skipped", "failed"}
+    written = {tuple(r) for r in values.select("row_id", "collection", "id").distinct().collect()}
+    assert written == {item for item, outcome in items.items() if outcome == "migrated"}
+
+
+def test_mirror_run_reports_pairs_without_a_plan(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="mirror-run-")
+    runs.run_mirror_plan(spark, small_dir, out)
+    rejected = spark.read.option("header", True).csv(os.path.join(out, "rejected_pairs"))
+    assert "missing repo" in {r["reason"] for r in rejected.collect()}
+
+
 def test_discovery_runs_write_reports(spark, small_dir):
     out = tempfile.mkdtemp(prefix="disc-run-")
     runs.run_git_discovery(spark, small_dir, os.path.join(out, "git"))
