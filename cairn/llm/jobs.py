@@ -36,7 +36,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
     written = warc.write_crawl(read_landed(spark, tables_dir, "pages"), f"{folder}/crawl").checkpoint()
     archives = warc.normalise(warc.find_revisits(written), f"{folder}/normalised").checkpoint()
-    return warc.read_archives(archives.repartition("archive")).select(
+    return warc.read_archives(archives).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "uri")
 
 

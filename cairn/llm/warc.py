@@ -138,6 +138,15 @@ def normalise_archive(source: str, target: str, revisits: dict[int, int], level:
     return n + 1
 
 
+def spread(archives: DataFrame) -> DataFrame:
+    """Rows dealt by archive over all shuffle partitions.
+
+    The rows are tiny next to the archives they name, so partitions must not
+    be merged by the rows' size; a given number prevents it.
+    """
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "archive")
+
+
 def normalise(written: DataFrame, folder: str) -> DataFrame:
     """Normalise every archive named in ``written`` (archive, n, refers_to) into ``folder``: (archive, records)."""
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
@@ -148,7 +157,7 @@ def normalise(written: DataFrame, folder: str) -> DataFrame:
         revisits = dict(zip(shared["n"].astype(int), shared["refers_to"].astype(int)))
         return pd.DataFrame({"archive": [target], "records": [normalise_archive(key[0], target, revisits)]})
 
-    return written.select("archive", "n", "refers_to").groupBy("archive").applyInPandas(
+    return spread(written.select("archive", "n", "refers_to")).groupBy("archive").applyInPandas(
         run, "archive string, records long")
 
 
@@ -183,5 +192,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     names = ["record_id", "uri", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
-    return archives.select("archive").mapInArrow(run, "record_id long, uri string, record_type string, refers_to long, "
+    return spread(archives.select("archive")).mapInArrow(run, "record_id long, uri string, record_type string, refers_to long, "
                                                       "payload_bytes long, payload_digest string")
