@@ -12,7 +12,7 @@ adverts, comments and the like) are left out wherever they stand.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -29,6 +29,9 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 # Elements that end a run of text; all others are inline.
 BLOCKS = set("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+# Elements whose end tag may be left out: what a new one closes, and the elements beyond which it closes nothing.
+CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select", "datalist")), "tr": (("tr",), ("table",)),
+          **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",)))}
 # Elements, and parts of class names, ids and roles, that never hold article text.
 NOISE_TAGS = set("aside button datalist dialog footer form head input label menu nav object select".split())
 NOISE_NAMES = set(
@@ -72,10 +75,15 @@ def read_blocks(html: str) -> list[Block]:
     """The page's blocks of words in order; scripts, styles, comments and the title are dropped."""
     blocks: list[Block] = []
     stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]  # tag, key, place, noise
+    places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where each tag is open in the stack, 0 for nowhere
     text: list[str] = []
     tags: list[str] = []
     noisy = False
 
+    def close(at: int) -> None:
+        while len(stack) > at:
+            places[stack.pop()[0]].pop()
+
     def end_block() -> None:
         nonlocal tags
         words = " ".join(unescape("".join(text)).split())
@@ -102,19 +110,24 @@ def read_blocks(html: str) -> list[Block]:
         elif tag in ("td", "th"):
             text.append(" ")
         if closing:
-            at = next((i for i in range(len(stack) - 1, max(0, len(stack) - 200), -1) if stack[i][0] == tag), 0)
-            if at:
+            if at := places[tag][-1]:
                 tags.append(stack[at][1])
-                del stack[at:]
+                close(at)
             continue
+        if tag in CLOSES:
+            same, around = CLOSES[tag]
+            at = max(places[t][-1] for t in same)
+            if at > max(places[t][-1] for t in around):
+                close(at)
+        elif tag == "p" and stack[-1][0] == "p":  # a paragraph ends where the next one starts
+            close(len(stack) - 1)
         name, noise = _names(attributes) if attributes else ("", False)
         _, _, place, inside_noise = stack[-1]
         noise = noise and tag not in ("html", "body", "main") or tag in NOISE_TAGS or tag == "header" and not place
-        if tag == "p" and stack[-1][0] == "p":  # a paragraph ends where the next one starts
-            stack.pop()
         key = f"{tag}.{name}" if name else tag
         if tag in ("article", "main") and place != "article" and not noise:
             place = tag
+        places[tag].append(len(stack))
         stack.append((tag, key, place, inside_noise or noise))
         tags.append(key)
     end_block()

@@ -1,6 +1,6 @@
 """Main text of pages that are made up for the test."""
 
-from cairn.llm.page_text import extract_main_text, learn_weights, main_text
+from cairn.llm.page_text import extract_main_text, learn_weights, main_text, read_blocks
 
 STORY = ["A headline & more", "The first paragraph tells what happened in the town last night.", "Short.",
          "one two", "The last paragraph closes the story with a few more words, 3 < 4.", "End."]
@@ -37,6 +37,15 @@ def test_broken_and_empty_pages():
     assert len(main_text("<article>" + "<div>word" * 20000, none).split()) == 20000
 
 
+def test_end_tags_left_out():
+    none = learn_weights(iter([]))
+    story = "<p>The story stands below a long list.</p>"
+    for around in ("<nav><ul>{}</ul></nav>", "<select>{}</select>", "<nav><table>{}</table></nav>", "<nav><dl>{}</dl></nav>", "<nav>{}</nav>"):
+        for item in ("<li>one", "<option>one", "<tr><td>one<td>two", "<dt>one<dd>two", "<span>one"):
+            assert main_text(around.format(item * 300) + story, none) == "The story stands below a long list."
+    assert [b.key for b in read_blocks("<ul><li>a<ul class=x><li>b<li>c</ul>d<li>e</ul>f")] == ["li", "li", "li", "li", "li", ""]
+
+
 def test_table(spark):
     pages = [(1, "u", _page(f"<article>{CONTENT}</article>"), "own"), (2, None, None, "own"), (2, "u", "", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
