@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
+    # A drawing closes itself, or ends at its end tag or where the page's text goes on.
+    r"""|<svg\b(?:(?:[^>"'/]|"[^"<]*"|'[^'<]*'|/(?!>))*+/>|.*?(?:</svg\s*>|(?=<(?:p|div|h[1-6]|[ou]l|li|table|section|article)\b)|\Z))"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?][^>]*>|([^<]+|<)""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -101,7 +103,7 @@ def read_blocks(html: str) -> list[Block]:
             text.append(words)
             continue
         tag = tag.lower()
-        if not tag or tag in VOID:
+        if not tag or tag in VOID or attributes.endswith("/") and (tag == "math" or places["math"][-1]):
             if tag in ("br", "hr"):
                 text.append(" ")
             continue

@@ -46,6 +46,14 @@ def test_end_tags_left_out():
     assert [b.key for b in read_blocks("<ul><li>a<ul class=x><li>b<li>c</ul>d<li>e</ul>f")] == ["li", "li", "li", "li", "li", ""]
 
 
+def test_drawings_and_formulas():
+    none = learn_weights(iter([]))
+    for icon in ('<svg class="i"/>', "<svg><title/><text>no</text></svg>", "<svg class='a>b' />"):
+        assert main_text(f"<p>one {icon} two</p><p>three</p>", none) == "one two\nthree"
+    assert main_text("<p>one <svg><path><p>two</p>", none) == "one\ntwo"
+    assert main_text("<p>if <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></math> then <math/>so</p>", none) == "if x=2 then so"
+
+
 def test_table(spark):
     pages = [(1, "u", _page(f"<article>{CONTENT}</article>"), "own"), (2, None, None, "own"), (2, "u", "", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
