@@ -4,8 +4,8 @@ A page is a sequence of blocks of words with tags between them.  Words score
 positive and tags negative, by how often their element lies inside the
 article on labelled pages; one linear scan finds the contiguous run of blocks
 with the highest score.  Pages that mark their article themselves (an
-``article`` or ``main`` element) are the labelled ones, and there the scan
-stays inside the mark.  Parts that are never article text (menus, forms,
+``article`` or ``main`` element) are the labelled ones; the scan itself pays
+no heed to these marks, which may hold a teaser as well as the story.  Parts that are never article text (menus, forms,
 adverts, comments and the like) are left out wherever they stand.
 """
 
@@ -31,6 +31,9 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 # Elements that end a run of text; all others are inline.
 BLOCKS = set("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+# Elements that divide a page into sections.
+SECTIONS = set("address aside details dialog div fieldset footer header section".split())
+MARKS = {"article", "main"}
 # Elements whose end tag may be left out: what a new one closes, and the elements beyond which it closes nothing.
 CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select", "datalist")), "tr": (("tr",), ("table",)),
           **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",)))}
@@ -51,7 +54,7 @@ class Block(NamedTuple):
 
     text: str
     key: str  # the element that holds them
-    tags: list[str]  # elements opened or closed since the last block
+    tags: list[str]  # elements other than marks opened or closed since the last block
     place: str  # 'article', 'main' or '' by the marks around it
     noise: bool
 
@@ -113,7 +116,8 @@ def read_blocks(html: str) -> list[Block]:
             text.append(" ")
         if closing:
             if at := places[tag][-1]:
-                tags.append(stack[at][1])
+                if tag not in MARKS:
+                    tags.append(stack[at][1])
                 close(at)
             continue
         if tag in CLOSES:
@@ -127,51 +131,67 @@ def read_blocks(html: str) -> list[Block]:
         _, _, place, inside_noise = stack[-1]
         noise = noise and tag not in ("html", "body", "main") or tag in NOISE_TAGS or tag == "header" and not place
         key = f"{tag}.{name}" if name else tag
-        if tag in ("article", "main") and place != "article" and not noise:
+        if tag in MARKS and place != "article" and not noise:
             place = tag
         places[tag].append(len(stack))
         stack.append((tag, key, place, inside_noise or noise))
-        tags.append(key)
+        if tag not in MARKS:
+            tags.append(key)
     end_block()
     return blocks
 
 
 def learn_weights(pages: Iterator[str]) -> tuple[dict[str, float], dict[str, float]]:
-    """Share of words, and of tags, inside the article for each element, from pages that mark their article."""
+    """Share of words, and of tags, inside the article for each element, from pages that mark their article.
+
+    A mark that holds less than half of its page's words is no label: it may be a teaser.
+    """
     seen = {(kind, inside): Counter() for kind in "wt" for inside in (True, False)}
     for html in pages:
-        blocks = read_blocks(html)
+        blocks = [b for b in read_blocks(html) if not b.noise]
+        sizes = [b.text.count(" ") + 1 for b in blocks]
         mark = "article" if any(b.place == "article" for b in blocks) else "main"
-        for b in blocks:
-            inside = b.place == mark and not b.noise
-            seen["w", inside][b.key] += b.text.count(" ") + 1
-            seen["t", inside].update(b.tags)
+        if 2 * sum(n for b, n in zip(blocks, sizes) if b.place == mark) < sum(sizes):
+            continue
+        for b, n in zip(blocks, sizes):
+            seen["w", b.place == mark][b.key] += n
+            seen["t", b.place == mark].update(b.tags)
     return tuple({k: (seen[kind, True][k] + 1) / (seen[kind, True][k] + seen[kind, False][k] + 2)
                   for k in seen[kind, True] | seen[kind, False]} for kind in "wt")
 
 
-def main_text(html: str, weights: tuple[dict[str, float], dict[str, float]], tag_cost: float = 2.0) -> str:
-    """The best run of blocks, one a line.  Elements that no labelled page has count as inside half the time."""
-    blocks = [b for b in read_blocks(html) if not b.noise]
-    mark = next((m for m in ("article", "main") if any(b.place == m for b in blocks)), "")
-    if mark:
-        blocks = [b for b in blocks if b.place == mark]
+def _divided(block: Block) -> bool:
+    """Whether a section begins or ends between the last block and this one."""
+    return any(t.partition(".")[0] in SECTIONS for t in block.tags)
+
+
+def best_run(blocks: list[Block], weights: tuple[dict[str, float], dict[str, float]], tag_cost: float = 2.0
+             ) -> tuple[float, int, int]:
+    """(score, first, end) of the run of blocks with the highest score, with the rest of the sections it begins and ends in."""
     words, tags = weights
     best = score = 0.0
     start = first = last = 0
     for i, b in enumerate(blocks):
-        worth = (b.text.count(" ") + 1) * max(words.get(b.key, 0.5), 0.5 if mark else 0)
-        score -= 0.01 * len(b.tags) if mark else tag_cost * sum(1 - tags.get(t, 0.5) for t in b.tags)
+        score -= tag_cost * sum(1 - tags.get(t, 0.5) for t in b.tags)
         if score <= 0:
             score, start = 0.0, i
-        score += worth
+        score += (b.text.count(" ") + 1) * words.get(b.key, 0.5)
         if score > best:
             best, first, last = score, start, i + 1
-    # Short paragraphs at either end, set like their neighbour, belong to the run.
-    while 0 < last < len(blocks) and set(blocks[last].tags) <= {blocks[last - 1].key}:
+    # Short paragraphs and lists at either end belong to the run, as do short blocks set like their neighbour.
+    while 0 < last < len(blocks) and (not _divided(blocks[last]) or set(blocks[last].tags) <= {blocks[last - 1].key}):
         last += 1
-    while 0 < first < last and set(blocks[first].tags) <= {blocks[first - 1].key}:
+    while 0 < first < last and (not _divided(blocks[first]) or set(blocks[first].tags) <= {blocks[first - 1].key}):
         first -= 1
+    # So does a headline with no more than two blocks (author, date) below it.
+    first = next((i for i in range(first - 1, max(-1, first - 4), -1) if blocks[i].key.partition(".")[0] == "h1"), first)
+    return best, first, last
+
+
+def main_text(html: str, weights: tuple[dict[str, float], dict[str, float]]) -> str:
+    """The best run of blocks, one a line.  Elements that no labelled page has count as inside half the time."""
+    blocks = [b for b in read_blocks(html) if not b.noise]
+    _, first, last = best_run(blocks, weights)
     return "\n".join(b.text for b in blocks[first:last])
 
 

@@ -54,6 +54,20 @@ def test_drawings_and_formulas():
     assert main_text("<p>if <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></math> then <math/>so</p>", none) == "if x=2 then so"
 
 
+def test_story_outside_the_mark():
+    body = CONTENT.removeprefix(HEADLINE)
+    teaser = "<article class='card'><p>Read more here</p></article>"
+    for weights in (learn_weights(iter([_page(f"<article>{CONTENT}</article>")] * 9)), learn_weights(iter([]))):
+        found = main_text(_page(f"{teaser}<div>{CONTENT}</div>"), weights).split("\n")
+        assert found[-len(STORY):] == STORY
+        for between in ("", "<div class='byline'>By A. Writer</div>"):
+            found = main_text(_page(f"<main>{HEADLINE}{between}<article>{body}</article></main>"), weights).split("\n")
+            assert [b for b in found if b != "By A. Writer"] == STORY
+        assert main_text(_page(f"<article>{CONTENT}<ul><li>a<li>b<li>c</ul></article>"), weights).split("\n") == [*STORY, *"abc"]
+    # A page whose mark holds only a teaser teaches nothing.
+    assert learn_weights(iter([_page(f"{teaser}<div>{CONTENT}</div>")])) == ({}, {})
+
+
 def test_table(spark):
     pages = [(1, "u", _page(f"<article>{CONTENT}</article>"), "own"), (2, None, None, "own"), (2, "u", "", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
