@@ -6,7 +6,9 @@ article on labelled pages; one linear scan finds the contiguous run of blocks
 with the highest score.  Pages that mark their article themselves (an
 ``article`` or ``main`` element) are the labelled ones; the scan itself pays
 no heed to these marks, which may hold a teaser as well as the story.  Parts that are never article text (menus, forms,
-adverts, comments and the like) are left out wherever they stand.
+adverts, comments and the like) are left out wherever they stand.  Names alone
+never drop an article, though: what holds one despite its name is scanned
+by itself, and its score counts half.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ MARKS = {"article", "main"}
 CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "option": (("option",), ("select", "datalist")), "tr": (("tr",), ("table",)),
           **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",)))}
 # Elements, and parts of class names, ids and roles, that never hold article text.
-NOISE_TAGS = set("aside button datalist dialog footer form head input label menu nav object select".split())
+NOISE_TAGS = set("aside button datalist dialog footer head input label menu nav object select".split())
 NOISE_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification "
@@ -57,33 +59,40 @@ class Block(NamedTuple):
     tags: list[str]  # elements other than marks opened or closed since the last block
     place: str  # 'article', 'main' or '' by the marks around it
     noise: bool
+    part: tuple[int, int]  # (elements around it whose names speak against article text, number of the innermost)
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """(first class or id, whether the attributes mark a part that is no article text)."""
-    first, noise = "", False
+def _names(attributes: str, article: bool = False) -> tuple[str, bool, bool]:
+    """(first class or id, whether the element is hidden, whether its names speak against article text).
+
+    Later parts of an article's names tell its subject ("category-social"), not what it is.
+    """
+    first, hidden, doubtful = "", False, False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(
                 r"display\s*:\s*none", value):
-            noise = True
+            hidden = True
         elif name in ("class", "id", "role"):
             for word in value.split():
                 first = first or word
                 parts = set(re.split(r"[-_]+", word))
                 hits = parts & NOISE_NAMES
-                noise |= bool(hits) and not parts & NOT_NOISE and not (hits == {"header"} and parts & OWN_HEADER)
-    return first, noise
+                if article:
+                    hits &= {re.split(r"[-_]", word)[0]}
+                doubtful |= bool(hits) and not parts & NOT_NOISE and not (hits == {"header"} and parts & OWN_HEADER)
+    return first, hidden, doubtful
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks of words in order; scripts, styles, comments and the title are dropped."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]  # tag, key, place, noise
+    stack: list[tuple[str, str, str, tuple]] = [("", "", "", (False, (0, 0)))]  # tag, key, place, (noise, part)
+    outer, holds = [0], [True]  # of each part, the part around it and whether it holds an article or a page's headline
     places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where each tag is open in the stack, 0 for nowhere
     text: list[str] = []
     tags: list[str] = []
-    noisy = False
+    standing = stack[0][3]
 
     def close(at: int) -> None:
         while len(stack) > at:
@@ -95,14 +104,14 @@ def read_blocks(html: str) -> list[Block]:
         text.clear()
         if words:
             key = next((s[1] for s in reversed(stack) if s[0] in BLOCKS), "")
-            blocks.append(Block(words, key, tags, stack[-1][2], noisy))
+            blocks.append(Block(words, key, tags, stack[-1][2], *standing))
             tags = []
 
     for _, closing, tag, attributes, words in TOKEN.findall(html):
         if words:
-            if stack[-1][3] != noisy:  # an inline part with another standing is a block of its own
+            if stack[-1][3] != standing:  # an inline part with another standing is a block of its own
                 end_block()
-                noisy = stack[-1][3]
+                standing = stack[-1][3]
             text.append(words)
             continue
         tag = tag.lower()
@@ -127,18 +136,27 @@ def read_blocks(html: str) -> list[Block]:
                 close(at)
         elif tag == "p" and stack[-1][0] == "p":  # a paragraph ends where the next one starts
             close(len(stack) - 1)
-        name, noise = _names(attributes) if attributes else ("", False)
-        _, _, place, inside_noise = stack[-1]
-        noise = noise and tag not in ("html", "body", "main") or tag in NOISE_TAGS or tag == "header" and not place
+        name, hidden, doubtful = _names(attributes, tag == "article") if attributes else ("", False, False)
+        _, _, place, (noise, part) = stack[-1]
+        whole = tag in ("html", "body", "main")
+        noise = noise or hidden and not whole or tag in NOISE_TAGS or tag == "header" and not place
+        if not noise and (doubtful and not whole or tag == "form"):
+            outer.append(part[1])
+            holds.append(False)
+            part = part[0] + 1, len(outer) - 1
+        if not noise and (tag in MARKS or tag == "h1"):
+            at = part[1]
+            while not holds[at]:
+                holds[at], at = True, outer[at]
         key = f"{tag}.{name}" if name else tag
         if tag in MARKS and place != "article" and not noise:
             place = tag
         places[tag].append(len(stack))
-        stack.append((tag, key, place, inside_noise or noise))
+        stack.append((tag, key, place, (noise, part)))
         if tag not in MARKS:
             tags.append(key)
     end_block()
-    return blocks
+    return [b if holds[b.part[1]] else b._replace(noise=True) for b in blocks]
 
 
 def learn_weights(pages: Iterator[str]) -> tuple[dict[str, float], dict[str, float]]:
@@ -190,9 +208,16 @@ def best_run(blocks: list[Block], weights: tuple[dict[str, float], dict[str, flo
 
 def main_text(html: str, weights: tuple[dict[str, float], dict[str, float]]) -> str:
     """The best run of blocks, one a line.  Elements that no labelled page has count as inside half the time."""
-    blocks = [b for b in read_blocks(html) if not b.noise]
-    _, first, last = best_run(blocks, weights)
-    return "\n".join(b.text for b in blocks[first:last])
+    parts: dict[tuple[int, int], list[Block]] = defaultdict(list)
+    for b in read_blocks(html):
+        if not b.noise:
+            parts[b.part].append(b)
+    best, text = 0.0, []
+    for (doubts, _), blocks in parts.items():
+        score, first, last = best_run(blocks, weights)
+        if score * 0.5 ** min(doubts, 50) > best:
+            best, text = score * 0.5 ** min(doubts, 50), blocks[first:last]
+    return "\n".join(b.text for b in text)
 
 
 def extract_main_text(pages: DataFrame, labelled_pages: int = 500, id_col: str = "page_id", url_col: str = "url",

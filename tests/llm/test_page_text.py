@@ -68,6 +68,16 @@ def test_story_outside_the_mark():
     assert learn_weights(iter([_page(f"{teaser}<div>{CONTENT}</div>")])) == ({}, {})
 
 
+def test_names_alone_drop_no_article():
+    weights = learn_weights(iter([_page(f"<article>{CONTENT}</article>")]))
+    readers = "".join(f"<li class='comment'><article class='comment-body'><p>{i} I do not agree with this at all.</p></article>" for i in range(40))
+    for story in ("<article class='post category-social'>{}</article>", "<article class='post tag-search'>{}</article>",
+                  "<div class='layout right-sidebar'><article>{}</article></div>", "<form id='page'><div class='story'>{}</div></form>",
+                  "<div class='layout right-sidebar'><div>{}</div></div>", "<article class='sponsored'>{}</article>",
+                  "<article>{}</article><div id='comments'><ol>" + readers.replace("{", "") + "</ol></div>"):
+        assert main_text(_page(story.format(CONTENT)), weights).split("\n") == STORY
+
+
 def test_table(spark):
     pages = [(1, "u", _page(f"<article>{CONTENT}</article>"), "own"), (2, None, None, "own"), (2, "u", "", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
