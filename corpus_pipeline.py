@@ -27,9 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents linked by a shingle similarity of 0.8 or more, keep the one with the smallest id."""
-    groups = ngram_join.similarity_groups(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """Of documents linked by a shingle similarity of 0.8 or more, keep the one with the smallest id.
+
+    Rows of equal id and text are one document.  Rows without an id are
+    told apart by their texts and give way to linked ones that have an id.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_key"))
+    keyed = docs.withColumn("row", row)
+    groups = ngram_join.similarity_groups(keyed, id_col="row")
+    first = groups.where(F.col("row") == F.col("component_id")).select("row")
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -21,3 +21,14 @@ def test_stages_in_turn(spark, tmp_path):
     redacted = corpus_pipeline.redact_personal_data(spark, table, str(tmp_path))
     assert redacted.columns == table.columns
     assert redacted.where("doc_id = 104").first().text.endswith(" [EMAIL]")
+
+
+def test_repeated_rows_and_rows_without_id(spark, tmp_path):
+    words = "the quick brown fox jumps over a lazy dog and runs home".split()
+    text = lambda seed: " ".join(random.Random(seed).choices(words, k=40))
+    rows = [(1, text(1)), (1, text(1)), (1, text(2)), (2, text(1)), (None, text(3)), (None, text(4)), (None, text(4)), (None, text(1)), (5, text(5))]
+    docs = spark.createDataFrame([(*r, "en", "made up", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted(
+        [(1, text(1)), (1, text(2)), (0, text(3)), (0, text(4)), (5, text(5))])
