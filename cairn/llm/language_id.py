@@ -127,14 +127,22 @@ class LanguageModel:
 
     def label_words(self, texts: list[str]) -> list[np.ndarray]:
         """Posteriors (words by languages) of each text's words."""
+        return [posteriors for posteriors, _ in self.rate_words(texts)]
+
+    def rate_words(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(posteriors, confidence of each word's best label without its neighbours) of each text's words.
+
+        Neighbours of an unknown language agree on some label; a word by itself does not.
+        """
         words = [WORD.findall(t.lower()) for t in texts]
         lengths = np.array([len(w) for w in words])
         flat = [w for ws in words for w in ws]
         if not flat:
-            return [np.zeros((0, len(self.languages)))] * len(texts)
+            return [(np.zeros((0, len(self.languages))), np.zeros(0))] * len(texts)
         full = lengths > 0
-        forward, backward, _ = forward_backward(self.word_scores(flat), lengths[full], self.transitions)
-        return np.split(_unit(forward * backward), np.cumsum(lengths)[:-1])
+        forward, backward, emit = forward_backward(self.word_scores(flat), lengths[full], self.transitions)
+        edges = np.cumsum(lengths)[:-1]
+        return list(zip(np.split(_unit(forward * backward), edges), np.split(1 / emit.sum(axis=1), edges)))
 
 
 def train(texts: list[str], labels: list[str], steps: int = 300, sequences: int = 48, rate: float = 0.3,
@@ -202,10 +210,12 @@ def fit(docs: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_c
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
              keep: Sequence[str] | None = None) -> DataFrame:
-    """(id, lang_pred, score, n_words) per row, from its whole text.
+    """(id, lang_pred, score, n_words, fit) per row, from its whole text.
 
-    ``score`` is the predicted language's share of all word posteriors.  A
-    text that is null or has no letter gets ``und`` with score 0, as does
+    ``score`` is the predicted language's share of all word posteriors.
+    ``fit`` says how well the words, each by itself, fit any of the learned
+    languages: from 0 (all languages alike) to 1 (certain of one).  A
+    text that is null or has no letter gets ``und`` with score and fit 0, as does
     every text under a model without languages.  Repeated rows each get a
     result.  ``keep`` names the columns of ``docs`` to return beside the
     result, the id alone by default; others are ignored.
@@ -213,24 +223,26 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = list(keep or [id_col])
     rows = docs.select(*[F.col(c).alias(f"k{i}") for i, c in enumerate(kept)], F.col(text_col).alias("text"))
-    found = ["lang_pred", "score", "n_words"]
+    found = ["lang_pred", "score", "n_words", "fit"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        chance = 1 / len(known.languages) if len(known.languages) > 1 else 0
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             edges = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
             out = []
             for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(edges)) + 1):
-                for words in known.label_words([texts[i] for i in at]) if known.languages else [()] * len(at):
+                for words, sure in known.rate_words([texts[i] for i in at]) if known.languages else [((), ())] * len(at):
                     share = np.mean(words, axis=0) if len(words) else np.zeros(1)
                     best = int(share.argmax())
-                    out.append((known.languages[best] if len(words) else UNKNOWN, float(min(share[best], 1)), len(words)))
-            columns = zip(*out) if out else ((), (), ())
-            kinds = (pa.string(), pa.float64(), pa.int64())
+                    out.append((known.languages[best] if len(words) else UNKNOWN, float(min(share[best], 1)), len(words),
+                                float((np.mean(sure) - chance) / (1 - chance)) if len(words) else 0.0))
+            columns = zip(*out) if out else ((), (), (), ())
+            kinds = (pa.string(), pa.float64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *map(pa.array, columns, kinds)],
                                              [*batch.schema.names[:len(kept)], *found])
 
     kinds = [f"k{i} {rows.schema[f'k{i}'].dataType.simpleString()}" for i in range(len(kept))]
-    done = rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string, score double, n_words long"]))
+    done = rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string, score double, n_words long, fit double"]))
     return done.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(kept)], *found)

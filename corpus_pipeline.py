@@ -16,14 +16,16 @@ from cairn.llm import jobs, language_id, ngram_join, packing, pii
 from cairn.session import checkpoint_dir
 from cairn.sources.landed import read_landed
 
+#: Texts in scripts that no learned language has fit by about 0.1, texts in learned languages by 0.3 to 0.7.
+LEAST_FIT = 0.2
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any word, or in which no language holds half of the words."""
+    """Drop documents without any word, or whose words fit no learned language; texts may mix languages at will."""
     model = language_id.fit(docs.where(~jobs.held_out_fold(F.col("doc_id"))))
     found = language_id.identify(docs, model, keep=COLUMNS)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select(*COLUMNS)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("fit") >= LEAST_FIT)).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,3 +32,17 @@ def test_repeated_rows_and_rows_without_id(spark, tmp_path):
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted(
         [(1, text(1)), (1, text(2)), (0, text(3)), (0, text(4)), (5, text(5))])
+
+
+def test_texts_that_mix_languages(spark, tmp_path):
+    rng = random.Random(3)
+    vocabulary = {"en": "the house garden walked slowly under these trees with friends".split(),
+                  "de": "das haus garten ging langsam unter diesen bäumen mit freunden".split(),
+                  "es": "la casa jardín caminaba despacio bajo estos árboles con amigos".split()}
+    text = lambda lang, k=30: " ".join(rng.choices(vocabulary[lang], k=k))
+    docs = [(i, text(lang), lang, "made up", 0) for i, lang in enumerate(["en", "de", "es"] * 15)]
+    docs += [(100, " ".join(map(text, vocabulary)), None, "three languages", 0), (101, text("en", 20) + " " + text("de", 20), None, "two", 0),
+             (102, "съешь ещё этих мягких французских булок да выпей чаю " * 5, None, "not learned", 0), (103, "12 34", None, "no letter", 0)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, table, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {*range(45), 100, 101}
