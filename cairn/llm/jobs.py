@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import (language_id, ngram_join, packing, page_text, pii, sharding, tokenizer, vector_dedup,
-                       vector_search, warc)
+from cairn.llm import (filter_audit, language_id, ngram_join, packing, page_text, pii, quality, sharding, tokenizer,
+                       vector_dedup, vector_search, warc, whitening)
+from cairn.llm.vectors import usable
 from cairn.session import checkpoint_dir
 from cairn.sources.landed import read_landed
 
@@ -86,3 +88,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document under links of 0.8 similarity of five-word shingles."""
     return ngram_join.similarity_groups(read_landed(spark, tables_dir, "documents"), threshold=0.8, words=5)
+
+
+def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it is kept, by its own failures and those of its source."""
+    docs = read_landed(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return quality.judge(docs, host_col="source").select(
+        "doc_id", *quality.MEASURES, "base_failed", "kept", "host_rule")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on a grid of 1/64, along the 16 directions in which the distinct ones vary most."""
+    scaled = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = (read_landed(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+            .select("vec_id", scaled.alias("x")))
+    groups, model = whitening.whiten(rows, "x", components=16)
+    n, sums = int(model.moments.weight), F.array(*[F.lit(int(s)).cast("long") for s in model.moments.sums])
+    deviation = F.aggregate(F.zip_with("vector", sums, lambda x, s: x * n - s), F.lit(0).cast("long"),
+                            lambda total, d: total + d * d)
+    measured = groups.select("key", "copies", "whitened", deviation.alias("deviation")).checkpoint()
+    check = whitening.moments(measured, "whitened").covariance
+    error = float(abs(check - np.eye(len(check))).max(initial=0.0))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return (whitening.join_copies(rows, measured, "x")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, order of the five text filters and step: documents kept, removed and lost."""
+    return filter_audit.audit(read_landed(spark, tables_dir, "documents"), read_landed(spark, tables_dir, "labels"))
