@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
     # A drawing closes itself, or ends at its end tag or where the page's text goes on.
-    r"""|<svg\b(?:(?:[^>"'/]|"[^"<]*"|'[^'<]*'|/(?!>))*+/>|.*?(?:</svg\s*>|(?=<(?:p|div|h[1-6]|[ou]l|li|table|section|article)\b)|\Z))"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>|<[!?][^>]*>|([^<]+|<)""", re.S | re.I)
+    r"""|<svg\b(?:(?:[^<>"'/]|"[^"<]*"|'[^'<]*'|/(?!>))*+/>|.*?(?:</svg\s*>|(?=<(?:p|div|h[1-6]|[ou]l|li|table|section|article)\b)|\Z))"""
+    # A tag that nothing closes ends where the next one begins, so that no character is looked at twice.
+    r"""|<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)(?:>|(?=<)|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end a run of text; all others are inline.
@@ -49,6 +50,10 @@ NOISE_NAMES = set(
 # Name parts that turn the meaning round ("has-sidebar") or mark an article's own heading ("entry-header").
 NOT_NOISE = {"has", "no", "with", "without"}
 OWN_HEADER = {"article", "content", "entry", "post", "story"}
+# Words that, beside a word of NOISE_NAMES, still name a piece of layout; any other word names a section's subject.
+LAYOUT = set("area articles bar block body bottom box btn button buttons col column container content cta follow group heading icon icons "
+             "inline inner item items label links list media more news note now panel posts row section slot stories teaser text title "
+             "top unit us wrap wrapper zone".split())
 
 
 class Block(NamedTuple):
@@ -62,10 +67,11 @@ class Block(NamedTuple):
     part: tuple[int, int]  # (elements around it whose names speak against article text, number of the innermost)
 
 
-def _names(attributes: str, article: bool = False) -> tuple[str, bool, bool]:
+def _names(attributes: str, article: bool = False, inside: bool = False) -> tuple[str, bool, bool]:
     """(first class or id, whether the element is hidden, whether its names speak against article text).
 
-    Later parts of an article's names tell its subject ("category-social"), not what it is.
+    Later parts of an article's names tell its subject ("category-social"), not what it is.  So do names
+    ``inside`` an article that hold more than words of layout ("related-work").
     """
     first, hidden, doubtful = "", False, False
     for name, *values in ATTRIBUTE.findall(attributes):
@@ -80,6 +86,8 @@ def _names(attributes: str, article: bool = False) -> tuple[str, bool, bool]:
                 hits = parts & NOISE_NAMES
                 if article:
                     hits &= {re.split(r"[-_]", word)[0]}
+                elif inside and any(len(p) > 2 and not p.isdecimal() for p in parts - NOISE_NAMES - LAYOUT):
+                    continue
                 doubtful |= bool(hits) and not parts & NOT_NOISE and not (hits == {"header"} and parts & OWN_HEADER)
     return first, hidden, doubtful
 
@@ -87,8 +95,9 @@ def _names(attributes: str, article: bool = False) -> tuple[str, bool, bool]:
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks of words in order; scripts, styles, comments and the title are dropped."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, str, tuple]] = [("", "", "", (False, (0, 0)))]  # tag, key, place, (noise, part)
-    outer, holds = [0], [True]  # of each part, the part around it and whether it holds an article or a page's headline
+    stack: list[tuple[str, str, str, tuple, str]] = [("", "", "", (False, (0, 0)), "")]  # tag, key, place, (noise, part), block's key
+    outer, holds = [(0, 0)], [True]  # of each part, the part around it and whether it holds an article or a page's headline
+    headers: dict[int, bool] = {}  # parts that are headers inside a section, and whether they are free of menus
     places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where each tag is open in the stack, 0 for nowhere
     text: list[str] = []
     tags: list[str] = []
@@ -103,8 +112,7 @@ def read_blocks(html: str) -> list[Block]:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            key = next((s[1] for s in reversed(stack) if s[0] in BLOCKS), "")
-            blocks.append(Block(words, key, tags, stack[-1][2], *standing))
+            blocks.append(Block(words, stack[-1][4], tags, stack[-1][2], *standing))
             tags = []
 
     for _, closing, tag, attributes, words in TOKEN.findall(html):
@@ -136,46 +144,66 @@ def read_blocks(html: str) -> list[Block]:
                 close(at)
         elif tag == "p" and stack[-1][0] == "p":  # a paragraph ends where the next one starts
             close(len(stack) - 1)
-        name, hidden, doubtful = _names(attributes, tag == "article") if attributes else ("", False, False)
-        _, _, place, (noise, part) = stack[-1]
+        _, _, place, (noise, part), block_key = stack[-1]
+        name, hidden, doubtful = _names(attributes, tag == "article", bool(place)) if attributes else ("", False, False)
         whole = tag in ("html", "body", "main")
-        noise = noise or hidden and not whole or tag in NOISE_TAGS or tag == "header" and not place
-        if not noise and (doubtful and not whole or tag == "form"):
-            outer.append(part[1])
+        if tag == "nav" and part[1] in headers:
+            headers[part[1]] = False
+        own_header = tag == "header" and not place and stack[-1][0] in SECTIONS
+        noise = (noise or hidden and not whole or tag == "header" and not place and not own_header
+                 or tag in NOISE_TAGS and not (tag == "button" and place and places["p"][-1]))
+        if not noise and (doubtful and not whole or tag == "form" or own_header):
+            outer.append(part)
             holds.append(False)
-            part = part[0] + 1, len(outer) - 1
+            part = part[0] + (doubtful or not own_header), len(outer) - 1
+            if own_header:
+                headers[part[1]] = not doubtful
         if not noise and (tag in MARKS or tag == "h1"):
             at = part[1]
             while not holds[at]:
-                holds[at], at = True, outer[at]
+                holds[at], at = True, outer[at][1]
         key = f"{tag}.{name}" if name else tag
         if tag in MARKS and place != "article" and not noise:
             place = tag
         places[tag].append(len(stack))
-        stack.append((tag, key, place, (noise, part)))
+        stack.append((tag, key, place, (noise, part), key if tag in BLOCKS else block_key))
         if tag not in MARKS:
             tags.append(key)
     end_block()
-    return [b if holds[b.part[1]] else b._replace(noise=True) for b in blocks]
+    out = []
+    for b in blocks:
+        noise, part = b.noise or not holds[b.part[1]] or headers.get(b.part[1]) is False, b.part
+        while headers.get(part[1]) and not noise:  # a headline's own header belongs to the text below it
+            part = outer[part[1]]
+        out.append(b._replace(noise=noise, part=part))
+    return out
 
 
-def learn_weights(pages: Iterator[str]) -> tuple[dict[str, float], dict[str, float]]:
-    """Share of words, and of tags, inside the article for each element, from pages that mark their article.
+def count_elements(html: str) -> Counter:
+    """Words ("w") and tags ("t") of each element inside and outside the article, as (kind, inside, element).
 
-    A mark that holds less than half of its page's words is no label: it may be a teaser.
+    A page whose mark holds less than half of its words has no counts: it may mark a teaser.
     """
-    seen = {(kind, inside): Counter() for kind in "wt" for inside in (True, False)}
-    for html in pages:
-        blocks = [b for b in read_blocks(html) if not b.noise]
-        sizes = [b.text.count(" ") + 1 for b in blocks]
-        mark = "article" if any(b.place == "article" for b in blocks) else "main"
-        if 2 * sum(n for b, n in zip(blocks, sizes) if b.place == mark) < sum(sizes):
-            continue
+    seen: Counter = Counter()
+    blocks = [b for b in read_blocks(html) if not b.noise]
+    sizes = [b.text.count(" ") + 1 for b in blocks]
+    mark = "article" if any(b.place == "article" for b in blocks) else "main"
+    if 2 * sum(n for b, n in zip(blocks, sizes) if b.place == mark) >= sum(sizes):
         for b, n in zip(blocks, sizes):
-            seen["w", b.place == mark][b.key] += n
-            seen["t", b.place == mark].update(b.tags)
-    return tuple({k: (seen[kind, True][k] + 1) / (seen[kind, True][k] + seen[kind, False][k] + 2)
-                  for k in seen[kind, True] | seen[kind, False]} for kind in "wt")
+            seen["w", b.place == mark, b.key] += n
+            seen.update(("t", b.place == mark, t) for t in b.tags)
+    return seen
+
+
+def shares(seen: Counter) -> tuple[dict[str, float], dict[str, float]]:
+    """Share of words, and of tags, inside the article for each element."""
+    return tuple({k: (seen[kind, True, k] + 1) / (seen[kind, True, k] + seen[kind, False, k] + 2)
+                  for k in {key for other, _, key in seen if other == kind}} for kind in "wt")
+
+
+def learn_weights(pages: Iterator[str]) -> tuple[dict[str, float], dict[str, float]]:
+    """``shares`` over pages that mark their article."""
+    return shares(sum(map(count_elements, pages), Counter()))
 
 
 def _divided(block: Block) -> bool:
@@ -224,15 +252,28 @@ def extract_main_text(pages: DataFrame, labelled_pages: int = 500, id_col: str =
                       html_col: str = "html") -> DataFrame:
     """(id, url, text) per row; a null, empty or article-less page gives an empty text.
 
-    The weights are fitted on at most ``labelled_pages`` pages that mark
-    their article (those with the smallest hashes), the text is taken from
-    every whole page.  Repeated rows each get theirs; other columns are
+    The weights are fitted on at most ``labelled_pages`` different pages that
+    mark their article (those with the smallest hashes); their elements are
+    counted in tasks and only the counts are collected.  The text is taken
+    from every whole page.  Repeated rows each get theirs; other columns are
     ignored.
     """
     html = F.col(html_col)
-    labelled = (pages.where(html.rlike("(?i)<(?:article|main)[ >]")).select(html.alias("html"))
-                .orderBy(F.xxhash64("html")).limit(labelled_pages))
-    weights = learn_weights(r.html for r in labelled.collect())
+    labelled = (pages.where(html.rlike("(?i)<(?:article|main)[ >]"))
+                .select(html.alias("html"), F.xxhash64(html).alias("hash")))
+    chosen = [r.hash for r in labelled.groupBy("hash").count().orderBy("hash").limit(labelled_pages).collect()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for h in batch["html"]:
+                if seen := count_elements(h.as_py()):
+                    yield pa.RecordBatch.from_pylist([{"kind": k, "inside": i, "key": key, "n": n}
+                                                      for (k, i, key), n in seen.items()])
+
+    counts = (labelled.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.first("html").alias("html"))
+              .select("html").mapInArrow(count, "kind string, inside boolean, key string, n long")
+              .groupBy("kind", "inside", "key").agg(F.sum("n").alias("n")))
+    weights = shares(Counter({(r.kind, r.inside, r.key): r.n for r in counts.collect()}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,9 @@
 """Main text of pages that are made up for the test."""
 
-from cairn.llm.page_text import extract_main_text, learn_weights, main_text, read_blocks
+import random
+import time
+
+from cairn.llm.page_text import Block, best_run, extract_main_text, learn_weights, main_text, read_blocks
 
 STORY = ["A headline & more", "The first paragraph tells what happened in the town last night.", "Short.",
          "one two", "The last paragraph closes the story with a few more words, 3 < 4.", "End."]
@@ -78,6 +81,41 @@ def test_names_alone_drop_no_article():
         assert main_text(_page(story.format(CONTENT)), weights).split("\n") == STORY
 
 
+def test_sections_of_an_article_stay_whatever_their_names():
+    weights = learn_weights(iter([_page(f"<article>{CONTENT}</article>")]))
+    for extra, text in (("<section id='related-work'><h2>Related work</h2><p>Others did this before.</p></section>",
+                         ["Related work", "Others did this before."]),
+                        ("<div id='search-algorithms'><p>Binary search is quick.</p></div>", ["Binary search is quick."]),
+                        ("<p>Press the <button>Start</button> key.</p>", ["Press the Start key."]),
+                        ("<div class='related-articles'><p>Read this too</p></div><button>Like</button>", [])):
+        assert main_text(_page(f"<article>{CONTENT}{extra}</article>"), weights).split("\n") == [*STORY, *text]
+    body = CONTENT.removeprefix(HEADLINE)
+    assert main_text(_page(f"<div><header>{HEADLINE}</header>{body}</div>"), weights).split("\n") == STORY
+    site = f"<div><header><h1>The Daily Page</h1>{MENU}</header><div>{CONTENT}</div></div>"
+    assert main_text(_page(site), weights).split("\n") == STORY
+
+
+def test_unclosed_tags_take_linear_time():
+    none = learn_weights(iter([]))
+    start = time.process_time()
+    for part in ('<a href="x" ', "<svg ", "<svg <p ", "<!x", '<a x=">" ', "<header>", "<a '\"", "<script"):
+        main_text(part * (1_500_000 // len(part)), none)
+    main_text("<b>" * 100_000 + "</p>x" * 100_000, none)
+    assert time.process_time() - start < 60  # hours, were it quadratic
+
+
+def test_best_run_against_all_runs():
+    rng = random.Random(3)
+    for _ in range(200):
+        weights = {k: rng.random() for k in "abc"}, {k: rng.random() for k in "xyz"}
+        blocks = [Block("w " * rng.randrange(4) + "w", rng.choice("abcd"), rng.choices("xyzu", k=rng.randrange(5)), "", False, (0, 0))
+                  for _ in range(rng.randrange(1, 12))]
+        gain = [(b.text.count(" ") + 1) * weights[0].get(b.key, 0.5) for b in blocks]
+        cost = [2 * sum(1 - weights[1].get(t, 0.5) for t in b.tags) for b in blocks]
+        best = max(sum(gain[i:j]) - sum(cost[i + 1:j]) for i in range(len(blocks)) for j in range(i + 1, len(blocks) + 1))
+        assert abs(best_run(blocks, weights)[0] - best) < 1e-9
+
+
 def test_table(spark):
     pages = [(1, "u", _page(f"<article>{CONTENT}</article>"), "own"), (2, None, None, "own"), (2, "u", "", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
