@@ -26,6 +26,11 @@ UNKNOWN = "und"
 BATCH_CHARS, MEMORY = 4_000_000, 1_000_000
 
 
+def find_words(text: str) -> list[str]:
+    """Words in lower case; number signs such as a superscript alone make none."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(feature numbers, first feature of each word): bigrams, trigrams, four-letter affixes, the word itself."""
     codes = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -134,7 +139,7 @@ class LanguageModel:
 
         Neighbours of an unknown language agree on some label; a word by itself does not.
         """
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [find_words(t) for t in texts]
         lengths = np.array([len(w) for w in words])
         flat = [w for ws in words for w in ws]
         if not flat:
@@ -154,7 +159,7 @@ def train(texts: list[str], labels: list[str], steps: int = 300, sequences: int
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    by_language = [[w for t, lang in zip(texts, labels) if lang == known and len(w := WORD.findall(t.lower())) >= 3]
+    by_language = [[w for t, lang in zip(texts, labels) if lang == known and len(w := find_words(t)) >= 3]
                    for known in languages]
     usable = [i for i, ws in enumerate(by_language) if ws]
     k = len(languages)
@@ -199,13 +204,19 @@ def train(texts: list[str], labels: list[str], steps: int = 300, sequences: int
 
 def fit(docs: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "lang") -> LanguageModel:
-    """Train on at most ``per_language`` labelled rows of each language, those with the smallest id hashes."""
-    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, label_col)
-    chosen = top_k_within(labelled, [label_col], [F.xxhash64(id_col), F.col(id_col)], per_language,
-                          salt_cols=[id_col]).select(id_col)
-    rows = (docs.select(id_col, text_col, label_col).join(F.broadcast(chosen.distinct()), id_col)
-            .where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).orderBy(id_col).collect())
-    return train([r[text_col] for r in rows], [r[label_col] for r in rows])
+    """Train on at most ``per_language`` labelled rows of each language, those with the smallest hashes.
+
+    Rows are picked by the hash of id and text, and of equal rows one is
+    picked, so repeated ids or texts cannot enlarge the sample.
+    """
+    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(label_col).alias("label"), F.xxhash64(F.col(id_col).cast("string"), text_col).alias("hash"), F.col(text_col).alias("text"))
+    # Each hash range of a language ranks its own rows first, so that no task meets a whole language.
+    chosen = top_k_within(labelled.select("label", "hash").distinct(), ["label"], [F.col("hash")], per_language,
+                          salt_cols=["hash"]).select("label", "hash")
+    rows = (labelled.join(F.broadcast(chosen), ["label", "hash"])  # at most per_language rows a language
+            .groupBy("label", "hash").agg(F.first("text").alias("text")).orderBy("label", "hash").collect())
+    return train([r.text for r in rows], [r.label for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",

@@ -6,7 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from cairn.llm import jobs
+from cairn.llm import jobs, language_id
 from cairn.llm.language_id import LanguageModel, fit, forward_backward, identify
 
 
@@ -44,7 +44,7 @@ def test_held_out_accuracy_and_switching_texts(spark):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None, "en", 1.0), (2, "12 34 _", None, 1.0), (None, "the house", "en", 1.0), (2, "a" * 50000, "en", 1.0),
+    docs = spark.createDataFrame([(1, None, "en", 1.0), (2, "12 34 _ ½ ²", None, 1.0), (None, "the house", "en", 1.0), (2, "a" * 50000, "en", 1.0),
                                   (3, "the house and the garden", "en", 1.0)], "doc_id long, text string, lang string, score double")
     rows = identify(docs, fit(docs)).collect()
     assert sorted((r.doc_id or 0, r.lang_pred) for r in rows) == [(0, "en"), (1, "und"), (2, "en"), (2, "und"), (3, "en")]
@@ -52,3 +52,11 @@ def test_odd_rows(spark):
     assert identify(docs.limit(0), fit(docs.limit(0))).count() == 0
     empty = identify(docs, LanguageModel([], np.zeros((1 << 18, 0)), np.zeros((0, 0)))).collect()
     assert {r.lang_pred for r in empty} == {"und"}
+
+
+def test_repeated_ids_and_rows_do_not_enlarge_the_sample(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(language_id, "train", lambda texts, labels: taken.extend(zip(labels, texts)))
+    rows = [(1, f"text {i}", "en") for i in range(300)] + [(1, "copy", "en")] * 300 + [(None, "le texte", "fr")] * 9
+    fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=20)
+    assert len(taken) == 21 and len(set(taken)) == 21
