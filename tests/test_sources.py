@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cairn.sources.api_pages import parse_api_pages
 from cairn.sources.changeset_docs import write_change_batches
 from cairn.sources.manifest import scan_manifest
-from cairn.sources.snapshot_files import read_snapshot_files
+from cairn.sources.snapshot_files import list_files, read_snapshot_files
 from cairn.sources.staging import purge_written, scan_staged, stage_tables, staged_counts
 
 
@@ -39,15 +39,18 @@ def test_api_pages_rows_and_rejects(spark):
     assert sorted((r["page"], r["position"]) for r in rejects.collect()) == [(1, 1), (2, None), (3, None)]
 
 
-def test_snapshot_folder(spark):
-    root = tempfile.mkdtemp(prefix="wc-")
-    os.makedirs(os.path.join(root, "a", "b"))
-    with open(os.path.join(root, "a", "b", "x.txt"), "wb") as fh:
-        fh.write(b"hello")
-    with open(os.path.join(root, "y.bin"), "wb") as fh:
-        fh.write(b"\x00\x01")
-    got = {r[0]: bytes(r[1]) for r in read_snapshot_files(spark, root).select("relative_path", "content").collect()}
-    assert got == {"a/b/x.txt": b"hello", "y.bin": b"\x00\x01"}
+def test_snapshot_folder(spark, tmp_path):
+    files = {"a/b/x.txt": b"hello\r\n", "y.bin": b"\x00\x01\xff", "empty": b"", ".hidden/_part": b"h", "_SUCCESS": b"",
+             "sp ace/50% #1=é.txt": b"n", "z.gz": b"not packed", "back\\slash": b"b", **{f"deep/{i}/{i}/f": b"%d" % i for i in range(40)}}
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "no files").mkdir()
+    got = {r[0]: (bytes(r[1]), r[2]) for r in read_snapshot_files(spark, f"{tmp_path}/").collect()}
+    assert got == {name: (data, len(data)) for name, data in files.items()}
+    # A task that may list few entries hands its folders on.
+    listed = {r[0]: r[1] for r in list_files(spark, str(tmp_path), entries_per_task=5).collect()}
+    assert listed == {name: len(data) for name, data in files.items()}
 
 
 def test_staging_tags_are_exact_and_reloads_replace(spark):
