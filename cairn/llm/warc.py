@@ -28,11 +28,12 @@ from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.sources.files import open_folder
+
 #: Uncompressed bytes after which a task starts its next archive.
 ARCHIVE_BYTES = 256 * 2**20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -42,7 +43,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 @contextmanager
 def _new_file(path: str) -> Iterator:
     """A file that appears under its name when the block ends well."""
-    store, at = fs.FileSystem.from_uri(path)
+    store, at = open_folder(path)
     part = f"{at}.{uuid.uuid4().hex}"
     with store.open_output_stream(part, compression=None) as out:
         yield out
@@ -75,7 +76,8 @@ def write_crawl(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     records of an archive from 0.  A null payload is empty, a null address
     becomes ``urn:page:<id>``.
     """
-    fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
+    store, at = open_folder(folder)
+    store.create_dir(at)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def normalise_archive(source: str, target: str, revisits: dict[int, int], level:
 
     ``revisits`` maps record numbers to the page id that holds the same payload.
     """
-    store, at = fs.FileSystem.from_uri(source)
+    store, at = open_folder(source)
     offset, n = 0, -1
     with store.open_input_stream(at, compression=None) as packed, _new_file(target) as out, \
             _new_file(target + ".index.jsonl") as index:
@@ -149,7 +151,8 @@ def spread(archives: DataFrame) -> DataFrame:
 
 def normalise(written: DataFrame, folder: str) -> DataFrame:
     """Normalise every archive named in ``written`` (archive, n, refers_to) into ``folder``: (archive, records)."""
-    fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
+    store, at = open_folder(folder)
+    store.create_dir(at)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         target = f"{folder}/{key[0].rsplit('/', 1)[1]}"
@@ -171,7 +174,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for b in batches for p in b["archive"].to_pylist()):
-            store, at = fs.FileSystem.from_uri(path)
+            store, at = open_folder(path)
             out = []
             with store.open_input_stream(f"{at}.index.jsonl") as lines, store.open_input_file(at) as file:
                 for entry in map(json.loads, io.TextIOWrapper(lines, "utf-8")):
