@@ -16,7 +16,8 @@ RUNS = {
     "reconciliation": lambda s, a: runs.run_reconciliation(s, a.tables, a.staging or f"{a.out}/staging", a.out),
     "tfvc-migration": lambda s, a: runs.run_tfvc_migration(s, a.tables, a.out, a.collection, a.project,
                                                            a.target_root or f"$/{a.project}", a.batch_size),
-    "work-item-migration": lambda s, a: runs.run_work_item_migration(s, a.tables, a.out, a.replay),
+    "tfvc-history-migration": lambda s, a: runs.run_tfvc_history_migration(s, a.tables, a.out),
+    "work-item-migration": lambda s, a: runs.run_work_item_migration(s, a.tables, a.out, replay=a.replay),
 }
 
 

@@ -8,12 +8,13 @@ deletes checked against the target's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.encoding import is_binary, upload_payload
 from cairn.functions.paths import proper_ancestors, relative_to, under_root
 from cairn.operators.dedupe import first_by
+from cairn.operators.ranking import cut_by_size
 
 
 def newest_first():
@@ -182,7 +183,7 @@ def versioned_changes(changes: DataFrame) -> DataFrame:
 
 
 def encoded_versions(changes: DataFrame, collection: str, wanted: DataFrame) -> DataFrame:
-    """Upload form of the (path, version) pairs in ``wanted``, one row each, with its byte size.
+    """Upload form of the (path, version) pairs in ``wanted``, one row each, with its size as JSON.
 
     Only versions named by ``wanted`` are read past the semi-join, so bytes
     of superseded versions never reach a shuffle; ``_bytes`` is computed
@@ -192,9 +193,14 @@ def encoded_versions(changes: DataFrame, collection: str, wanted: DataFrame) ->
     files = (changes.where((F.col("collection") == collection) & F.col("content").isNotNull())
              .select("path", F.col("changeset_id").alias("version"), "seq", "content")
              .join(wanted.select("path", "version").distinct(), ["path", "version"], "left_semi"))
-    return first_by(files, ["path", "version"]).select(
-        "path", "version", content_type.alias("content_type"), enc.alias("encoding"),
-        payload.alias("payload"), F.length(payload).cast("bigint").alias("_bytes"))
+    encoded = first_by(files, ["path", "version"]).select(
+        "path", "version", content_type.alias("content_type"), enc.alias("encoding"), payload.alias("payload"))
+    return encoded.withColumn("_bytes", json_bytes("content_type", "encoding", "payload"))
+
+
+def json_bytes(*columns: str) -> Column:
+    """UTF-8 bytes of the columns as a JSON object."""
+    return F.octet_length(F.to_json(F.struct(*columns))).cast("bigint")
 
 
 def attach_content(plan: DataFrame, changes: DataFrame, collection: str) -> DataFrame:
@@ -202,49 +208,27 @@ def attach_content(plan: DataFrame, changes: DataFrame, collection: str) -> Data
     return plan.join(encoded_versions(changes, collection, plan).drop("_bytes"), ["path", "version"], "left")
 
 
-def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000,
-                        max_bytes: int | None = None, content: DataFrame | None = None) -> DataFrame:
-    """Planned changes grouped into changeset documents of bounded size.
+def assemble_changesets(plan: DataFrame, comment: str, max_items: int = 1000, max_bytes: int = 32 * 2**20,
+                        content: DataFrame | None = None) -> DataFrame:
+    """Planned changes dealt into changeset documents of bounded size, one row per change.
 
-    Changes are numbered by target path across the whole plan (a distributed
-    ranking, no single task sees the plan) and cut into batches of at most
-    ``max_items`` changes; with ``max_bytes`` a batch also closes once the
-    running payload size crosses a multiple of ``max_bytes`` (a batch then
-    holds at most ``max_bytes`` plus its last file).  Each batch becomes one
-    document ``{changes: [...], comment}`` sorted by path.
-
-    With ``content`` (from ``encoded_versions``) the numbering runs on the
-    narrow plan plus payload sizes, and the bytes are joined once, at the
-    end; otherwise payload columns already on ``plan`` are carried along.
+    Changes are ordered by target path across the whole plan.  ``batch``
+    numbers the documents and ``item`` the changes within one.  A document
+    has at most ``max_items`` changes and, written as JSON, at most
+    ``max_bytes`` bytes, unless a single change is larger.  The sizes are cut
+    on keys; with ``content`` (from ``encoded_versions``) the bytes are
+    joined once, at the end.
     """
-    from cairn.operators.ranking import positions_within
-    keys = ["target_path", "change"] + [c for c in ("path", "version") if c in plan.columns]
-    weight = None
+    own = ["target_path", "change"] + [c for c in ("version",) if c in plan.columns]
+    sent = [c for c in ("content_type", "encoding", "payload") if c in (content or plan).columns]
+    sized = plan.withColumn("_bytes", json_bytes(*sent) if sent and content is None else F.lit(0))
     if content is not None:
-        narrow = plan.select(*keys)
-        if max_bytes is not None:
-            narrow = (narrow.join(content.select("path", "version", "_bytes"), ["path", "version"], "left")
-                      .withColumn("_bytes", F.coalesce("_bytes", F.lit(0))))
-            weight = "_bytes"
-    else:
-        narrow = plan
-        if max_bytes is not None and "payload" in plan.columns:
-            narrow = plan.withColumn("_bytes", F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"))
-            weight = "_bytes"
-    numbered = positions_within(narrow.withColumn("_all", F.lit(0)), ["_all"],
-                                [F.col("target_path").asc(), F.col("change").asc()], weight=weight)
-    batch = F.floor((F.col("position") - 1) / max_items).cast("bigint")
-    if weight is not None:
-        # Both bucket numbers only grow along the order, so their sum names each batch uniquely.
-        by_bytes = F.floor((F.col("running_weight") - F.col("_bytes")) / max_bytes).cast("bigint")
-        batch = batch + by_bytes
-    batched = numbered.withColumn("batch", batch.cast("bigint"))
+        sized = plan.select("path", *own).join(content.select("path", "version", "_bytes"), ["path", "version"], "left")
+    # Both objects become one; a comma and a line end follow.
+    sized = sized.withColumn("_bytes", json_bytes(*own) + F.coalesce("_bytes", F.lit(0)) + 2)
+    # What opens and closes a document: its number, the comment and the brackets, with every character escaped.
+    frame = 100 + 6 * len(comment.encode())
+    dealt = cut_by_size(sized, [F.col("target_path"), F.col("change")], "_bytes", max_items, max_bytes - frame).drop("_bytes")
     if content is not None:
-        batched = batched.join(content.drop("_bytes"), ["path", "version"], "left")
-    item_fields = [c for c in ("target_path", "change", "version", "content_type", "encoding", "payload")
-                   if c in batched.columns]
-    entry = F.struct(*[F.col(c) for c in item_fields])
-    return (batched.groupBy("batch")
-            .agg(F.sort_array(F.collect_list(entry)).alias("changes"))
-            .select("batch", F.size("changes").cast("bigint").alias("n_changes"), "changes",
-                    F.lit(f"{comment}").alias("comment")))
+        dealt = dealt.join(content.drop("_bytes"), ["path", "version"], "left")
+    return dealt.select("batch", "item", *own, *sent, F.lit(comment).alias("comment"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,3 +71,38 @@ def top_k_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colum
     ranked = stage1.withColumn(
         out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)).cast("bigint"))
     return ranked.where(F.col(out) <= k)
+
+
+def cut_by_size(df: DataFrame, order: Sequence[Column], size_col: str, max_items: int, max_size: int,
+                runs_per_cell: int = 64) -> DataFrame:
+    """``df`` cut along a total ``order`` into runs of bounded length and size.
+
+    ``batch`` numbers the runs from 0 and ``item`` the rows of a run from 1.
+    A run takes rows until the next one would pass ``max_items`` rows or
+    ``max_size`` in total; a larger row is a run of its own.  The order is
+    first divided into cells of about ``runs_per_cell`` runs, which tasks cut
+    one by one; a run also ends where its cell does.
+    """
+    placed = positions_within(df.withColumn("_all", F.lit(0)), ["_all"], order, weight=size_col).drop("_all")
+    # Both terms only grow along the order, so their sum numbers the cells.
+    cell = (F.floor((F.col("position") - 1) / (runs_per_cell * max_items))
+            + F.floor((F.col("running_weight") - F.col(size_col)) / (runs_per_cell * max(max_size, 1))))
+    placed = placed.withColumn("_cell", cell).drop("running_weight")
+
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("position", ignore_index=True)
+        runs, items, run, count, total = [], [], -1, 0, 0
+        for size in rows[size_col]:
+            if run < 0 or count == max_items or total + size > max_size:
+                run, count, total = run + 1, 0, 0
+            count, total = count + 1, total + size
+            runs.append(run)
+            items.append(count)
+        return pd.DataFrame({"position": rows["position"], "_cell": rows["_cell"], "_run": runs, "item": items})
+
+    runs = (placed.select("position", "_cell", size_col).groupBy("_cell")
+            .applyInPandas(cut, "position long, _cell long, _run long, item long"))
+    cells = runs.groupBy("_cell").agg((F.max("_run") + 1).alias("_n"))  # one row for every few thousand rows of df
+    before = cells.select("_cell", (F.sum("_n").over(Window.orderBy("_cell")) - F.col("_n")).alias("_before"))
+    numbers = runs.join(before, "_cell").select("position", (F.col("_before") + F.col("_run")).alias("batch"), "item")
+    return placed.drop("_cell").join(numbers, "position").drop("position")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import changelog
+from cairn.operators import changelog, history
 from cairn.sources.landed import Landed
 
 
@@ -83,7 +83,7 @@ def tfvc_migration(spark: SparkSession, tables_dir: str, collection: str = "Lega
 def assemble_changesets(spark: SparkSession, tables_dir: str, collection: str = "Legacy",
                         project: str = "Legacy ERP", target_root: str = "$/Legacy ERP",
                         max_items: int = 100) -> DataFrame:
-    """Changeset documents of the migration plan, content attached and base64/text encoded."""
+    """The migration plan dealt into bounded changeset documents, one row per change with its encoded content."""
     from cairn.session import checkpoint_dir
     checkpoint_dir(spark)
     t = Landed(spark, tables_dir)
@@ -105,7 +105,7 @@ def approx_distinct_paths(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def assemble_and_write_changesets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                   collection: str = "Legacy", project: str = "Legacy ERP",
                                   target_root: str = "$/Legacy ERP", max_items: int = 100) -> DataFrame:
-    """Write the migration's changeset documents (one JSON document per batch) and read them back.
+    """Write the migration's changeset documents (JSON, one per batch) and read them back.
 
     Without ``out_dir`` the documents go to a fresh folder under the
     cluster's shared checkpoint folder.
@@ -113,8 +113,21 @@ def assemble_and_write_changesets(spark: SparkSession, tables_dir: str, out_dir:
     import uuid
 
     from cairn.session import checkpoint_dir
-    from cairn.sources.changeset_docs import write_change_batches
+    from cairn.sources.changeset_docs import read_documents
     out = out_dir or f"{checkpoint_dir(spark)}/changeset_documents/{uuid.uuid4().hex}"
-    batches = assemble_changesets(spark, tables_dir, collection, project, target_root, max_items)
-    write_change_batches(batches, out)
-    return spark.read.text(out).select("batch", F.col("value").alias("document"))
+    write_batches(assemble_changesets(spark, tables_dir, collection, project, target_root, max_items), out)
+    return read_documents(spark, out).select(
+        F.get_json_object("document", "$.batch").cast("bigint").alias("batch"), "document")
+
+
+def write_batches(assembled: DataFrame, path: str) -> None:
+    """Write the batches of ``changelog.assemble_changesets`` as documents, but for those already there."""
+    from cairn.sources.changeset_docs import write_documents
+    fields = [c for c in assembled.columns if c not in ("batch", "item", "comment")]
+    write_documents(assembled, fields, assembled.where(F.col("item") == 1).select("batch", "comment"), path)
+
+
+def tfvc_history_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of every changeset as it is replayed into an empty target, oldest first."""
+    t = Landed(spark, tables_dir)
+    return history.history_plan(t.changes, t.changesets)

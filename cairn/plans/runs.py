@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import changelog, git, pairs, profile, reconcile, rules, scope, tfvc, workitems
+from cairn.operators import changelog, git, history, pairs, profile, reconcile, rules, scope, tfvc, workitems
+from cairn.operators.ranking import positions_within
 from cairn.plans.git_jobs import git_scope_rows
-from cairn.sources.changeset_docs import write_change_batches
+from cairn.plans.migration_jobs import write_batches
+from cairn.sources.changeset_docs import write_documents
 from cairn.sources.landed import Landed
 from cairn.sources.reports import write_once, write_report
 from cairn.sources.staging import purge_written, stage_records, staged_counts
@@ -151,10 +153,28 @@ def run_tfvc_migration(spark: SparkSession, tables_dir: str, out_dir: str, colle
     content = changelog.encoded_versions(t.changes, collection, plan)
     batches = changelog.assemble_changesets(plan, f"Migrated from {collection}/{project}", max_items,
                                             content=content)
-    write_change_batches(batches, f"{out_dir}/changesets")
+    write_batches(batches, f"{out_dir}/changesets")
     return plan
 
 
+def run_tfvc_history_migration(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Replay all changesets into an empty target: a document per changeset with its files, and skipped deletes.
+
+    The plan is written once; a rerun writes only documents that are missing.
+    """
+    t = Landed(spark, tables_dir)
+    changed = spark.read.parquet(write_once(history.effects(t.changes), f"{out_dir}/effects"))
+    write_once(changed.where(F.col("change") == "skipped").drop("change"), f"{out_dir}/skipped_deletes", fmt="csv")
+    numbered = history.target_changesets(changed).withColumnRenamed("target_changeset", "batch")
+    planned = changed.where(F.col("change") != "skipped").join(numbered, ["collection", "changeset_id"])
+    items = positions_within(planned, ["collection", "batch"], [F.col("path")], out="item")
+    headings = history.changeset_headings(numbered, t.changesets).select(
+        "collection", "batch", "changeset_id", "author", "created", "comment")
+    write_documents(history.with_upload_content(items, t.changes),
+                    ["path", "change", "content_type", "encoding", "payload"], headings, f"{out_dir}/changesets", ["collection"])
+    return numbered
+
+
 def run_mirror_plan(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Mirror plan of the manifest's repository pairs, and the pairs that have none with the reason."""
     t = Landed(spark, tables_dir)

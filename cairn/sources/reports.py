@@ -14,11 +14,15 @@ def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt
 
     ``titles`` renames columns to display titles (CSV output for people).
     Existing output is never replaced by default: a run writes into a new
-    folder, and ``mode='ignore'`` keeps what an earlier attempt wrote.
+    folder, and ``mode='ignore'`` keeps what an earlier attempt wrote.  Rows
+    of one split are brought together before the write, in tasks of about
+    the advisory partition size: a small split is one file, a large one several.
     """
     out = df
     if titles:
         out = out.toDF(*[titles.get(c, c) if c not in partition_by else c for c in df.columns])
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode(mode)
     if fmt == "csv":
         w = w.option("header", True)

@@ -1,13 +1,15 @@
 """Edge cases on small hand-built rows: prefixes, wildcards, ties, encodings, delete rules."""
 
 import datetime as dt
+import json
+import random
 
 from pyspark.sql import functions as F
 
 from cairn.functions.encoding import is_binary, percent_encode, upload_payload
 from cairn.functions.paths import folder_level, last_segment, tfvc_project_folder
 from cairn.functions.text import html_to_text, scrub_ascii
-from cairn.operators import changelog, git, reconcile, scope, tfvc, workitems
+from cairn.operators import changelog, git, history, reconcile, scope, tfvc, workitems
 
 REFS = "repo_id string, side string, ref string, object_id string, peeled_object_id string, " \
        "tag_message string, tagged_by struct<name:string,email:string,date:timestamp>, seq bigint"
@@ -199,17 +201,46 @@ def test_tfvc_path_escape(spark):
     assert df.select(tfvc_path_escape(F.col("p"))).first()[0] == "$/P/a%20b%2Bc$%23%5B1%5D.cs"
 
 
-def test_changeset_batches_are_bounded(spark):
-    plan = spark.createDataFrame(
-        [(f"$/T/f{i:03d}", "add", i, "rawText", 65001, "x" * (10 + i % 7)) for i in range(200)],
-        "target_path string, change string, version bigint, content_type string, encoding int, payload string")
-    docs = changelog.assemble_changesets(plan, "c", max_items=30, max_bytes=200).collect()
-    assert sum(r["n_changes"] for r in docs) == 200
-    assert len({r["batch"] for r in docs}) == len(docs)
-    for r in docs:
-        sizes = [len(c["payload"]) for c in r["changes"]]
-        assert len(sizes) <= 30 and sum(sizes) - sizes[-1] < 200
-        assert [c["target_path"] for c in r["changes"]] == sorted(c["target_path"] for c in r["changes"])
+def test_changeset_documents_keep_their_limits(spark, tmp_path):
+    from cairn.plans.migration_jobs import write_batches
+    from cairn.sources.changeset_docs import read_documents
+    payloads = ["x" * (i * 37 % 400) + ("\n\"é" * 20 if i % 9 == 0 else "") for i in range(500)]
+    payloads[77] = "y" * 5000
+    plan = spark.createDataFrame([(f"$/T/f{i:03d}", "add", i, "rawText", 65001, p) for i, p in enumerate(payloads)],
+                                 "target_path string, change string, version bigint, content_type string, encoding int, payload string")
+    rows = changelog.assemble_changesets(plan.repartition(7), 'a "comment"', max_items=30, max_bytes=2000)
+    write_batches(rows, str(tmp_path / "docs"))
+    docs = sorted((json.loads(r.document) | {"bytes": len(r.document.encode())} for r in read_documents(spark, str(tmp_path / "docs")).collect()),
+                  key=lambda d: d["batch"])
+    assert [d["batch"] for d in docs] == list(range(len(docs)))
+    assert [c["payload"] for d in docs for c in d["changes"]] == payloads  # in order of their paths, none lost
+    assert [len(d["changes"]) for d in docs if d["bytes"] > 2000] == [1]
+    assert max(len(d["changes"]) for d in docs) <= 30
+    # Neighbours could not have shared a document, but where a cell of many documents ends.
+    tight = sum(a["bytes"] + len(json.dumps(b["changes"][0], ensure_ascii=False).encode()) > 1700 or len(a["changes"]) == 30
+                for a, b in zip(docs, docs[1:]))
+    assert tight >= len(docs) - 1 - len(docs) // 60 - 3
+
+
+def test_history_replay_against_a_plain_replay(spark):
+    rng = random.Random(1)
+    kinds = ["add", "edit", "delete", "delete, source rename", "merge, edit", "undelete", "merge,  delete"]
+    rows = [("C" if i % 3 else "D", rng.randrange(1, 40), f"$/P/{rng.randrange(9)}", rng.choice(kinds), i) for i in range(400)]
+    changes = spark.createDataFrame(rows + rows[:50], "collection string, changeset_id long, path string, change_type string, seq long")
+    first = {}
+    for row in sorted(rows, key=lambda r: r[4]):
+        first.setdefault(row[:3], row[3])
+    there, expected = set(), {}
+    for (collection, number, path), kind in sorted(first.items(), key=lambda kv: kv[0][1]):
+        gone, known = "delete" in [k.strip() for k in kind.split(",")], (collection, path) in there
+        expected[collection, number, path] = ("delete" if known else "skipped") if gone else "edit" if known else "add"
+        (there.discard if gone else there.add)((collection, path))
+    changed = history.effects(changes)
+    assert {tuple(r)[:3]: r.change for r in changed.collect()} == expected
+    numbers = sorted({(c, n) for (c, n, _), change in expected.items() if change != "skipped"})
+    own = {c: [n for d, n in numbers if d == c] for c in "CD"}
+    assert {tuple(r) for r in history.target_changesets(changed).select("collection", "changeset_id", "target_changeset").collect()} == {
+        (c, n, own[c].index(n) + 1) for c, n in numbers}
 
 
 def test_migration_blockers(spark):

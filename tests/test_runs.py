@@ -1,9 +1,12 @@
 """End-to-end runs write their outputs, purge what they staged and resume without duplicates."""
 
+import json
 import os
 import tempfile
 
 from cairn.plans import reconciliation, runs
+from cairn.plans.migration_jobs import tfvc_history_migration
+from cairn.sources.changeset_docs import read_documents
 from compare import norm
 
 
@@ -24,9 +27,24 @@ def test_migration_run_resumes(spark, small_dir):
     assert plan.count() > 0
     first = sorted(os.listdir(os.path.join(out, "changesets")))
     runs.run_tfvc_migration(spark, small_dir, out, "Legacy", "Legacy ERP", "$/Legacy ERP", 20)
-    docs = spark.read.text(os.path.join(out, "changesets"))
+    docs = read_documents(spark, os.path.join(out, "changesets")).collect()
     assert sorted(os.listdir(os.path.join(out, "changesets"))) == first
-    assert docs.count() == docs.select("batch").distinct().count()
+    paths = [c["target_path"] for d in docs for c in json.loads(d.document)["changes"]]
+    assert sorted(paths) == sorted(r.target_path for r in plan.collect())
+
+
+def test_history_run_writes_each_changeset_and_resumes(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="hist-run-")
+    for _ in range(2):
+        runs.run_tfvc_history_migration(spark, small_dir, out)
+        docs = [(d.collection, json.loads(d.document)) for d in read_documents(spark, os.path.join(out, "changesets")).collect()]
+        written = {(c, d["changeset_id"], change["path"], d["batch"], change["change"], d["comment"]) for c, d in docs for change in d["changes"]}
+        planned = tfvc_history_migration(spark, small_dir).drop("author", "created").collect()
+        assert written == {tuple(r) for r in planned} and len(planned) == sum(len(d["changes"]) for _, d in docs)
+    assert any("payload" in change for _, d in docs for change in d["changes"])
+    assert spark.read.parquet(os.path.join(out, "effects", "*")).where("change = 'skipped'").count() == sum(
+        len(open(os.path.join(folder, f)).readlines()) - 1 for folder, _, names in os.walk(os.path.join(out, "skipped_deletes"))
+        for f in names if f.startswith("part-"))
 
 
 def test_migration_run_replaces_a_half_written_plan(spark, small_dir):

@@ -1,13 +1,14 @@
 """Readers and writers: manifests, API pages, snapshot folders, staging, changeset documents."""
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cairn.sources import changeset_docs
 from cairn.sources.api_pages import parse_api_pages
-from cairn.sources.changeset_docs import write_change_batches
 from cairn.sources.manifest import scan_manifest
 from cairn.sources.snapshot_files import list_files, read_snapshot_files
 from cairn.sources.staging import purge_written, scan_staged, stage_tables, staged_counts
@@ -67,16 +68,36 @@ def test_staging_tags_are_exact_and_reloads_replace(spark):
     assert w10
 
 
-def test_changeset_documents_resume(spark):
-    out = os.path.join(tempfile.mkdtemp(prefix="docs-"), "changesets")
-    batches = spark.createDataFrame(
-        [(0, [("$/T/a", "add")], "c"), (1, [("$/T/b", "edit")], "c")],
-        "batch bigint, changes array<struct<target_path:string,change:string>>, comment string")
-    assert write_change_batches(batches.where("batch = 0"), out).count() == 1
-    assert write_change_batches(batches, out).count() == 1
-    assert write_change_batches(batches, out).count() == 0
-    docs = spark.read.text(out)
-    assert docs.count() == 2 and docs.select("batch").distinct().count() == 2
+def test_changeset_documents_resume_by_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changeset_docs, "DOCUMENTS_PER_PART", 10)
+    out, sizes = str(tmp_path / "changesets"), {("A b/%", i): i % 5 + 1 for i in range(25)} | {("B", 3): 300}
+    changes = spark.createDataFrame([(c, b, i, f"$/T/{i}\n\n\u2028", None if i % 2 else "x" * i) for (c, b), n in sizes.items()
+                                     for i in range(n, 0, -1)], "collection string, batch long, item int, path string, payload string")
+    headings = spark.createDataFrame([(*k, 'say "hi"\n\n') for k in sizes], "collection string, batch long, comment string")
+
+    def write(rows):
+        changeset_docs.write_documents(changes.where(rows), ["path", "payload"], headings.where(rows), out, ["collection"])
+        files = {f: f.stat().st_mtime_ns for f in (tmp_path / "changesets").rglob("part-*")}
+        return files, changeset_docs.read_documents(spark, out).collect()
+
+    first, docs = write("batch < 10")
+    assert len(docs) == 11
+    again, docs = write("true")
+    assert first.items() <= again.items()  # parts that were there stay as they are
+    assert write("true")[0] == again
+    found = {(d.collection, json.loads(d.document)["batch"]): json.loads(d.document) for d in docs}
+    assert len(docs) == len(found) and found.keys() == sizes.keys()
+    for key, n in sizes.items():
+        assert found[key]["comment"] == 'say "hi"\n\n'
+        assert found[key]["changes"] == [{"path": f"$/T/{i}\n\n\u2028"} | ({} if i % 2 else {"payload": "x" * i}) for i in range(1, n + 1)]
+
+
+def test_partitioned_reports_have_few_files(spark, tmp_path):
+    from cairn.sources.reports import write_report
+    rows = spark.range(4000, numPartitions=40).selectExpr("id", "id % 3 as branch")
+    write_report(rows, str(tmp_path / "r"), partition_by=["branch"])
+    assert len(list((tmp_path / "r").rglob("part-*"))) == 3
+    assert spark.read.parquet(str(tmp_path / "r")).count() == 4000
 
 
 def test_parquet_manifest_and_titled_csv_report(spark):
