@@ -17,6 +17,7 @@ RUNS = {
     "tfvc-migration": lambda s, a: runs.run_tfvc_migration(s, a.tables, a.out, a.collection, a.project,
                                                            a.target_root or f"$/{a.project}", a.batch_size),
     "tfvc-history-migration": lambda s, a: runs.run_tfvc_history_migration(s, a.tables, a.out),
+    "link-migration": lambda s, a: runs.run_link_migration(s, a.tables, a.out, s.read.parquet(a.copies) if a.copies else None),
     "work-item-migration": lambda s, a: runs.run_work_item_migration(s, a.tables, a.out, replay=a.replay),
 }
 
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--project", help="source project of a TFVC migration")
     p.add_argument("--target-root", help="target root path of a TFVC migration")
     p.add_argument("--batch-size", type=int, default=1000, help="changes per changeset document")
+    p.add_argument("--copies", help="Parquet table (address, copy) of copied attachments for a link migration")
     p.add_argument("--replay", action="store_true", help="write replayed revisions too")
     args = p.parse_args(argv)
     spark = build_session()

@@ -9,12 +9,15 @@ form; the wide report is a pivot with an explicit, sorted column list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import blank_to_null, strip_final_slash, trim_ws
 from cairn.functions.urls import last_url_segment
 from cairn.operators.dedupe import first_by
+from cairn.operators.workitems import field, reflected_id
 
 SHEETS = ("sheet_1", "sheet_2", "sheet_3", "sheet_4")
 
@@ -248,13 +251,8 @@ def staged_records(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items
     return out[0].unionByName(out[1])
 
 
-def project_reconciliation(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
-                           tfvc: DataFrame) -> DataFrame:
-    """Both sides' names and counts per planned entity of each project, with the project's status, for sign-off.
-
-    A side that does not plan an entity has no count; a project matches when
-    all of its entities have equal counts on both sides.
-    """
+def sign_off_plan(manifest: DataFrame) -> DataFrame:
+    """(recon_type, tag, project, side, server, collection, entities) of the load plan's complete rows."""
     cells = ("server_url", "project", "recon_type", "node_point", "tag")
     rows = manifest.where(F.col("sheet") == "load_plan").select(
         *[blank_to_null(F.col(c)).alias(c) for c in cells],
@@ -262,7 +260,17 @@ def project_reconciliation(manifest: DataFrame, repos: DataFrame, refs: DataFram
     plan = rows.select("recon_type", "tag", "project", F.lower("node_point").alias("side"),
                        strip_final_slash(F.col("server_url")).alias("server"),
                        last_url_segment(F.col("server_url")).alias("collection"), "entities")
-    plan = plan.where(F.col("side").isin("source", "target"))
+    return plan.where(F.col("side").isin("source", "target"))
+
+
+def project_reconciliation(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
+                           tfvc: DataFrame) -> DataFrame:
+    """Both sides' names and counts per planned entity of each project, with the project's status, for sign-off.
+
+    A side that does not plan an entity has no count; a project matches when
+    all of its entities have equal counts on both sides.
+    """
+    plan = sign_off_plan(manifest)
     own = ["recon_type", "tag", "project"]
     source, target = F.col("side") == "source", F.col("side") == "target"
     names = plan.groupBy(*own).agg(F.min(F.when(source, F.col("collection"))).alias("source_collection"),
@@ -291,3 +299,66 @@ def project_reconciliation_wide(rows: DataFrame) -> DataFrame:
               for e in entities for side in ("source", "target")]
     return rows.groupBy("recon_type", "tag", "project", "source_collection", "target_organization", "status",
                         "remarks", "verification").agg(*counts)
+
+
+def entity_records(repos: DataFrame, refs: DataFrame, items: DataFrame, tfvc: DataFrame) -> DataFrame:
+    """Every record that a load plan can name: (side, server, collection, project, kind, entity, record, value, seq).
+
+    Git and work-item records have a server, TFVC ones a collection.  A
+    record is the text that both sides share; ``value`` is what must agree.
+    """
+    keys = ["side", "server", "collection", "project", "kind", "entity", "record", "value", "seq"]
+    none = F.lit(None).cast("string")
+
+    def records(rows: DataFrame, kind: str, entity: str, record: Column, value: Column = none) -> DataFrame:
+        return rows.withColumns({"kind": F.lit(kind), "entity": F.lit(entity), "record": record, "value": value}).select(*keys)
+
+    named = first_by(repos, ["side", "repo_id"]).select(
+        "side", "repo_id", "project", "repo", "seq", strip_final_slash(F.col("server_url")).alias("server"), none.alias("collection"))
+    of_repo = refs.select("side", "repo_id", "ref", "object_id", "seq").join(named.drop("seq"), ["side", "repo_id"])
+    own_address = reflected_id(F.col("server_url"), F.col("project"), F.col("id"))
+    address = F.when(F.col("side") == "source", own_address).otherwise(
+        F.coalesce(field("Custom.ReflectedWorkItemId"), own_address))
+    current = first_by(items.select("side", strip_final_slash(F.col("server_url")).alias("server"), none.alias("collection"), "project",
+                                    "id", "rev", "seq", address.alias("address")),
+                       ["side", "server", "project", "id"], [F.col("rev").desc(), F.col("seq").asc()])
+    paths = tfvc.withColumn("server", none)
+    full_ref = F.concat_ws(" ", "repo", "ref")
+    out = [
+        records(named, "*", "repos", F.col("repo")),
+        records(of_repo.where(F.col("ref").startswith("refs/heads/")), "git", "branches", full_ref, F.col("object_id")),
+        records(of_repo.where(F.col("ref").startswith("refs/tags/")), "*", "tags", full_ref, F.col("object_id")),
+        records(current, "*", "work_items", F.col("address")),
+        records(paths.where("is_branch"), "tfvc", "branches", F.col("path")),
+        records(paths.where("coalesce(is_folder, false) = false and valid_to is null"), "*", "files", F.col("path"),
+                F.col("size").cast("string")),
+    ]
+    return reduce(DataFrame.unionByName, out)
+
+
+def reconciliation_differences(manifest: DataFrame, repos: DataFrame, refs: DataFrame, items: DataFrame,
+                               tfvc: DataFrame) -> DataFrame:
+    """Records of entities that both sides plan which the target lacks, has too many, or holds otherwise.
+
+    ``problem`` is missing, extra or different.  Both sides meet in a single
+    aggregation by record; rows that agree end there.
+    """
+    own = ["recon_type", "tag", "project", "entity"]
+    plan = sign_off_plan(manifest)
+    planned = plan.withColumn("entity", F.explode("entities")).select(*own, "side", "server", "collection").distinct()
+    both = planned.groupBy(*own).agg(F.count_distinct("side").alias("sides")).where("sides = 2").drop("sides")
+    planned = planned.join(both, own)
+    found = entity_records(*_named_by(plan, repos, refs, items, tfvc))
+    p, r = planned.alias("p"), found.alias("r")
+    fits = ((F.col("r.kind") == "*") | (F.col("r.kind") == F.col("p.recon_type")))
+    for k in ("side", "project", "entity"):
+        fits &= F.col(f"p.{k}") == F.col(f"r.{k}")
+    place = F.coalesce(F.col("r.server"), F.col("r.collection"))
+    rows = [r.where(F.col(f"r.{at}").isNotNull()).join(p, fits & (F.col(f"p.{at}") == place))
+            .select(*[f"p.{c}" for c in own], "p.side", "r.record", "r.value", "r.seq") for at in ("server", "collection")]
+    first = [F.min(F.when(F.col("side") == side, F.struct("seq", "value"))).alias(side) for side in ("source", "target")]
+    sides = rows[0].unionByName(rows[1]).groupBy(*own, "record").agg(*first)
+    problem = (F.when(F.col("target").isNull(), F.lit("missing")).when(F.col("source").isNull(), F.lit("extra"))
+               .when(~F.col("source.value").eqNullSafe(F.col("target.value")), F.lit("different")))
+    return sides.select(*own, "record", problem.alias("problem"), F.col("source.value").alias("source_value"),
+                        F.col("target.value").alias("target_value")).where(F.col("problem").isNotNull())

@@ -29,3 +29,9 @@ def project_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of both sides per project and entity of the load plan, with a status for sign-off."""
     t = Landed(spark, tables_dir)
     return reconcile.project_reconciliation(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
+
+
+def reconciliation_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repository, branch, tag, file and work item of the load plan on which the sides disagree."""
+    t = Landed(spark, tables_dir)
+    return reconcile.reconciliation_differences(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)

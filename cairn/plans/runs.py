@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import changelog, git, history, pairs, profile, reconcile, rules, scope, tfvc, workitems
+from cairn.operators import changelog, git, history, links, pairs, profile, reconcile, rules, scope, tfvc, workitems
 from cairn.operators.ranking import positions_within
 from cairn.plans.git_jobs import git_scope_rows
 from cairn.plans.migration_jobs import write_batches
+from cairn.plans.pair_jobs import code_link_migration
 from cairn.sources.changeset_docs import write_documents
 from cairn.sources.landed import Landed
 from cairn.sources.reports import write_once, write_report
@@ -114,7 +115,7 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, out_dir: str,
                        purge: bool = True) -> DataFrame:
-    """Stage each load-plan entity, compare staged counts, write the report per project, purge the stage.
+    """Stage each load-plan entity, compare staged counts, write the report per project and all differences, purge the stage.
 
     Staging is one distributed job (landed records joined to the load plan)
     and replaces an earlier load of the same (recon_type, side, tag, entity);
@@ -132,6 +133,8 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, o
     per_project = reconcile.project_reconciliation(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items)
     write_report(reconcile.project_reconciliation_wide(per_project.checkpoint()), f"{out_dir}/reconciliation", fmt="csv",
                  partition_by=["tag"])
+    write_report(reconcile.reconciliation_differences(t.manifest_rows, t.repos, t.git_refs, t.work_items, t.tfvc_items),
+                 f"{out_dir}/differences", partition_by=["tag"])
     status.write.parquet(f"{out_dir}/status")
     result = spark.read.parquet(f"{out_dir}/status")
     if purge:
@@ -216,6 +219,24 @@ def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str,
     return spark.read.parquet(f"{out_dir}/field_values")
 
 
+def run_link_migration(spark: SparkSession, tables_dir: str, out_dir: str, copies: DataFrame | None = None) -> DataFrame:
+    """Code links after a migration with history, and descriptions with the addresses of attachment copies.
+
+    ``copies`` (address, copy) lists the attachments' copies.  Links without
+    a counterpart and attachments without a copy are reported.
+    """
+    t = Landed(spark, tables_dir)
+    write_report(code_link_migration(spark, tables_dir), f"{out_dir}/code_links")
+    moved = spark.read.parquet(f"{out_dir}/code_links")
+    write_report(moved.where("status = 'unmapped'"), f"{out_dir}/unmapped_links", fmt="csv")
+    if copies is not None:
+        texts = workitems.current_source_values(
+            t.work_items, F.col("server_url"), workitems.field("System.Description").alias("text"))
+        write_report(links.move_attachment_links(texts, copies), f"{out_dir}/descriptions")
+        write_report(links.addresses_without_copy(texts, copies), f"{out_dir}/not_copied", fmt="csv")
+    return moved
+
+
 def run_collection_inventory(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Collection inventory written as one dataset partitioned by collection."""
     t = Landed(spark, tables_dir)

@@ -19,6 +19,17 @@ def test_reconciliation_run_matches_the_query(spark, small_dir):
     staged = [f for _, _, fs in os.walk(stage) for f in fs if f.endswith(".parquet")]
     assert staged == []
     assert os.listdir(os.path.join(out, "report", "reconciliation"))
+    differences = spark.read.parquet(os.path.join(out, "report", "differences"))
+    assert differences.count() == reconciliation.reconciliation_differences(spark, small_dir).count() > 0
+
+
+def test_link_run_reports_what_has_no_counterpart(spark, mid_dir):
+    out = tempfile.mkdtemp(prefix="link-run-")
+    copies = spark.createDataFrame([("http://nowhere", "x")], "address string, copy string")
+    moved = runs.run_link_migration(spark, mid_dir, out, copies)
+    assert {"mapped", "unmapped"} <= {r.status for r in moved.select("status").distinct().collect()}
+    missing = spark.read.option("header", True).csv(os.path.join(out, "not_copied"))
+    assert missing.count() > 0 and spark.read.parquet(os.path.join(out, "descriptions")).where("replaced > 0").count() == 0
 
 
 def test_migration_run_resumes(spark, small_dir):
