@@ -245,18 +245,17 @@ def expand_git_scope(rows: DataFrame, repos: DataFrame, refs: DataFrame) -> Data
     nothing for that repository.  Names match exactly; servers compare (and
     are returned) without a final '/'.
     """
-    r = source_repos(repos).select(
-        "repo_id", strip_final_slash(F.col("server_url")).alias("server_url"), "project", "repo",
-        strip_final_slash(F.col("server_url")).alias("_server"))
-    m = rows.select(strip_final_slash(F.col("server_url")).alias("_server"),
-                    F.col("project").alias("_project"), F.col("repo").alias("_repo"),
-                    F.col("branch").alias("_branch"))
-    cond = ((r["_server"] == m["_server"])
-            & (m["_project"].isNull()
-               | ((r["project"] == m["_project"]) & (m["_repo"].isNull() | (r["repo"] == m["_repo"])))))
-    named = F.when(m["_project"].isNotNull() & m["_repo"].isNotNull(), m["_branch"])
-    wanted = (r.join(m, cond)
-              .select("repo_id", "server_url", "project", "repo", named.alias("want")).distinct())
+    keys = ["server_url", "project"]
+    r = source_repos(repos).select("repo_id", strip_final_slash(F.col("server_url")).alias("server_url"), "project", "repo")
+    m = rows.withColumn("server_url", strip_final_slash(F.col("server_url")))
+    # Rows that name no project first become projects, so repositories are never joined on their server alone.
+    everywhere = m.where(F.col("project").isNull()).select("server_url").distinct()
+    whole = (r.select(*keys).distinct().join(everywhere, "server_url")
+             .unionByName(m.where(F.col("project").isNotNull() & F.col("repo").isNull()).select(*keys)).distinct())
+    named = m.where(F.col("project").isNotNull() & F.col("repo").isNotNull()).select(
+        *keys, "repo", F.col("branch").alias("want")).distinct()
+    wanted = (r.join(whole, keys, "left_semi").withColumn("want", F.lit(None).cast("string"))
+              .unionByName(r.join(named, [*keys, "repo"]), allowMissingColumns=True))
     narrowed = (wanted.groupBy("repo_id", "server_url", "project", "repo")
                 .agg(F.collect_set("want").alias("wants")))
     branches = branch_refs(refs)

@@ -13,7 +13,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field as dc_field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.paths import self_and_ancestors
@@ -207,8 +207,8 @@ def map_item_types(items: DataFrame, mapping: dict[str, str]) -> DataFrame:
         mapped = F.coalesce(F.try_element_at(lookup, t), t)
     else:
         mapped = t
-    cur = current_source_items(items)
-    return cur.select("collection", "id", t.alias("source_type"), mapped.alias("target_type"))
+    cur = current_source_values(items, t.alias("source_type"), mapped.alias("target_type"))
+    return cur.select("collection", "id", "source_type", "target_type")
 
 
 def scrub_strings(items: DataFrame, max_length: int = 1_000_000) -> DataFrame:
@@ -225,9 +225,8 @@ IDENTITY_FIELDS = ("System.AssignedTo", "System.CreatedBy", "System.ChangedBy",
 
 def identity_values(items: DataFrame, fields: Sequence[str] = IDENTITY_FIELDS) -> DataFrame:
     """(collection, id, field, value, name) for each present identity field of current items."""
-    cur = current_source_items(items)
     picked = F.map_filter("fields", lambda k, v: k.isin(list(fields)))
-    return (cur.select("collection", "id", F.explode(picked).alias("field", "value"))
+    return (current_source_values(items, picked.alias("people")).select("collection", "id", F.explode("people").alias("field", "value"))
             .withColumn("name", identity_short_name(F.col("value"))))
 
 
@@ -290,13 +289,15 @@ def missing_nodes(projects: DataFrame, items: DataFrame) -> DataFrame:
         F.struct(F.lit("Area").alias("kind"), F.col("area").alias("path")),
         F.struct(F.lit("Iteration").alias("kind"), F.col("iteration").alias("path")))))
     used = used.where(F.col("path").isNotNull())
-    needed = used.select("project", "kind", "collection", "id",
-                         F.explode(F.array_distinct(self_and_ancestors(F.col("path"), "\\"))).alias("path"))
+    # An item has one path of a kind, so counts per own path add up along the tree.
+    counted = used.groupBy("project", "kind", "path").agg(F.count(F.lit(1)).alias("n"))
+    needed = counted.select("project", "kind", "n",
+                            F.explode(F.array_distinct(self_and_ancestors(F.col("path"), "\\"))).alias("path"))
     have = nodes_of(tgt.select("project", "side", "collection", "area_paths", "iteration_paths")
                     .withColumn("side", F.lit("target")), "target").select("project", "kind", "path")
     missing = needed.join(have, ["project", "kind", "path"], "left_anti")
     return (missing.groupBy("project", "kind", "path")
-            .agg(F.count_distinct("collection", "id").cast("bigint").alias("items_using")))
+            .agg(F.sum("n").alias("items_using")))
 
 
 def skip_migrated(items: DataFrame) -> DataFrame:
@@ -341,32 +342,25 @@ def dedupe_revisions(revisions: DataFrame) -> DataFrame:
 def replay_revisions(revisions: DataFrame, max_revisions: int = 0) -> DataFrame:
     """Full field state after each revision, in rev order; keep the last ``max_revisions`` (0 = all).
 
-    A field set at rev r holds from r until the next rev that sets it; the
-    state of a revision is every field whose span covers it.  This is an
-    equi-join on the item with a range condition, so the work is per item.
+    A value holds from the revision that sets it until the next one that sets
+    the same field.  It is written out once for each revision in between, so
+    the work grows with the result, however many revisions an item has.
     """
-    from pyspark.sql import Window
-    revs = dedupe_revisions(revisions)
-    sets = revs.select("collection", "id", F.col("rev").alias("set_rev"),
-                       F.explode("fields").alias("field", "value"))
-    nxt = F.lead("set_rev").over(Window.partitionBy("collection", "id", "field").orderBy("set_rev"))
-    spans = sets.withColumn("until_rev", nxt)
-    kept = revs.select("collection", "id", "rev", "changed", "changed_by")
-    if max_revisions > 0:
-        w = Window.partitionBy("collection", "id").orderBy(F.col("rev").desc())
-        kept = kept.withColumn("_r", F.row_number().over(w)).where(
-            F.col("_r") <= max_revisions).drop("_r")
-    k, s = kept.alias("k"), spans.alias("s")
-    cond = ((F.col("k.collection") == F.col("s.collection")) & (F.col("k.id") == F.col("s.id"))
-            & (F.col("s.set_rev") <= F.col("k.rev"))
-            & (F.col("s.until_rev").isNull() | (F.col("k.rev") < F.col("s.until_rev"))))
-    return k.join(s, cond).select("k.collection", "k.id", "k.rev", "k.changed", "k.changed_by",
-                                  "s.field", "s.value")
+    item = ["collection", "id"]
+    numbered = dedupe_revisions(revisions).withColumns({
+        "at": F.row_number().over(Window.partitionBy(*item).orderBy("rev")),
+        "n": F.count(F.lit(1)).over(Window.partitionBy(*item))})
+    first = F.col("n") - max_revisions + 1 if max_revisions > 0 else F.lit(1)
+    sets = numbered.select(*item, "at", "n", F.explode("fields").alias("field", "value"))
+    until = F.coalesce(F.lead("at").over(Window.partitionBy(*item, "field").orderBy("at")) - 1, F.col("n"))
+    held = sets.withColumn("last", until).withColumn("from", F.greatest("at", first)).where("from <= last").select(
+        *item, "field", "value", F.explode(F.sequence(F.col("from").cast("long"), F.col("last").cast("long"))).alias("at"))
+    kept = numbered.select(*item, "at", "rev", "changed", "changed_by")
+    return held.join(kept, [*item, "at"]).select(*item, "rev", "changed", "changed_by", "field", "value")
 
 
 def collapse_revisions(revisions: DataFrame) -> DataFrame:
     """Every revision with its own type, the item's final type and whether it is the final one."""
-    from pyspark.sql import Window
     revs = dedupe_revisions(revisions)
     w = Window.partitionBy("collection", "id")
     last = F.max(F.struct("rev", "work_item_type")).over(w)
@@ -431,12 +425,12 @@ def plan_attachments(items: DataFrame, max_size: int = 480_000_000) -> DataFrame
 
 def rewrite_attachment_links(items: DataFrame, target_base: str) -> DataFrame:
     """Descriptions whose own-server attachment URLs now point at the target's copies."""
-    cur = current_source_items(items)
     old = F.concat(F.col("server_url"), F.lit("/_apis/wit/attachments/"))
     new = F.lit(target_base.rstrip("/") + "/_apis/wit/attachments/")
     d = field("System.Description")
-    return (cur.select("collection", "id", d.alias("_old"), F.replace(d, old, new).alias("description"))
-            .where(F.col("_old") != F.col("description")).select("collection", "id", "description"))
+    moved = F.replace(d, old, new)
+    return (current_source_values(items, F.when(d != moved, moved).alias("description"))
+            .where(F.col("description").isNotNull()).select("collection", "id", "description"))
 
 
 @dataclass(frozen=True)
@@ -449,8 +443,6 @@ class BulkEdit:
 
 def plan_bulk_edit(items: DataFrame, project: str, select_type: str, edit: BulkEdit) -> DataFrame:
     """Fields a bulk update would change on the selected items, with old and new values."""
-    cur = current_source_items(items).where(
-        (F.col("project") == project) & (field("System.WorkItemType") == select_type))
     changes = []
     if edit.new_type is not None:
         changes.append(("System.WorkItemType", field("System.WorkItemType"), F.lit(edit.new_type)))
@@ -464,7 +456,9 @@ def plan_bulk_edit(items: DataFrame, project: str, select_type: str, edit: BulkE
         changes.append(("System.Tags", old, F.array_join(tags, "; ")))
     entries = F.array(*[F.struct(F.lit(n).alias("field"), o.alias("old_value"), v.alias("new_value"))
                         for n, o, v in changes])
-    return (cur.select("collection", "id", F.explode(entries).alias("e"))
+    cur = current_source_values(items, field("System.WorkItemType").alias("type"), entries.alias("entries")).where(
+        (F.col("project") == project) & (F.col("type") == select_type))
+    return (cur.select("collection", "id", F.explode("entries").alias("e"))
             .select("collection", "id", "e.field", "e.old_value", "e.new_value")
             .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 

@@ -1,9 +1,8 @@
 """TFVC inventory operators: branch containment, root items, counts, changesets, shelvesets.
 
 Branch containment is a raw text prefix test ('$/P/Main' contains
-'$/P/Main2/x'), which a plain join can only plan as a nested loop.  Here the
-branch paths of a project are gathered into one array, joined to its items by
-project, and tested inside each item's row.
+'$/P/Main2/x'), which a plain join can only plan as a nested loop.  Here items
+are looked up by their prefixes, with equality joins.
 """
 
 from __future__ import annotations
@@ -36,37 +35,42 @@ def branch_roots(items: DataFrame, materialize: bool = True) -> DataFrame:
     return b
 
 
-def containing_branches(branches: Column, path: Column, boundary: bool = False) -> Column:
-    """Those of an array of branch paths that are a raw text prefix of ``path``.
+def branches_of(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
+    """Every row of ``paths`` once for each branch whose path is a raw text prefix of its own.
 
-    With ``boundary`` the prefix must end at a '/' or be the whole path.
+    ``paths`` needs collection, project, path; ``branches`` collection,
+    project, branch_path.  A path is looked up by its prefixes of those
+    lengths that branches of its project have, so the work grows with the
+    length of the path and not with the number of branches.  With
+    ``boundary`` the prefix must end at a '/' or be the whole path.
     """
-    def contains(branch: Column) -> Column:
-        if boundary:
-            return (path == branch) | path.startswith(F.concat(branch, F.lit("/")))
-        return path.startswith(branch)
-    return F.filter(branches, contains)
+    own = ["collection", "project"]
+    known = branches.select(*own, "branch_path").distinct()
+    lengths = known.groupBy(*own).agg(F.collect_set(F.length("branch_path")).alias("_lengths"))
+    path = F.col("path")
 
+    def ends(n: Column) -> Column:
+        fits = n <= F.length(path)
+        return fits & ((n == F.length(path)) | (F.substring(path, n + 1, F.lit(1)) == "/")) if boundary else fits
 
-def place_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
-    """Every row of ``paths`` with each containing branch; ``branch_path`` is NULL where there is none.
+    prefixes = F.transform(F.filter("_lengths", ends), lambda n: F.substring(path, F.lit(1), n))
+    return (paths.join(lengths, own).withColumn("branch_path", F.explode(prefixes)).drop("_lengths")
+            .join(known, [*own, "branch_path"]).select(*paths.columns, "branch_path"))
 
-    ``paths`` needs collection, project, path; ``branches`` collection,
-    project, branch_path.  A project's branch paths travel as one array, so
-    each item is placed inside its own row.
-    """
-    per_project = branches.groupBy("collection", "project").agg(F.collect_set("branch_path").alias("_branches"))
-    joined = paths.join(per_project, ["collection", "project"], "left")
-    return joined.select(*paths.columns, F.explode_outer(
-        containing_branches(F.col("_branches"), F.col("path"), boundary)).alias("branch_path"))
+
+def place_in_branches(paths: DataFrame, branches: DataFrame, boundary: bool = False) -> DataFrame:
+    """:func:`branches_of`, and the paths in no branch with a NULL ``branch_path``."""
+    placed = branches_of(paths, branches, boundary)
+    key = ["collection", "project", "path"]
+    rest = paths.join(placed.select(*key), key, "left_anti")
+    return placed.unionByName(rest, allowMissingColumns=True)
 
 
 def items_by_branch(items: DataFrame) -> DataFrame:
     """Each source item (branch roots included) under every branch whose path contains it."""
     src = source_items(items).select("collection", "project", "path").distinct()
     b = branch_roots(items).select("collection", "project", "branch_path")
-    return (place_in_branches(src, b).where(F.col("branch_path").isNotNull())
-            .select("collection", "project", "branch_path", "path"))
+    return branches_of(src, b).select("collection", "project", "branch_path", "path")
 
 
 def root_items(items: DataFrame, boundary: bool = False) -> DataFrame:
@@ -74,8 +78,8 @@ def root_items(items: DataFrame, boundary: bool = False) -> DataFrame:
     cands = (source_items(items).where(~F.coalesce(F.col("is_branch"), F.lit(False)))
              .select("collection", "project", "path").distinct())
     b = branch_roots(items).select("collection", "project", "branch_path")
-    placed = place_in_branches(cands, b, boundary)
-    return (placed.where(F.col("branch_path").isNull())
+    placed = branches_of(cands, b, boundary).select("collection", "project", "path")
+    return (cands.join(placed, ["collection", "project", "path"], "left_anti")
             .select("collection", "project", "path",
                     F.concat("project", F.lit(" root")).alias("label")))
 
@@ -111,13 +115,11 @@ def report_sizes(scope: DataFrame, items: DataFrame, changesets: DataFrame) -> D
     own = ["collection", "project"]
     src = source_items(items).join(scope, own, "left_semi").groupBy(*own, "path").agg(
         F.max(F.coalesce("is_branch", F.lit(False)).cast("long")).alias("branch"))
-    roots = (source_items(items).where("is_branch").join(scope, own, "left_semi")
-             .groupBy(*own).agg(F.collect_set("path").alias("roots")))
-    places = F.greatest(F.size(containing_branches(F.coalesce("roots", F.array().cast("array<string>")), F.col("path"))),
-                        F.lit(1))
+    roots = source_items(items).where("is_branch").join(scope, own, "left_semi").select(*own, F.col("path").alias("branch_path"))
     is_file = F.col("path") != F.concat(F.lit("$/"), F.col("project"))
-    listed = src.join(roots, own, "left").groupBy(*own).agg(
-        (F.sum("branch") + 1).alias("branches"), F.sum(F.when(is_file, places)).alias("files"))
+    placed = place_in_branches(src.where(is_file).select(*own, "path"), roots)
+    listed = src.groupBy(*own).agg((F.sum("branch") + 1).alias("branches")).join(
+        placed.groupBy(*own).agg(F.count(F.lit(1)).alias("files")), own, "left")
     sets = (changesets.where(F.col("kind") == "changeset").groupBy(*own)
             .agg(F.count_distinct("changeset_id").alias("changesets")))
     shelves = (changesets.where(F.col("kind") == "shelveset").groupBy("collection")

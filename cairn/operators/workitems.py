@@ -75,10 +75,10 @@ def report_fields() -> list[Column]:
 
 def extract_fields(items: DataFrame) -> DataFrame:
     """Report fields of the current row of each item, both sides, with the report's defaults."""
-    cur = current_rows(items)
-    return cur.select("side", "collection", "id", *report_fields()).select(
-        "side", "collection", "id", "title", "type", "state", "tags", "created_date",
-        "assignee", "created_by", "links")
+    # Values are taken first, so that the shuffle carries no field maps.
+    narrow = items.select("side", "collection", "id", "rev", "seq", *report_fields())
+    return current_rows(narrow).select("side", "collection", "id", "title", "type", "state", "tags", "created_date",
+                                       "assignee", "created_by", "links")
 
 
 def latest_comment_struct(comments: Column) -> Column:
@@ -100,8 +100,9 @@ def latest_comment(items: DataFrame) -> DataFrame:
 
 def description_text(items: DataFrame) -> DataFrame:
     """Plain-text description of current source items that have one."""
-    cur = current_source_items(items).where(has_field("System.Description"))
-    return cur.select("collection", "id", html_to_text(field("System.Description")).alias("description"))
+    cur = current_source_values(items, field("System.Description").alias("html"),
+                                has_field("System.Description").alias("described")).where("described")
+    return cur.select("collection", "id", html_to_text(F.col("html")).alias("description"))
 
 
 def work_item_report(items: DataFrame) -> DataFrame:
@@ -131,21 +132,24 @@ def type_counts(items: DataFrame) -> DataFrame:
 def select_work_items(items: DataFrame, project: str, include_types: Sequence[str] = (),
                       exclude_types: Sequence[str] = (), open_only: bool = False,
                       ids: Sequence[int] | None = None, extra: Column | None = None) -> DataFrame:
-    """Current source items of a project filtered the way a migration query selects them."""
-    cur = current_source_items(items).where(F.col("project") == project)
-    t = field("System.WorkItemType")
+    """Current source items of a project filtered the way a migration query selects them.
+
+    ``extra`` is a further condition on the columns of ``items``.
+    """
+    closed = field("Microsoft.VSTS.Common.ClosedDate")
+    cur = current_source_values(items, field("System.WorkItemType").alias("type"),
+                                (closed.isNull() | (closed == "")).alias("open"),
+                                (F.lit(True) if extra is None else extra).alias("extra")).where(F.col("project") == project)
+    t = F.col("type")
     if include_types:
         cur = cur.where(t.isin(list(include_types)))
     if exclude_types:
         cur = cur.where(~t.isin(list(exclude_types)) | t.isNull())
     if open_only:
-        closed = field("Microsoft.VSTS.Common.ClosedDate")
-        cur = cur.where(closed.isNull() | (closed == ""))
+        cur = cur.where("open")
     if ids is not None:
         cur = cur.where(F.col("id").isin(list(ids)))
-    if extra is not None:
-        cur = cur.where(extra)
-    return cur.select("collection", "id", t.alias("type"))
+    return cur.where("extra").select("collection", "id", "type")
 
 
 def work_item_queue(items: DataFrame, batch: int = 200) -> DataFrame:
@@ -165,9 +169,9 @@ def normalize_timestamps(items: DataFrame, fields: Sequence[str] = DATE_FIELDS)
     """Date fields of every listed revision parsed as UTC instants and rendered as text."""
     from cairn.functions.times import utc_text
     from cairn.operators.dedupe import first_by
-    revs = first_by(items, ["side", "collection", "id", "rev"])
     picked = F.map_filter("fields", lambda k, v: k.isin(list(fields)))
-    rows = revs.select("side", "collection", "id", "rev", F.explode(picked).alias("field", "value"))
+    revs = first_by(items.select("side", "collection", "id", "rev", "seq", picked.alias("dates")), ["side", "collection", "id", "rev"])
+    rows = revs.select("side", "collection", "id", "rev", F.explode("dates").alias("field", "value"))
     parsed = parse_iso_instant(F.col("value"))
     return rows.select("side", "collection", "id", "rev", "field", "value", parsed.alias("parsed"),
                        utc_text(parsed).alias("rendered"))
@@ -197,8 +201,7 @@ def attachments(items: DataFrame) -> DataFrame:
 
 def migration_coverage(items: DataFrame) -> DataFrame:
     """Per source project: current items, those already migrated, those remaining, and the share."""
-    cur = current_source_items(items).select(
-        "collection", "project", reflected_id(F.col("server_url"), F.col("project"), F.col("id")).alias("reflected_id"))
+    cur = current_source_values(items, reflected_id(F.col("server_url"), F.col("project"), F.col("id")).alias("reflected_id"))
     done = target_reflected_ids(items).withColumn("_done", F.lit(1))
     flagged = cur.join(done, "reflected_id", "left")
     agg = flagged.groupBy("collection", "project").agg(
