@@ -17,6 +17,7 @@ RUNS = {
     "tfvc-migration": lambda s, a: runs.run_tfvc_migration(s, a.tables, a.out, a.collection, a.project,
                                                            a.target_root or f"$/{a.project}", a.batch_size),
     "tfvc-history-migration": lambda s, a: runs.run_tfvc_history_migration(s, a.tables, a.out),
+    "work-item-history-migration": lambda s, a: runs.run_work_item_history_migration(s, a.tables, a.out),
     "link-migration": lambda s, a: runs.run_link_migration(s, a.tables, a.out, s.read.parquet(a.copies) if a.copies else None),
     "work-item-migration": lambda s, a: runs.run_work_item_migration(s, a.tables, a.out, replay=a.replay),
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.paths import self_and_ancestors
@@ -58,18 +58,31 @@ def pair_items(manifest: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("copied", F.coalesce("copied", F.lit(False))).drop("server"))
 
 
+ITEM = ("row_id", "collection", "id")
+
+
+def _written(fields: Column) -> Column:
+    """Fields to write: not the reflected ID, and none that a second copy of a rich text takes the name of."""
+    def kept(name: Column, _: Column) -> Column:
+        taken = [F.map_contains_key(fields, F.lit(n)) & (name == f"{n}2") for n in COPIED_TWICE]
+        return (name != REFLECTED_FIELD) & ~taken[0] & ~taken[1]
+    return F.map_filter(fields, kept)
+
+
 def migrated_fields(todo: DataFrame, rules: Sequence[object] = (), user_map: DataFrame | None = None,
-                    max_length: int = 1_000_000) -> DataFrame:
+                    max_length: int = 1_000_000, keys: Sequence[str] = ITEM) -> DataFrame:
     """(row_id, collection, id, field, value) to write for items of :func:`pair_items`.
 
+    ``keys`` names the columns that identify a row of ``todo`` and are
+    returned; a row without ``reflected_id`` gets no reflected ID.
+
     ``rules`` (see :func:`cairn.operators.rules.target_fields`) apply first,
     ``user_map`` (source, target) then renames people.  Paths and the team
     project move to the target project; all other values are reduced to
     printable ASCII and cut to ``max_length`` characters.
     """
-    written = F.map_filter(target_fields(rules), lambda k, _: k != REFLECTED_FIELD)
-    rows = todo.withColumn("fields", written).select(
-        "row_id", "collection", "id", "project", "target_project", F.explode("fields").alias("field", "value"))
+    rows = todo.withColumn("fields", _written(target_fields(rules))).select(
+        *keys, "project", "target_project", F.explode("fields").alias("field", "value"))
     if user_map is not None:
         people = user_map.select(F.col("source").alias("_name"), F.col("target").alias("_person"))
         name = F.when(F.col("field").isin(*IDENTITY_FIELDS), trim_ws(identity_short_name(F.col("value"))))
@@ -80,9 +93,33 @@ def migrated_fields(todo: DataFrame, rules: Sequence[object] = (), user_map: Dat
         name.isin(AREA, ITERATION), renamed_project(name, value, F.col("project"), F.col("target_project"))).otherwise(
         scrub_ascii(value, max_length))
     names = F.when(name.isin(*COPIED_TWICE), F.array(name, F.concat(name, F.lit("2")))).otherwise(F.array(name))
-    rows = rows.select("row_id", "collection", "id", F.explode(names).alias("field"), moved.alias("value"))
-    return rows.unionByName(todo.select("row_id", "collection", "id", F.lit(REFLECTED_FIELD).alias("field"),
-                                        F.col("reflected_id").alias("value")))
+    rows = rows.select(*keys, F.explode(names).alias("field"), moved.alias("value"))
+    return rows.unionByName(todo.where(F.col("reflected_id").isNotNull()).select(
+        *keys, F.lit(REFLECTED_FIELD).alias("field"), F.col("reflected_id").alias("value")))
+
+
+REVISION = (*ITEM, "target_rev", "changed", "changed_by", "work_item_type")
+
+
+def revisions_to_replay(todo: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every revision of the items of ``todo`` with the fields it sets, numbered from 1 as ``target_rev``.
+
+    Only the first one carries the reflected ID.
+    """
+    numbered = first_by(revisions.select("collection", "id", "rev", "seq", "changed", "changed_by", "work_item_type", "fields"),
+                        ["collection", "id", "rev"]).withColumn(
+        "target_rev", F.row_number().over(Window.partitionBy("collection", "id").orderBy("rev")).cast("bigint"))
+    return numbered.drop("rev", "seq").join(todo.drop("fields", "copied"), ["collection", "id"]).withColumn(
+        "reflected_id", F.when(F.col("target_rev") == 1, F.col("reflected_id")))
+
+
+def migrated_history(todo: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Field values of every revision to replay, with its original author, time and type.
+
+    A NULL value clears its field.
+    """
+    return migrated_fields(revisions_to_replay(todo, revisions), keys=REVISION).select(
+        *ITEM, "target_rev", "field", "value", "changed", "changed_by", "work_item_type")
 
 
 def pair_nodes_to_create(todo: DataFrame, projects: DataFrame) -> DataFrame:

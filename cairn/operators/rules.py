@@ -496,10 +496,10 @@ def revision_history_json(revisions: DataFrame) -> DataFrame:
     The history of one item is gathered in one task; it is bounded by that
     item's revision count.
     """
-    revs = dedupe_revisions(revisions)
-    entry = F.struct("rev", "changed", "changed_by", "work_item_type", "fields")
-    return revs.groupBy("collection", "id").agg(
-        F.to_json(F.sort_array(F.collect_list(entry))).alias("history"))
+    entry = F.to_json(F.struct("rev", "changed", "changed_by", "work_item_type", "fields")).alias("entry")
+    ordered = F.array_sort(F.collect_list(F.struct("rev", "entry")))
+    return dedupe_revisions(revisions).select("collection", "id", "rev", entry).groupBy("collection", "id").agg(
+        F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda r: r["entry"]), ","), F.lit("]")).alias("history"))
 
 
 @dataclass(frozen=True)

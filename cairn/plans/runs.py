@@ -11,17 +11,21 @@ import datetime as dt
 import getpass
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cairn.operators import changelog, git, history, links, pairs, profile, reconcile, rules, scope, tfvc, workitems
 from cairn.operators.ranking import positions_within
 from cairn.plans.git_jobs import git_scope_rows
 from cairn.plans.migration_jobs import write_batches
 from cairn.plans.pair_jobs import code_link_migration
+from cairn.sources.api_pages import parse_api_pages, whole_pages
 from cairn.sources.changeset_docs import write_documents
 from cairn.sources.landed import Landed
+from cairn.sources.report_runs import run_reports
 from cairn.sources.reports import write_once, write_report
 from cairn.sources.staging import purge_written, stage_records, staged_counts
 
@@ -113,6 +117,33 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
     return report
 
 
+def run_work_item_discovery_by_project(spark: SparkSession, pages_dir: str, out_dir: str, item_schema: StructType,
+                                       page_size: int) -> DataFrame:
+    """Work-item report of every project from its landed listing pages, one after the other; returns the log.
+
+    ``pages_dir`` holds text files, one page a line, in folders
+    ``collection=.../project=.../page=...``.  A project with a damaged page
+    fails as a whole and leaves no report; the others are made all the same.
+    A summary of each finished report is written beside them.
+    """
+    pages = (spark.read.schema("value string, collection string, project string, page long").text(pages_dir)
+             .select("collection", "project", "page", F.col("value").alias("text"), F.col("_metadata.file_path").alias("file")))
+    scopes = [tuple(r) for r in pages.select("collection", "project").distinct().collect()]  # one row per project
+
+    def report(collection: str, project: str) -> DataFrame:
+        own = pages.where((F.col("collection") == collection) & (F.col("project") == project))
+        rows, _ = parse_api_pages(whole_pages(own, "file"), item_schema, page_size)
+        return workitems.work_item_report(rows)
+
+    log = run_reports(spark, {s: partial(report, *s) for s in scopes}, ["collection", "project"], f"{out_dir}/work_items")
+    done = log.where("status = 'done'").select(
+        F.concat_ws("/", "collection", "project").alias("report"), F.concat("project", F.lit(" work items")).alias("title"),
+        F.lit("Work items with cleaned descriptions, people, comments and links").alias("purpose"),
+        "started", "finished", F.current_user().alias("user"), F.lit(pages_dir).alias("input"))
+    write_report(profile.report_summaries(done), f"{out_dir}/summary", fmt="csv")
+    return log
+
+
 def run_reconciliation(spark: SparkSession, tables_dir: str, staging_dir: str, out_dir: str,
                        purge: bool = True) -> DataFrame:
     """Stage each load-plan entity, compare staged counts, write the report per project and all differences, purge the stage.
@@ -219,6 +250,29 @@ def run_work_item_migration(spark: SparkSession, tables_dir: str, out_dir: str,
     return spark.read.parquet(f"{out_dir}/field_values")
 
 
+def run_work_item_history_migration(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Replay the revisions of every manifest pair's remaining items, one pair after the other; returns the log.
+
+    Written first: the nodes to create, also those that only old revisions
+    use, each item's whole history as one JSON text to attach, and the items
+    that have no revisions.
+    """
+    t = Landed(spark, tables_dir)
+    todo = pairs.pair_items(t.manifest_rows, t.work_items).where(~F.col("copied"))
+    replayed = pairs.revisions_to_replay(todo, t.revisions)
+    write_report(pairs.pair_nodes_to_create(replayed, t.projects), f"{out_dir}/nodes_to_create", fmt="csv")
+    write_report(todo.join(t.revisions, ["collection", "id"], "left_anti").select(*pairs.ITEM),
+                 f"{out_dir}/without_revisions", fmt="csv")
+    own = t.revisions.join(todo.select("collection", "id").distinct(), ["collection", "id"], "left_semi")
+    write_report(rules.revision_history_json(own), f"{out_dir}/history_attachments")
+
+    def values(row_id: int) -> DataFrame:
+        return pairs.migrated_history(todo.where(F.col("row_id") == row_id), t.revisions)
+
+    named = [r.row_id for r in scope.normalize_migration_pairs(t.manifest_rows).select("row_id").collect()]  # the manifest's rows
+    return run_reports(spark, {(str(r),): partial(values, r) for r in named}, ["row_id"], f"{out_dir}/field_values")
+
+
 def run_link_migration(spark: SparkSession, tables_dir: str, out_dir: str, copies: DataFrame | None = None) -> DataFrame:
     """Code links after a migration with history, and descriptions with the addresses of attachment copies.
 

@@ -45,6 +45,12 @@ def parse_api_pages(pages: DataFrame, item_schema: StructType, page_size: int) -
     return rows, bad_pages.unionByName(not_objects).unionByName(unreadable)
 
 
+def whole_pages(pages: DataFrame, source: str) -> DataFrame:
+    """``pages`` unchanged, but a job that reads one with invalid JSON fails and names its ``source`` column."""
+    broken = F.raise_error(F.concat(F.lit("page is not valid JSON: "), F.col(source)))
+    return pages.withColumn("text", F.when(F.try_parse_json("text").isNull(), broken).otherwise(F.col("text")))
+
+
 def scan_api_pages(spark: SparkSession, path: str, item_schema: StructType,
                    page_size: int) -> tuple[DataFrame, DataFrame]:
     """Read landed pages from files named with their page number (e.g. 'page-00012.json')."""

@@ -4,6 +4,7 @@ import html
 import json
 import random
 import re
+import time
 import urllib.parse
 
 from hypothesis import given, settings, strategies as st
@@ -15,10 +16,18 @@ from cairn.operators.ranking import positions_within, top_k_within
 from jobs import job
 
 
-def py_html_to_text(s):
-    s = html.unescape(s)
-    s = re.sub(r"<a [^>]*>(.*?)</a>", r"\1", s, flags=re.S)
-    return re.sub(r"<[^<]+?>", "", s)
+def without_tags(text):
+    """The text with its entities decoded and everything between '<' and the next '>' left out."""
+    out, decoded = [], html.unescape(text)
+    while decoded:
+        before, opened, rest = decoded.partition("<")
+        out.append(before)
+        inner = rest[:rest.find("<")] if "<" in rest else rest
+        end = inner.find(">", 1)
+        if opened and end < 0:
+            out.append("<")
+        decoded = rest[end + 1:] if end >= 0 else rest
+    return "".join(out)
 
 
 def current_source(rows):
@@ -56,9 +65,9 @@ def test_work_item_report_matches_python(spark, small_dir):
                 latest = (cm["created"], pos, cm["text"])
         expected[(c, i)] = (
             f.get("System.Title", ""), f.get("System.WorkItemType", "N/A"),
-            "N/A" if "System.Description" not in f else py_html_to_text(f["System.Description"]),
+            "N/A" if "System.Description" not in f else without_tags(f["System.Description"]),
             ident(f.get("System.AssignedTo")), ident(f.get("System.CreatedBy")),
-            "No comments" if latest is None else py_html_to_text(latest[2]),
+            "No comments" if latest is None else without_tags(latest[2]),
             f.get("System.CreatedDate", ""), f.get("System.State", "N/A"), len(r["relations"] or []),
             f.get("System.Tags", "N/A"))
     got = {(r["collection"], r["id"]): (r["title"], r["type"], r["description"], r["assignee"], r["created_by"],
@@ -178,7 +187,7 @@ def test_components_of_a_long_chain(spark):
 def test_description_and_comment_jobs_match_python(spark, small_dir):
     rows = [r.asDict() for r in spark.read.parquet(f"{small_dir}/work_items.parquet").collect()]
     cur = current_source(rows)
-    want_desc = {k: py_html_to_text(r["fields"]["System.Description"])
+    want_desc = {k: without_tags(r["fields"]["System.Description"])
                  for k, r in cur.items() if "System.Description" in (r["fields"] or {})}
     got_desc = {(r[0], r[1]): r[2] for r in job("html_to_text")(spark, small_dir).collect()}
     assert got_desc == want_desc
@@ -188,7 +197,7 @@ def test_description_and_comment_jobs_match_python(spark, small_dir):
         for pos, cm in enumerate(r["comments"] or []):
             if best is None or cm["created"] > best[0]:
                 best = (cm["created"], pos, cm["text"])
-        want_comment[k] = ("No comments", None) if best is None else (py_html_to_text(best[2]), best[0])
+        want_comment[k] = ("No comments", None) if best is None else (without_tags(best[2]), best[0])
     got_comment = {(r[0], r[1]): (r[2], r[3]) for r in job("latest_comment")(spark, small_dir).collect()}
     assert got_comment == want_comment
 
@@ -204,14 +213,20 @@ def test_changeset_documents_cover_the_plan_once(spark, small_dir):
     assert sorted(seen) == sorted((r["target_path"], r["change"], r["version"]) for r in plan.collect())
 
 
-def test_report_summary_layout(spark, small_dir):
-    rows = job("report_summaries")(spark, small_dir).collect()
-    by_report = {}
+def test_report_summaries_tell_of_real_runs(spark, small_dir, tmp_path):
+    from cairn.plans.project_jobs import report_summaries
+    start = time.time()
+    rows = report_summaries(spark, small_dir, str(tmp_path)).collect()
+    took, by_report = time.time() - start, {}
     for r in rows:
         by_report.setdefault(r["report"], []).append((r["line"], r["key"], r["value"]))
     projects = spark.read.parquet(f"{small_dir}/projects.parquet").where("side = 'source'")
-    assert len(by_report) == projects.select("collection", "project").distinct().count()
-    for lines in by_report.values():
+    counts = dict(map(tuple, projects.groupBy("collection").agg(F.count_distinct("project")).collect()))
+    assert by_report.keys() == counts.keys()
+    for report, lines in by_report.items():
         assert [k for _, k, _ in sorted(lines)] == ["Report Title", "Purpose", "Date", "Duration", "User", "Input"]
-        duration = dict((k, v) for _, k, v in lines)["Duration"]
-        assert re.fullmatch(r"\d+ hours, \d+ minutes, \d+\.\d seconds", duration)
+        values = {k: v for _, k, v in lines}
+        assert values["Purpose"].startswith(f"{counts[report]} projects")
+        hours, minutes, seconds = map(float, re.findall(r"[\d.]+", values["Duration"]))
+        assert 0 < hours * 3600 + minutes * 60 + seconds <= took + 0.1
+        assert spark.read.parquet(f"{tmp_path}/{report}/run-*").count() == counts[report]

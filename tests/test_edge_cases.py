@@ -282,3 +282,30 @@ def test_branch_sync_status(spark):
            for r in git.branch_sync_status(repos, refs, commits).collect()}
     assert got == {"main": ("behind", 2), "dev": ("in_sync", 0), "only-src": ("missing_in_target", None),
                    "x": ("extra_in_target", None)}
+
+
+def test_replay_of_an_item_with_very_many_revisions(spark):
+    from cairn.operators.rules import replay_revisions
+    n = 10_000
+    rows = [("C", 1, r * 2, {"State": str(r)} | ({"Title": f"t{r}"} if r % 5000 == 0 else {}), r) for r in range(n)] + [("C", 1, 0, {"State": "copy"}, n)]
+    revs = spark.createDataFrame(rows, "collection string, id long, rev long, fields map<string,string>, seq long").selectExpr(
+        "*", "timestamp_seconds(rev) as changed", "'a' as changed_by", "'Bug' as work_item_type")
+    state = {(r.rev, r.field): r.value for r in replay_revisions(revs).collect()}
+    assert len(state) == 2 * n
+    assert all(state[r * 2, "State"] == str(r) and state[r * 2, "Title"] == f"t{r // 5000 * 5000}" for r in range(n))
+    last = {(r.rev, r.field): r.value for r in replay_revisions(revs, 3).collect()}
+    assert last == {k: v for k, v in state.items() if k[0] >= 2 * (n - 3)}
+
+
+def test_branch_prefixes_against_all_pairs(spark):
+    rng = random.Random(4)
+    names = ["$/P" + "".join(rng.choice(["/", "a", "b", "ab"]) for _ in range(rng.randrange(6))) for _ in range(300)]
+    paths, branches = sorted(set(names[:200])), sorted(set(names[180:]))
+    df = spark.createDataFrame([("C", "P", p, 1) for p in paths] + [("C", "Q", "$/Pa", 2)], "collection string, project string, path string, size int")
+    br = spark.createDataFrame([("C", "P", b) for b in branches], "collection string, project string, branch_path string")
+    for boundary in (False, True):
+        def inside(p, b):
+            return p.startswith(b) and (not boundary or p == b or p[len(b)] == "/")
+        expected = [(p, b) for p in paths for b in [b for b in branches if inside(p, b)] or [None]] + [("$/Pa", None)]
+        got = [(r.path, r.branch_path) for r in tfvc.place_in_branches(df, br, boundary).collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)

@@ -94,3 +94,14 @@ def test_discovery_runs_write_reports(spark, small_dir):
                 "wi/work_items", "wi/type_counts", "inv/collection_inventory", "manifest/rejected",
                 "wim/run_log", "wim/field_values", "wim/nodes_to_create"):
         assert os.path.isdir(os.path.join(out, sub)), sub
+
+
+def test_work_item_history_run(spark, mid_dir):
+    from cairn.plans.pair_jobs import work_item_history_migration
+    out = tempfile.mkdtemp(prefix="wi-hist-run-")
+    log = runs.run_work_item_history_migration(spark, mid_dir, out).collect()
+    planned = {str(r.row_id): r["count"] for r in work_item_history_migration(spark, mid_dir).groupBy("row_id").count().collect()}
+    assert log and {r.row_id: r.report_rows for r in log if r.report_rows} == planned and all(r.status == "done" for r in log)
+    histories = spark.read.parquet(os.path.join(out, "history_attachments"))
+    assert histories.count() > 0 and all(json.loads(r.history) for r in histories.limit(5).collect())
+    assert os.listdir(os.path.join(out, "nodes_to_create")) and os.listdir(os.path.join(out, "without_revisions"))

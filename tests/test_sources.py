@@ -138,3 +138,21 @@ def test_a_tag_without_entities_is_not_matched(spark):
                                  ", ".join(f"{n} {'long' if n == 'row_id' else 'string'}" for n in names))
     counts = spark.createDataFrame([], "recon_type string, side string, tag string, entity string, row_count long")
     assert [tuple(r) for r in reconcile_counts(counts, load_plan_tags(plan)).collect()] == [("git", "t9", 0, 0, "NOT MATCHED")]
+
+
+def test_a_failing_report_stops_no_other(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from cairn.sources.report_runs import run_reports
+
+    def broken():
+        return spark.range(50).select(F.when(F.col("id") == 30, F.raise_error(F.lit("row 30 is bad"))).otherwise("x").alias("v"))
+
+    log = run_reports(spark, {("a/b", "x"): lambda: spark.range(7), ("a/b", "y"): broken, ("c", "x"): lambda: spark.table("no_such_table"),
+                              ("c", "y"): lambda: spark.range(0)}, ["p", "q"], str(tmp_path))
+    rows = {(r.p, r.q): r for r in log.collect()}
+    assert {k: (r.status, r.report_rows) for k, r in rows.items()} == {
+        ("a/b", "x"): ("done", 7), ("a/b", "y"): ("failed", None), ("c", "x"): ("failed", None), ("c", "y"): ("done", 0)}
+    assert "row 30 is bad" in rows["a/b", "y"].error and "no_such_table" in rows["c", "x"].error
+    assert all(r.started <= r.finished for r in rows.values())
+    assert spark.read.parquet(rows["a/b", "x"].path).count() == 7
+    assert not [f for f in (tmp_path / "a%2Fb" / "y").rglob("*")]
