@@ -5,8 +5,9 @@ their form.  These finds are the seeds of a bootstrap: the two words before a
 seed induce a lexical pattern ("my phone ..."), and every identifier-like
 token that the forms missed is a candidate instance of the patterns it stands
 behind.  Patterns and instances score each other over a few rounds on their
-bipartite graph; candidates behind patterns of high confidence are reported
-as personal data of the pattern's kind.
+bipartite graph.  Candidates behind patterns of high confidence are personal
+data of the pattern's kind; wherever else they stand they are new seeds, which
+induce the next patterns.
 
 Only DataFrame functions are used.  Offsets count code points from 0, ends
 are exclusive.
@@ -34,9 +35,14 @@ FORMS = {
 # What a text must hold for its form to be searched at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: Characters before a find in which its two context words are looked for.
+CONTEXT_CHARS = 64
+# Lengths are those that such identifiers can have: 64 and 254 characters around an '@', 40 of a number with separators.
 # A word holding '@' or a spelled-out 'at', colon-separated hex groups, or digits with the usual separators.
 CANDIDATE = (r"(?<!\S)(?:[^\s@]{1,64}(?:@| ?[\[(](?:at|AT)[\])] ?)[^\s@]{2,254}[\p{L}\p{N}]"
              r"|(?:[0-9A-Fa-f]{1,4}:){2,7}:?[0-9A-Fa-f]{1,4}(?!\w)|[+(]?[0-9][0-9 ().:/-]{5,38}[0-9](?!\w))")
+#: Keys over which the copies of one text are spread when its finds are joined back.
+PARTS = 8
 # Matches placed together within one text.
 CHUNK = 128
 # What a text with any base form or candidate holds.
@@ -88,7 +94,7 @@ def _matches(text: Column, pattern: str, kind: str | None) -> Column:
         start = (acc["stop"] + F.length(pair["gap"])).cast("int")
         stop = (start + F.length(pair["value"])).cast("int")
         match = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"),
-                         F.right(pair["gap"], F.lit(64)).alias("gap"))
+                         F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("gap"))
         return F.struct(stop.alias("stop"), F.concat(acc["out"], F.array(match)).alias("out"))
 
     def chunk_step(acc: Column, chunk: Column) -> Column:
@@ -169,6 +175,26 @@ def confident_patterns(seeds: DataFrame, candidates: DataFrame, min_seeds: int =
             .groupBy("context").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")))
 
 
+def bootstrap_patterns(seeds: DataFrame, candidates: DataFrame, generations: int = 3, **scoring) -> DataFrame:
+    """:func:`confident_patterns`, again with every candidate that they find as a seed, until nothing new is found.
+
+    A candidate found behind one pattern is a seed in all of its contexts.
+    ``generations`` bounds the repetitions; ``scoring`` goes to each of them.
+    """
+    mentions = candidates.select("context", "value").distinct().checkpoint()
+    base = seeds.select("kind", "context", "value").distinct().checkpoint()
+    known, size = base, 0
+    for _ in range(generations):
+        rest = mentions.join(known.select("context", "value"), ["context", "value"], "left_anti")
+        patterns = confident_patterns(known, rest, **scoring).checkpoint()
+        found = (mentions.join(patterns, "context").groupBy("value").agg(F.min("kind").alias("kind"))
+                 .join(mentions, "value").select("kind", "context", "value")).checkpoint()
+        if found.count() == size:
+            break
+        size, known = found.count(), base.unionByName(found).distinct()
+    return patterns
+
+
 def span_text(spans: Column) -> Column:
     """Spans as kind:start:stop, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -190,7 +216,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", **bootstrap) ->
     both by kind as in ``KINDS``, then by start.  A discovered span never
     overlaps one found by form.  A null or empty text has no spans; repeated
     rows each get theirs; columns of ``docs`` named base or spans are
-    replaced.  ``bootstrap`` goes to :func:`confident_patterns`.
+    replaced.  ``bootstrap`` goes to :func:`bootstrap_patterns`.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -202,7 +228,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", **bootstrap) ->
     seeds = found.select(F.explode("base").alias("s")).select("s.kind", "s.context", "s.value")
     candidates = found.select("key", "base", F.explode("candidates").alias("c")).select(
         "key", "base", "c.context", "c.value", "c.start", "c.stop")
-    patterns = confident_patterns(seeds, candidates, **bootstrap)
+    patterns = bootstrap_patterns(seeds, candidates, **bootstrap)
     clear = ~F.exists("base", lambda b: (b["start"] < F.col("stop")) & (b["stop"] > F.col("start")))
     discovered = (candidates.join(patterns, "context").where(clear)
                   .groupBy("key").agg(F.collect_list(F.struct("kind", "start", "stop")).alias("more")))
@@ -211,10 +237,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", **bootstrap) ->
     spans = found.join(discovered, "key", "left").select(
         F.col("key").alias("_key"), _in_order(plain).alias("_base"),
         _in_order(F.concat(plain, F.coalesce("more", none))).alias("_spans"))
-    return (docs.select(*keep, F.xxhash64(text).alias("_text_key"))
-            .join(spans, F.col("_text_key") == F.col("_key"), "left")
+    # Copies of one text are spread over several keys.  Texts without any find get keys that nothing matches.
+    plain_columns = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString() and f.name != text_col]
+    spread = F.xxhash64(F.lit(0), *plain_columns)
+    part = F.when(text.rlike(ANY_HINT), F.pmod(spread, F.lit(PARTS))).otherwise(-1 - F.pmod(spread, F.lit(1 << 30)))
+    spans = spans.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return (docs.select(*keep, F.xxhash64(text).alias("_key"), part.alias("_part")).join(spans, ["_key", "_part"], "left")
             .withColumns({"base": F.coalesce("_base", none), "spans": F.coalesce("_spans", none)})
-            .drop("_text_key", "_key", "_base", "_spans"))
+            .drop("_key", "_part", "_base", "_spans"))
 
 
 def redact(docs: DataFrame, text_col: str = "text", **bootstrap) -> DataFrame:

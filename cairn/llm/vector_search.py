@@ -3,8 +3,9 @@
 Every vector is filed under its nearest pivot and its distance from it; rings
 of similar distance around a pivot are the index's annuli.  A query first
 scans the cell of its own nearest pivot.  The triangle inequality then bounds
-the inner products that any other annulus can hold, and only annuli whose
-bound reaches the query's k-th best score so far are scanned.
+the inner products that any other annulus can hold.  Annuli are scanned in
+order of their bounds, in rounds of growing size; each round raises the
+query's k-th best score, and the search stops where no bound reaches it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cairn.session import checkpoint_dir
 #: Vectors of one scanned block, of candidates or of queries.
 BLOCK_ROWS = 512
 BLOCK = "annulus int, ids array<long>, vectors binary"
+#: Annuli that a query may scan per round, by rank of their bound; the last round takes the rest.
+ROUNDS = ((0, 8), (8, 64), (64, None))
 
 
 def _ring_edges(distances: np.ndarray, rings: int) -> np.ndarray:
@@ -32,6 +35,26 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * x @ pivots.T, 0))
 
 
+def open_annuli(x: np.ndarray, floor: np.ndarray, home: int, annuli: np.ndarray, centres: np.ndarray, rings: int,
+                first: int = 0, last: int | None = None) -> np.ndarray:
+    """Which annuli each query of one home cell still has to scan, among its ``first`` to ``last`` by bound.
+
+    ``annuli`` holds number, nearest and farthest distance from the pivot and
+    the largest squared norm; ``floor`` is each query's k-th best score.
+    """
+    number, near, far, norm2 = annuli.T
+    cell = number.astype(int) // rings
+    away = _distances(x, centres)[:, cell]
+    gap = np.maximum(np.maximum(away - far, near - away) - 1e-6 * (1 + away), 0)
+    own = (x * x).sum(axis=1)[:, None]
+    bound = np.minimum((own + norm2 - gap ** 2) / 2, np.sqrt(own * norm2)) * (1 + 1e-9) + 1e-3
+    bound[:, cell == home] = -np.inf
+    order = np.argsort(-bound, axis=1, kind="stable")[:, first:last]
+    turn = np.zeros(bound.shape, bool)
+    np.put_along_axis(turn, order, True, axis=1)
+    return turn & (bound > -np.inf) & (bound >= floor[:, None])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs (annulus, id, vector) rows sorted by annulus into blocks of one annulus each, ids ascending."""
     for batch in batches:
@@ -130,34 +153,34 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
     cell = F.floor(F.col("home") / rings).cast("int")
     at_home = queries.select("queries", "query_vectors", F.transform("queries", lambda _: F.lit(float("-inf"))).alias("floors"),
                              F.explode(F.sequence(cell * rings, cell * rings + rings - 1)).alias("annulus"))
-    first = best(scan(at_home)).checkpoint()
-    floors = first.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query block with every other annulus that may still hold one of its queries' k best."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                known = {f["query_id"]: f["floor"] for f in row["known"]}
-                floor = np.array([known.get(q, -np.inf) for q in row["queries"]])
-                x = np.frombuffer(row["query_vectors"]).reshape(-1, width)
-                number, near, far, norm2 = annuli.T
-                number = number.astype(int)
-                away = _distances(x, centres)[:, number // rings]
-                gap = np.maximum(np.maximum(away - far, near - away) - 1e-6 * (1 + away), 0)
-                own = (x * x).sum(axis=1)[:, None]
-                bound = np.minimum((own + norm2 - gap ** 2) / 2, np.sqrt(own * norm2)) * (1 + 1e-9) + 1e-3
-                open_ = (bound >= floor[:, None]) & (number // rings != row["home"] // rings)
-                for a in np.flatnonzero(open_.any(axis=0)):
-                    mine = np.flatnonzero(open_[:, a])
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([np.array(row["queries"])[mine]], pa.list_(pa.int64())), pa.array([x[mine].tobytes()]),
-                        pa.array([floor[mine]], pa.list_(pa.float64())), pa.array([number[a]], pa.int32())],
-                        ["queries", "query_vectors", "floors", "annulus"])
-
-    members = queries.select("home", "queries", "query_vectors", F.monotonically_increasing_id().alias("block"))
-    known = (members.select("block", F.explode("queries").alias("query_id")).join(floors, "query_id")
-             .groupBy("block").agg(F.collect_list(F.struct("query_id", "floor")).alias("known")))
+    found = best(scan(at_home)).checkpoint()
+    # Few rows of much work each, so every core gets some.
+    members = queries.select("home", "queries", "query_vectors", F.monotonically_increasing_id().alias("block")).checkpoint()
     none = F.array().cast("array<struct<query_id:long,floor:double>>")
-    wanted = (members.join(known, "block", "left").withColumn("known", F.coalesce("known", none)).drop("block")
-              .mapInArrow(expand, "queries array<long>, query_vectors binary, floors array<double>, annulus int"))
-    return best(first.drop("rank").unionByName(scan(wanted))).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    def expand(first: int, last: int | None):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Each query block with the other annuli of this round that may still hold one of its queries' k best."""
+            for batch in batches:
+                for row in batch.to_pylist():
+                    known = {f["query_id"]: f["floor"] for f in row["known"]}
+                    floor = np.array([known.get(q, -np.inf) for q in row["queries"]])
+                    x = np.frombuffer(row["query_vectors"]).reshape(-1, width)
+                    open_ = open_annuli(x, floor, row["home"] // rings, annuli, centres, rings, first, last)
+                    for a in np.flatnonzero(open_.any(axis=0)):
+                        mine = np.flatnonzero(open_[:, a])
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([np.array(row["queries"])[mine]], pa.list_(pa.int64())), pa.array([x[mine].tobytes()]),
+                            pa.array([floor[mine]], pa.list_(pa.float64())), pa.array([int(annuli[a, 0])], pa.int32())],
+                            ["queries", "query_vectors", "floors", "annulus"])
+        return run
+
+    for first, last in ROUNDS:
+        floors = found.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("floor"))
+        known = (members.select("block", F.explode("queries").alias("query_id")).join(floors, "query_id")
+                 .groupBy("block").agg(F.collect_list(F.struct("query_id", "floor")).alias("known")))
+        wanted = (members.join(known, "block", "left").withColumn("known", F.coalesce("known", none))
+                  .repartition(vectors.sparkSession.sparkContext.defaultParallelism, "block").drop("block")
+                  .mapInArrow(expand(first, last), "queries array<long>, query_vectors binary, floors array<double>, annulus int"))
+        found = best(found.drop("rank").unionByName(scan(wanted))).checkpoint()
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -59,6 +59,18 @@ def test_patterns_discover_identifiers_that_the_forms_miss(spark):
         assert found[i][0] == found[i][1]
 
 
+def test_discoveries_are_the_seeds_of_further_patterns(spark):
+    seeds = [f"Please call my office phone +1 555 010 {1000 + i} today." for i in range(8)]
+    numbers = [f"(555) 010-{7000 + i}" for i in range(5)]
+    # The numbers stand behind the known words once; elsewhere only "my mobile" tells what they are.
+    links = [f"Or call my office phone {n} at night." for n in numbers] + [f"Reach my mobile {n} instead." for n in numbers]
+    unseen = "Reach my mobile (555) 010-9999 instead."
+    texts = [*seeds, *links, unseen]
+    assert _find(spark, texts, generations=1)[len(texts) - 1][1] == []
+    at = unseen.index("(555)")
+    assert _find(spark, texts)[len(texts) - 1][1] == [("phone", at, at + len("(555) 010-9999"))]
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd, 10.0.0.1!", None), (2, None, 5), (3, "clean", 6)],
                                  "doc_id long, text string, base int")

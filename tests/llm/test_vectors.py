@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cairn.llm.vector_dedup import near_duplicates
-from cairn.llm.vector_search import top_k
+from cairn.llm.vector_search import open_annuli, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, links int"
 ODD = [None, [], [0.0] * 8, [None] + [1.0] * 7, [float("nan")] * 8, [float("inf")] + [0.0] * 7]
@@ -37,6 +37,29 @@ def test_top_k_equals_brute_force(spark):
     assert {q: sorted(r) for q, r in got.items()} == expected
 
 
+def test_clustered_vectors_leave_most_annuli_closed():
+    rng = np.random.default_rng(8)
+    centres, rings = np.round(rng.standard_normal((32, 16)) * 256), 4
+    x = np.round(centres[rng.integers(0, 32, 4000)] + rng.standard_normal((4000, 16)) * 8)
+    away = np.linalg.norm(x[:, None] - centres, axis=2)
+    cell, distance = away.argmin(1), away.min(1)
+    number = cell * rings + np.searchsorted(np.quantile(distance, [0.25, 0.5, 0.75]), distance)
+    annuli = np.array([(a, distance[number == a].min(), distance[number == a].max(), (x[number == a] ** 2).sum(1).max())
+                       for a in np.unique(number)])
+    scores = x[:40] @ x.T
+    opened = 0
+    for q in range(40):
+        scores[q, q] = -np.inf
+        floor = np.sort(scores[q, cell == cell[q]])[-5:][:1]
+        turns = [open_annuli(x[q:q + 1], floor, cell[q], annuli, centres, rings, first, last)[0] for first, last in ((0, 8), (8, None))]
+        assert not (turns[0] & turns[1]).any()
+        open_ = turns[0] | turns[1]
+        opened += open_.sum()
+        missed = ~np.isin(number, annuli[open_, 0]) & (cell != cell[q])
+        assert scores[q, missed].max() <= floor[0]  # what stays closed holds nothing better
+    assert opened < 0.5 * 40 * len(annuli)
+
+
 def test_top_k_of_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5]), (1, [1.0]), (2, None)], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 65536)]
