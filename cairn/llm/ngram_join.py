@@ -14,9 +14,10 @@ The join runs in two rounds:
    any other text holds too has no partner and leaves.
 2. Among the rest, shingles are ordered rarest first.  Those of one document
    alone bound its similarity to any other.  Each prefix shingle's documents
-   are first compared with the least edited of them, which joins whole groups
-   of copies in linear time; then only pairs that are still in different
-   components are counted and verified.
+   are first paired with the least edited of them, which joins whole groups
+   of copies in linear time; then all pairs that are still in different
+   components.  Either way a pair is verified only if it shares as many
+   prefix shingles as its documents ask for.
 
 Equal texts are one node throughout, so copies cost nothing.
 """
@@ -36,8 +37,11 @@ from cairn.session import checkpoint_dir
 
 #: Most matches that the second round may ask for, and the shingles a document needs for each beyond the first.
 MAX_MATCHES, MATCH_SHINGLES = 16, 64
-#: Bits of the filter that picks the screen's survivors from the texts (2 MB, whatever the corpus).
-FILTER_BITS = 1 << 24
+#: Fewest and most bits of the filter that picks the screen's survivors from the texts (2 MB to 256 MB);
+#: it has 8 bits a survivor in between, and beyond that lets more texts through that are then left out by a join.
+FILTER_BITS = 1 << 24, 1 << 31
+#: Documents of one shingle's list that one task pairs with the rest of the list.
+LIST_PART = 2048
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                     0x2545F4914F6CDD1D, 0x94D049BB133111EB, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -151,7 +155,8 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
     shared = held.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1).select("token")
     kept = (held.join(shared, "token").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("matches"))
             .join(sizes, "key").where(F.col("matches") >= F.col("need")).select("key").checkpoint())
-    marks = docs.sparkSession.sparkContext.broadcast(_marked(kept))
+    bits = min(max(FILTER_BITS[0], 1 << (8 * kept.count()).bit_length()), FILTER_BITS[1])
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(kept, bits))
     sets = (docs.where(text.isNotNull()).select(F.xxhash64(text).alias("key"), text.alias("text"))
             .mapInArrow(lambda b: _full_sets(b, words, marks.value), "key long, set array<long>")
             .join(kept, "key").groupBy("key").agg(F.first("set").alias("set")).checkpoint())
@@ -167,16 +172,19 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
 
     # Compare each list with its least edited document, then join what remains apart.
     least = postings.groupBy("token").agg(
-        F.min(F.struct((F.col("alone") / F.col("n")).alias("edited"), "key", "n", "alone")).alias("m"))
+        F.min(F.struct((F.col("alone") / F.col("n")).alias("edited"), "key", "n", "alone", "matches")).alias("m"),
+        F.count(F.lit(1)).alias("listed"))
     star = (postings.join(least, "token").where(F.col("key") != F.col("m.key"))
             .where(_can_reach(threshold, F.col("n"), F.col("m.n"),
                               F.least(F.col("n") - F.col("alone"), F.col("m.n") - F.col("m.alone"))))
-            .select(F.col("key").alias("a"), F.col("m.key").alias("b")).distinct())
+            .groupBy(F.col("key").alias("a"), F.col("m.key").alias("b"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("matches", "m.matches")).alias("asked"))
+            .where(F.col("shared") >= F.col("asked")).select("a", "b"))
     links = _verified(star, sets, threshold).checkpoint()
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).checkpoint()
     placed = (postings.join(labels.withColumnRenamed("id", "key"), "key", "left")
               .withColumn("group", F.coalesce("group_id", "key")).drop("group_id"))
-    apart = _remaining_pairs(placed, least.select("token", F.col("m.key").alias("centre")), threshold)
+    apart = _remaining_pairs(placed, least.select("token", "listed", F.col("m.key").alias("centre")), threshold)
     more = _verified(apart, sets, threshold).checkpoint()
     bridges = (more.join(labels.withColumnsRenamed({"id": "a", "group_id": "src"}), "a", "left")
                .join(labels.withColumnsRenamed({"id": "b", "group_id": "dst"}), "b", "left")
@@ -194,12 +202,12 @@ def similarity_groups(docs: DataFrame, threshold: float = 0.8, words: int = 5, i
         F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _marked(kept: DataFrame) -> np.ndarray:
-    """One bit for each remainder of the kept keys: a filter of fixed size that spares shuffling texts."""
-    place = F.pmod(F.col("key"), F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1, 32,768 bits each
+def _marked(kept: DataFrame, size: int) -> np.ndarray:
+    """One of ``size`` bits for each remainder of the kept keys: a filter that spares shuffling texts."""
+    place = F.pmod(F.col("key"), F.lit(size)) + 1  # Spark's bitmaps count from 1, 32,768 bits each
     parts = (kept.groupBy(F.bitmap_bucket_number(place).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    bits = np.zeros((size // 32768, 4096), np.uint8)
     for part in parts:
         bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
     return bits
@@ -209,7 +217,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch], words: int, marks: np.ndarray)
     """(key, set) of each different text of the partition that the filter lets through."""
     seen: set[int] = set()
     for batch in batches:
-        place = batch["key"].to_numpy() % FILTER_BITS
+        place = batch["key"].to_numpy() % (8 * marks.size)
         chosen = np.flatnonzero(marks.ravel()[place // 8] >> (place % 8).astype(np.uint8) & 1)
         keys, sets = [], []
         for i, key in zip(chosen.tolist(), batch["key"].to_numpy()[chosen].tolist()):
@@ -224,20 +232,23 @@ def _remaining_pairs(placed: DataFrame, centres: DataFrame, threshold: float) ->
     """Candidate pairs (a, b) of different components that share enough prefix shingles.
 
     Within a shingle's list, documents outside the component of its centre
-    meet all others, so a list that is one component makes no pairs.  What
+    meet all others, so a list that is one component makes no pairs; a long
+    list is dealt over several tasks.  What
     stands before a pair's first match is not shared; so only shingles early
     enough in both documents can be among the first matches of a similar pair.
     """
     group_of_centre = (centres.join(placed.select("token", F.col("key").alias("centre"), F.col("group").alias("main")),
-                                    ["token", "centre"]))
+                                    ["token", "centre"]).withColumn("parts", F.ceil(F.col("listed") / LIST_PART)))
     listed = placed.join(group_of_centre, "token")
     own = ("key", "n", "position", "matches", "group")
-    a = listed.where(F.col("group") != F.col("main")).select("token", *[F.col(c).alias(f"{c}_a") for c in own])
-    b = listed.select("token", "main", "centre", *[F.col(c).alias(f"{c}_b") for c in own])
+    a = listed.where(F.col("group") != F.col("main")).select(
+        "token", F.pmod("key", "parts").alias("part"), *[F.col(c).alias(f"{c}_a") for c in own])
+    b = listed.select("token", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                      *[F.col(c).alias(f"{c}_b") for c in own])
     most = (F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
             + F.least("matches_a", "matches_b") - 1)
-    pairs = a.join(b, "token").where(
-        (F.col("group_a") != F.col("group_b")) & (F.col("key_b") != F.col("centre"))
+    pairs = a.join(b, ["token", "part"]).where(
+        (F.col("group_a") != F.col("group_b"))
         & ((F.col("group_b") == F.col("main")) | (F.col("key_a") < F.col("key_b")))
         & _can_reach(threshold, F.col("n_a"), F.col("n_b"), most))
     low, high = F.least("key_a", "key_b"), F.greatest("key_a", "key_b")
