@@ -129,14 +129,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, tables: int = 1
     hashed = classes.mapInArrow(lambda b: _hashed(b, tables, hashes, cell), columns + ", buckets array<long>").checkpoint()
 
     bucket = ["label", "width", "table", "bucket"]
-    met = hashed.select("id", "label", "width", F.posexplode("buckets").alias("table", "bucket"))
+    met = hashed.select("key", "label", "width", F.posexplode("buckets").alias("table", "bucket"))
     sizes = (met.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
              .withColumn("blocks", F.ceil(F.col("n") / (TILE_ROWS // 2)).cast("int")).drop("n"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tiled = (hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).join(sizes, bucket)
-             .withColumn("block", block)
+    # Vectors join last, so that only those with company in a bucket are sent to its tiles.
+    tiled = (met.join(sizes, bucket)
+             .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .select(*TILE, "block", "key").join(hashed.select("key", "id", "copies", "buckets", "vector"), "key")
              .select(*TILE, "block", "id", "copies", "buckets", "vector"))
     found = (tiled.repartition(*TILE).sortWithinPartitions(*TILE)
              .mapInArrow(lambda b: _compared(b, threshold), "id long, links long, root long").checkpoint())
