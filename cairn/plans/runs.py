@@ -10,8 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 import time
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +117,20 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
     return report
 
 
+def _listing_pages(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """Landed pages: text files, one page a line, in folders ``collection=.../project=.../page=...``."""
+    return (spark.read.schema("value string, collection string, project string, page long").text(pages_dir)
+            .select("collection", "project", "page", F.col("value").alias("text"), F.col("_metadata.file_path").alias("file")))
+
+
+def _finished_reports(log: DataFrame, out_dir: str, title: str, purpose: str, source: str, named_by: Sequence[str]) -> None:
+    """Writes a summary of each finished report of a log."""
+    done = log.where("status = 'done'").select(
+        F.concat_ws("/", *named_by).alias("report"), F.concat("project", F.lit(f" {title}")).alias("title"),
+        F.lit(purpose).alias("purpose"), "started", "finished", F.current_user().alias("user"), F.lit(source).alias("input"))
+    write_report(profile.report_summaries(done), f"{out_dir}/summary", fmt="csv")
+
+
 def run_work_item_discovery_by_project(spark: SparkSession, pages_dir: str, out_dir: str, item_schema: StructType,
                                        page_size: int) -> DataFrame:
     """Work-item report of every project from its landed listing pages, one after the other; returns the log.
@@ -126,8 +140,7 @@ def run_work_item_discovery_by_project(spark: SparkSession, pages_dir: str, out_
     fails as a whole and leaves no report; the others are made all the same.
     A summary of each finished report is written beside them.
     """
-    pages = (spark.read.schema("value string, collection string, project string, page long").text(pages_dir)
-             .select("collection", "project", "page", F.col("value").alias("text"), F.col("_metadata.file_path").alias("file")))
+    pages = _listing_pages(spark, pages_dir)
     scopes = [tuple(r) for r in pages.select("collection", "project").distinct().collect()]  # one row per project
 
     def report(collection: str, project: str) -> DataFrame:
@@ -136,11 +149,49 @@ def run_work_item_discovery_by_project(spark: SparkSession, pages_dir: str, out_
         return workitems.work_item_report(rows)
 
     log = run_reports(spark, {s: partial(report, *s) for s in scopes}, ["collection", "project"], f"{out_dir}/work_items")
-    done = log.where("status = 'done'").select(
-        F.concat_ws("/", "collection", "project").alias("report"), F.concat("project", F.lit(" work items")).alias("title"),
-        F.lit("Work items with cleaned descriptions, people, comments and links").alias("purpose"),
-        "started", "finished", F.current_user().alias("user"), F.lit(pages_dir).alias("input"))
-    write_report(profile.report_summaries(done), f"{out_dir}/summary", fmt="csv")
+    _finished_reports(log, out_dir, "work items", "Work items with cleaned descriptions, people, comments and links",
+                      pages_dir, ["collection", "project"])
+    return log
+
+
+#: Reports of a project by name, each made from the project's listings.
+GIT_REPORTS = {
+    "source_code": lambda t: git.source_code_report(t("repos"), t("git_items"), t("git_commits")),
+    "commits": lambda t: git.commit_report(t("repos"), t("git_commits")),
+    "tags": lambda t: git.tag_report(t("git_refs"), t("git_commits")),
+    "all_commits": lambda t: git.commit_tags(t("git_commits"), t("git_refs")),
+}
+TFVC_REPORTS = {
+    "files": lambda t: tfvc.files_report(t("tfvc_items"), t("changes"), t("changesets")),
+    "branches": lambda t: tfvc.branch_item_counts(t("tfvc_items")),
+    "changesets": lambda t: tfvc.changeset_report(t("changesets")),
+}
+
+
+def run_discovery_by_project(spark: SparkSession, pages_dir: str, out_dir: str, schemas: Mapping[str, StructType],
+                             page_size: int, reports: Mapping[str, Callable[[Callable[[str], DataFrame]], DataFrame]]) -> DataFrame:
+    """Every report of every project from landed listing pages; returns the log, one row per project and report.
+
+    ``schemas`` names the listings and types their items; the pages of each
+    lie in a folder of its name below ``pages_dir``, laid out as for the
+    work items.  ``reports`` is ``GIT_REPORTS``, ``TFVC_REPORTS`` or the like.
+    A damaged page fails only the reports of its project that read its
+    listing.  A project that lacks a listing has no items of that kind.
+    """
+    pages = {name: _listing_pages(spark, f"{pages_dir}/{name}") for name in schemas}
+    scopes = reduce(DataFrame.union, [p.select("collection", "project") for p in pages.values()]).distinct()
+
+    def listing(collection: str, project: str, name: str) -> DataFrame:
+        own = pages[name].where((F.col("collection") == collection) & (F.col("project") == project))
+        return parse_api_pages(whole_pages(own, "file"), schemas[name], page_size)[0]
+
+    def report(collection: str, project: str, name: str) -> DataFrame:
+        return reports[name](partial(listing, collection, project))
+
+    named = [(*s, name) for s in scopes.collect() for name in reports]  # a few rows per project
+    log = run_reports(spark, {n: partial(report, *n) for n in named}, ["collection", "project", "report"], f"{out_dir}/reports")
+    _finished_reports(log, out_dir, "discovery", "Inventory of a project before its migration", pages_dir,
+                      ["collection", "project", "report"])
     return log
 
 

@@ -105,3 +105,30 @@ def test_work_item_history_run(spark, mid_dir):
     histories = spark.read.parquet(os.path.join(out, "history_attachments"))
     assert histories.count() > 0 and all(json.loads(r.history) for r in histories.limit(5).collect())
     assert os.listdir(os.path.join(out, "nodes_to_create")) and os.listdir(os.path.join(out, "without_revisions"))
+
+
+def test_damaged_page_stops_only_reports_that_read_it(spark, small_dir):
+    """Made-up listings of two projects; the first lists its commits in a page cut off in the middle."""
+    out = tempfile.mkdtemp(prefix="by-project-run-")
+    tables = {name: spark.read.parquet(f"{small_dir}/{name}.parquet").schema for name in ("repos", "git_refs", "git_items", "git_commits")}
+
+    def land(listing, project, items, end=None):
+        folder = os.path.join(out, "pages", listing, "collection=Main", f"project={project}", "page=0")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "page.json"), "w") as f:
+            f.write(json.dumps({"value": items})[:end])
+
+    for project in ("A b", "C"):
+        land("repos", project, [{"repo_id": project, "side": "source", "collection": "Main", "project": project, "repo": "r"}])
+        land("git_commits", project, [{"repo_id": project, "branch": "main", "commit_id": c, "paths": ["/x"]} for c in "12"],
+             20 if project == "A b" else None)
+        land("git_refs", project, [{"repo_id": project, "side": "source", "ref": "refs/tags/v1", "object_id": "1"}])
+    land("git_items", "C", [{"repo_id": "C", "branch": "main", "path": p, "git_object_type": "blob"} for p in ("/x", "/y", "/x")])
+    log = runs.run_discovery_by_project(spark, os.path.join(out, "pages"), out, tables, 100, runs.GIT_REPORTS).collect()
+    found = {(r.project, r.report): r.report_rows for r in log}
+    assert found == {("A b", r): None for r in runs.GIT_REPORTS} | {
+        ("C", "source_code"): 2, ("C", "commits"): 2, ("C", "tags"): 0, ("C", "all_commits"): 2}
+    assert all("git_commits" in r.error and r.path is None for r in log if r.project == "A b")
+    report = next(r.path for r in log if (r.project, r.report) == ("C", "all_commits"))
+    assert {(r.commit_id, r.tag) for r in spark.read.parquet(report).collect()} == {("1", "refs/tags/v1"), ("2", "not tagged")}
+    assert os.listdir(os.path.join(out, "summary"))
