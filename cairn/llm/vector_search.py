@@ -90,6 +90,15 @@ def _scored(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[p
                                              ["query_id", "id", "score"])
 
 
+def block_pairs(wanted: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each wanted query block beside each candidate block of its annulus.
+
+    Both sides are shuffled: a block is one row, but holds up to ``BLOCK_ROWS``
+    vectors, so a side that Spark takes for small can be too large to broadcast.
+    """
+    return wanted.join(blocks.hint("merge"), "annulus")
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, pivots: int = 32, rings: int = 8,
           sample: int = 4096, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): each query row's ``k`` best other rows by inner product of floor(scale * x).
@@ -143,7 +152,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
         {"annulus": "home", "ids": "queries", "vectors": "query_vectors"}).checkpoint()
 
     def scan(wanted: DataFrame) -> DataFrame:
-        return wanted.join(blocks, "annulus").mapInArrow(
+        return block_pairs(wanted, blocks).mapInArrow(
             lambda b: _scored(b, width, k), "query_id long, id long, score long")
 
     def best(df: DataFrame) -> DataFrame:

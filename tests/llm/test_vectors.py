@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cairn.llm.vector_dedup import near_duplicates
-from cairn.llm.vector_search import open_annuli, top_k
+from cairn.llm.vector_search import BLOCK, block_pairs, open_annuli, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, links int"
 ODD = [None, [], [0.0] * 8, [None] + [1.0] * 7, [float("nan")] * 8, [float("inf")] + [0.0] * 7]
@@ -60,6 +60,14 @@ def test_clustered_vectors_leave_most_annuli_closed():
     assert opened < 0.5 * 40 * len(annuli)
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    wanted = spark.createDataFrame([(1, [5], b"q")], "annulus int, queries array<long>, query_vectors binary")
+    pairs = block_pairs(wanted, spark.createDataFrame([(1, [7], b"v"), (2, [8], b"w")], BLOCK))
+    assert [(r.queries, r.ids) for r in pairs.collect()] == [([5], [7])]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
+
+
 def test_top_k_of_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.5]), (1, [1.0]), (2, None)], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 65536)]
