@@ -118,9 +118,16 @@ def run_work_item_discovery(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def _listing_pages(spark: SparkSession, pages_dir: str) -> DataFrame:
-    """Landed pages: text files, one page a line, in folders ``collection=.../project=.../page=...``."""
+    """Landed pages: text files, one page a line, in folders ``collection=.../project=.../page=...``.
+
+    A folder may hold many pages: a page that begins with its number, as in
+    ``{"page": 12, "value": [...]}``, keeps it; any other has its folder's.
+    """
+    named = F.nullif(F.regexp_extract("value", r'^\s*\{\s*"page"\s*:\s*(\d+)', 1), F.lit("")).cast("long")
     return (spark.read.schema("value string, collection string, project string, page long").text(pages_dir)
-            .select("collection", "project", "page", F.col("value").alias("text"), F.col("_metadata.file_path").alias("file")))
+            .select("collection", "project", F.coalesce(named, "page").alias("page"), F.col("value").alias("text"),
+                    F.col("_metadata.file_path").alias("file"))
+            .withColumn("file", F.concat_ws(", page ", "file", "page")))
 
 
 def _finished_reports(log: DataFrame, out_dir: str, title: str, purpose: str, source: str, named_by: Sequence[str]) -> None:
@@ -136,7 +143,9 @@ def run_work_item_discovery_by_project(spark: SparkSession, pages_dir: str, out_
     """Work-item report of every project from its landed listing pages, one after the other; returns the log.
 
     ``pages_dir`` holds text files, one page a line, in folders
-    ``collection=.../project=.../page=...``.  A project with a damaged page
+    ``collection=.../project=.../page=...``.  Where there are many pages, land
+    them many to a folder, each beginning with its number (``{"page": 12,
+    "value": [...]}``), as files cost more than lines.  A project with a damaged page
     fails as a whole and leaves no report; the others are made all the same.
     A summary of each finished report is written beside them.
     """

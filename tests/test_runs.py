@@ -132,3 +132,20 @@ def test_damaged_page_stops_only_reports_that_read_it(spark, small_dir):
     report = next(r.path for r in log if (r.project, r.report) == ("C", "all_commits"))
     assert {(r.commit_id, r.tag) for r in spark.read.parquet(report).collect()} == {("1", "refs/tags/v1"), ("2", "not tagged")}
     assert os.listdir(os.path.join(out, "summary"))
+
+
+def test_a_folder_may_hold_many_pages(spark, small_dir):
+    """Made-up listings: three pages in one file, each beginning with its number; the third is cut off in the middle."""
+    pages = os.path.join(tempfile.mkdtemp(prefix="many-pages-"), "pages")
+    schema = spark.read.parquet(f"{small_dir}/repos.parquet").drop("seq").schema
+    for project, end in (("A", None), ("B", 30)):
+        folder = os.path.join(pages, "repos", "collection=Main", f"project={project}", "page=0")
+        os.makedirs(folder)
+        lines = [json.dumps({"page": page, "value": [{"repo_id": f"{page}-{i}"} for i in range(2)]}) for page in (7, 0, 3)]
+        with open(os.path.join(folder, "pages.txt"), "w") as f:
+            f.write("\n".join([*lines[:2], lines[2][:end]]))
+    log = runs.run_discovery_by_project(spark, pages, os.path.dirname(pages), {"repos": schema}, 100, {"listed": lambda t: t("repos")})
+    found = {r.project: r for r in log.collect()}
+    listed = spark.read.parquet(found["A"].path).collect()
+    assert {(r.repo_id, r.seq) for r in listed} == {(f"{page}-{i}", 100 * page + i) for page in (7, 0, 3) for i in range(2)}
+    assert found["B"].status == "failed" and found["B"].error.endswith("pages.txt, page 3")
